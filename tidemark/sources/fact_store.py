@@ -75,18 +75,20 @@ class FactTable:
         paths = [f"{self.path}/data/{c.folder}" for c in runs]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, df: DataFrame, kind: str, key: str) -> Commit:
+    def _write(self, df: DataFrame, kind: str, key: str, validate=None) -> Commit:
         commits = self.commits()
         commit = Commit((commits[-1].seq + 1) if commits else 1, kind, key)
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/data/{commit.folder}")
+        folder = f"{self.path}/data/{commit.folder}"
+        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(folder)
+        if validate is not None:
+            validate(self.spark.read.schema(self.schema).parquet(folder))
         p, fs = self._fs_path(f"_commits/{commit.name}")
         fs.create(p, True).close()
         return commit
 
-    def write_base(self, df: DataFrame, key: str = "base") -> Commit:
-        """Replace the whole table.  `df` must not read this table (checkpoint it first)."""
-        return self._write(df, "base", key)
+    def write_base(self, df: DataFrame, key: str = "base", validate=None) -> Commit:
+        """Replace the whole table.  `validate(written)` may raise to keep the run uncommitted."""
+        return self._write(df, "base", key, validate)
 
     def append(self, df: DataFrame, key: str) -> Commit:
         """Add rows after the current base; the run key should identify the run's input."""
