@@ -29,17 +29,17 @@ PRICE_ORDER = ("loaded_at", "extract_date", "close_price", "open_price", "high_p
 READING_ORDER = ("loaded_at", "extract_date", "value")
 
 
-def stage_stock_prices(raw: DataFrame) -> DataFrame:
+def stage_stock_prices(raw: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Latest loaded bar per (symbol, date); `date` becomes `trade_date`, `extract_date` goes."""
     order = [c for c in PRICE_ORDER if c in raw.columns]
-    return (latest_per_key(raw, ["symbol", "date"], order)
-            .select("symbol", F.col("date").alias("trade_date"), "open_price", "high_price",
+    return (latest_per_key(raw, [*group, "symbol", "date"], order)
+            .select(*group, "symbol", F.col("date").alias("trade_date"), "open_price", "high_price",
                     "low_price", "close_price", "volume", "loaded_at"))
 
 
-def stage_econ_indicators(raw: DataFrame) -> DataFrame:
+def stage_econ_indicators(raw: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Latest loaded reading per (series_id, date), renamed to the staging names."""
     order = [c for c in READING_ORDER if c in raw.columns]
-    return (latest_per_key(raw, ["series_id", "date"], order)
-            .select("series_id", F.col("date").alias("observation_date"),
+    return (latest_per_key(raw, [*group, "series_id", "date"], order)
+            .select(*group, "series_id", F.col("date").alias("observation_date"),
                     F.col("value").alias("observation_value"), "loaded_at"))

@@ -11,6 +11,8 @@ repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,12 +23,17 @@ D13 = T.DecimalType(13, 4)
 D12 = T.DecimalType(12, 4)
 
 
-def price_metrics(staged: DataFrame, short: int = 5, long: int = 20) -> DataFrame:
-    """Daily change and return, change from the previous bar, short and long moving averages."""
-    w = Window.partitionBy("symbol").orderBy("trade_date")
+def price_metrics(staged: DataFrame, short: int = 5, long: int = 20,
+                  group: Sequence[str] = ()) -> DataFrame:
+    """Daily change and return, change from the previous bar, short and long moving averages.
+
+    `group` adds leading partition columns (kept in the output), e.g. a run id
+    when several versions of the same history are computed side by side.
+    """
+    w = Window.partitionBy(*group, "symbol").orderBy("trade_date")
     close, open_ = F.col("close_price"), F.col("open_price")
     return staged.select(
-        "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume",
+        *group, "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume",
         (close - open_).cast(D13).alias("daily_change"),
         pct_change(close, open_, T.DecimalType(22, 4)).alias("daily_return_pct"),
         (close - F.lag(close).over(w)).cast(D13).alias("price_change_from_prev"),
@@ -37,15 +44,15 @@ def price_metrics(staged: DataFrame, short: int = 5, long: int = 20) -> DataFram
     )
 
 
-def reading_metrics(staged: DataFrame) -> DataFrame:
+def reading_metrics(staged: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Previous reading of the series (however old), the change from it and its percentage."""
-    w = Window.partitionBy("series_id").orderBy("observation_date")
+    w = Window.partitionBy(*group, "series_id").orderBy("observation_date")
     value = F.col("observation_value")
-    with_prev = staged.select("series_id", "observation_date", "observation_value",
+    with_prev = staged.select(*group, "series_id", "observation_date", "observation_value",
                               F.lag(value).over(w).alias("prev_value"))
     prev = F.col("prev_value")
     return with_prev.select(
-        "series_id", "observation_date", "observation_value", "prev_value",
+        *group, "series_id", "observation_date", "observation_value", "prev_value",
         (value - prev).cast(T.DecimalType(19, 4)).alias("change_from_prev"),
         pct_change(value, prev, T.DecimalType(28, 4)).alias("pct_change_from_prev"),
     )
