@@ -67,11 +67,12 @@ def replayed_history(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return scd2.replay_states(applied), skipped
 
 
-def snapshot_history(spark: SparkSession, root: str,
-                     as_of: dt.datetime = DEFAULT_SNAPSHOT_AT) -> tuple[DataFrame, DataFrame]:
-    """The replayed history with the current seed applied at `as_of`, and the skipped symbols."""
-    history, skipped_runs = replayed_history(spark, root)
-    current = tables.companies(spark, root).withColumn("run_at", F.lit(as_of).cast("timestamp_ntz"))
+def history_with_seed(seed_runs: DataFrame, seed: DataFrame,
+                      as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Replay the past runs, then apply the current seed at `as_of` (rejected unless later)."""
+    applied, skipped_runs = scd2.consolidate(seed_runs)
+    history = scd2.replay_states(applied)
+    current = seed.withColumn("run_at", F.lit(as_of).cast("timestamp_ntz"))
     state, skipped_now = scd2.consolidate(current)
     started = scd2.latest_open_start(history)
     if started is not None and not as_of > started:
@@ -80,6 +81,13 @@ def snapshot_history(spark: SparkSession, root: str,
             skipped_runs.unionByName(skipped_now))
 
 
+def snapshot_history(spark: SparkSession, root: str,
+                     as_of: dt.datetime = DEFAULT_SNAPSHOT_AT) -> tuple[DataFrame, DataFrame]:
+    """The replayed history with the current seed applied at `as_of`, and the skipped symbols."""
+    return history_with_seed(tables.company_seed_runs(spark, root), tables.companies(spark, root),
+                             as_of)
+
+
 def replay_scd2_runs(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     folder = folder or new_run_dir(spark, "scd2_replay")
     history, skipped = replayed_history(spark, root)
