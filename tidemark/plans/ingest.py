@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,18 +109,29 @@ def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed:
     return LoadResult(feed, raw.read().count(), n_quarantined)
 
 
+def _parsed_once(parsed: DataFrame) -> DataFrame:
+    """Keep the parsed payloads for the load's two writes (rows and quarantine), spilling to disk."""
+    return parsed.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def load_price_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
                        quarantine_path: str, as_of: dt.datetime = DEFAULT_AS_OF) -> LoadResult:
-    parsed = P.parse_prices(price_payloads(landing, require_prefix=True))
-    return load_raw(spark, raw_price_rows(parsed, as_of), price_quarantine(parsed), L.PRICE_FEED,
-                    raw, quarantine_path, ["symbol", "date", "loaded_at"])
+    parsed = _parsed_once(P.parse_prices(price_payloads(landing, require_prefix=True)))
+    try:
+        return load_raw(spark, raw_price_rows(parsed, as_of), price_quarantine(parsed),
+                        L.PRICE_FEED, raw, quarantine_path, ["symbol", "date", "loaded_at"])
+    finally:
+        parsed.unpersist()
 
 
 def load_indicator_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
                            quarantine_path: str, as_of: dt.datetime = DEFAULT_AS_OF) -> LoadResult:
-    parsed = P.parse_observations(indicator_payloads(landing, require_prefix=True))
-    return load_raw(spark, raw_indicator_rows(parsed, as_of), indicator_quarantine(parsed),
-                    L.INDICATOR_FEED, raw, quarantine_path, ["series_id", "date", "loaded_at"])
+    parsed = _parsed_once(P.parse_observations(indicator_payloads(landing, require_prefix=True)))
+    try:
+        return load_raw(spark, raw_indicator_rows(parsed, as_of), indicator_quarantine(parsed),
+                        L.INDICATOR_FEED, raw, quarantine_path, ["series_id", "date", "loaded_at"])
+    finally:
+        parsed.unpersist()
 
 
 # ---------------------------------------------------------------- jobs

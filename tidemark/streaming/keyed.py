@@ -52,11 +52,17 @@ class KeyedTable:
                 [], T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())]))
         return self._read_with_bucket().join(touched, BUCKET, "left_semi")
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace exactly the buckets present in `rows` (which carry the bucket column)."""
+    def rewrite(self, rows: DataFrame, detached: bool = False) -> None:
+        """Replace exactly the buckets present in `rows` (which carry the bucket column).
+
+        Unless `detached` says the rows no longer read this table, the lineage is
+        cut with `checkpoint()` first, since the files being replaced are inputs.
+        """
         cols = [f.name for f in self.schema.fields] + [BUCKET]
-        (rows.select(cols).checkpoint(eager=True)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = rows.select(cols)
+        if not detached:
+            rows = rows.checkpoint(eager=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -64,5 +70,5 @@ class KeyedTable:
         b = self.bucket_of(batch.select([f.name for f in self.schema.fields]))
         touched = b.select(BUCKET).distinct()
         merged = merge(self.read_buckets(touched).unionByName(b)).checkpoint(eager=True)
-        self.rewrite(merged)
+        self.rewrite(merged, detached=True)
         return merged
