@@ -62,7 +62,8 @@ class KeyedTable:
         rows = rows.select(cols)
         if not detached:
             rows = rows.checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # one writer per bucket: a bucket becomes one file instead of one per task
+        (rows.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
