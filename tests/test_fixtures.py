@@ -85,7 +85,7 @@ def test_reading_metrics_signs_and_zero_base(spark):
             None if v is None else D(v) for v in vals)
 
 
-def test_second_incremental_run_keeps_the_reference_rule(spark):
+def test_second_incremental_run_keeps_the_scheduled_rule(spark):
     target = reading_metrics(stage_econ_indicators(reading_rows(spark, READINGS)))
     mark = target.agg(F.max("observation_date")).first()[0]
     assert mark == d("2026-05-07")

@@ -131,7 +131,7 @@ DIM_COMPANY = T.StructType(
     [T.StructField("company_key", T.StringType())] + list(SNAP_COMPANY.fields)
     + [T.StructField("is_current", T.BooleanType())])
 
-# The reference's tracked seed columns: a change in any of them opens a new version.
+# Tracked seed columns: a change in any of them opens a new company version.
 TRACKED_COMPANY_COLUMNS = ("company_name", "sector", "industry", "market_cap_tier")
 
 
