@@ -23,6 +23,16 @@ PRICE_FIELDS = (("1. open", "open_price"), ("2. high", "high_price"), ("3. low",
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def json_object_keys_strict(body: Column) -> Column:
+    """Top-level keys when the whole body is one JSON object, else NULL.
+
+    `json_object_keys` stops after the object's closing brace, so text trailing
+    it would pass unnoticed; the trimmed body must also start and end the object.
+    """
+    t = F.trim(body)
+    return F.when(t.startswith("{") & t.endswith("}"), F.json_object_keys(body))
+
+
 def strict_date(text: Column) -> Column:
     """yyyy-MM-dd text (surrounding blanks allowed) as a valid date, else NULL."""
     t = F.trim(text)
@@ -47,7 +57,7 @@ def parse_prices(payloads: DataFrame) -> DataFrame:
     Status: malformed (not a JSON object), api_error ('Error Message' key),
     rate_limited ('Note' key), empty (no or empty bar map) or ok.
     """
-    keys = F.json_object_keys("body")
+    keys = json_object_keys_strict(F.col("body"))
     doc = F.from_json("body", schemas.PRICE_PAYLOAD)
     bars = doc[SERIES_KEY]
     status = (F.when(keys.isNull(), "malformed")
@@ -107,7 +117,7 @@ def parse_observations(payloads: DataFrame) -> DataFrame:
     Status: malformed (not a JSON object), api_error ('error_code' key, whatever
     its value), empty (no or empty 'observations') or ok.
     """
-    keys = F.json_object_keys("body")
+    keys = json_object_keys_strict(F.col("body"))
     doc = F.from_json("body", schemas.OBSERVATION_PAYLOAD)
     obs = doc["observations"]
     status = (F.when(keys.isNull(), "malformed")

@@ -24,6 +24,16 @@ ORACLE_FILES = {
     "universe_coverage": "universe_coverage.sql",
     "seed_duplicate_keys": "seed_duplicate_keys.sql",
     "late_landings": "late_landings.sql",
+    "landing_scan": "landing_scan.sql",
+    "entity_from_path": "entity_from_path.sql",
+    "classify_price_payloads": "classify_price_payloads.sql",
+    "classify_observation_payloads": "classify_observation_payloads.sql",
+    "flatten_price_payload": "flatten_price_payload.sql",
+    "flatten_observation_payload": "flatten_observation_payload.sql",
+    "drop_missing_observations": "drop_missing_observations.sql",
+    "ingest_price_landing": "ingest_price_landing.sql",
+    "ingest_indicator_landing": "ingest_indicator_landing.sql",
+    "metadata_symbol_mismatch": "metadata_symbol_mismatch.sql",
 }
 
 
