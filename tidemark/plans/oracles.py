@@ -34,6 +34,16 @@ ORACLE_FILES = {
     "ingest_price_landing": "ingest_price_landing.sql",
     "ingest_indicator_landing": "ingest_indicator_landing.sql",
     "metadata_symbol_mismatch": "metadata_symbol_mismatch.sql",
+    "replay_scd2_runs": "replay_scd2_runs.sql",
+    "company_snapshot_scd2": "company_snapshot_scd2.sql",
+    "build_dim_company": "dim_company.sql",
+    "company_change_log": "company_change_log.sql",
+    "delisted_still_current": "delisted_still_current.sql",
+    "symbols_without_company": "symbols_without_company.sql",
+    "prices_with_company_asof": "prices_with_company_asof.sql",
+    "sector_daily_returns": "sector_daily_returns.sql",
+    "indicator_monthly_mean": "indicator_monthly_mean.sql",
+    "calendar_join_trading_days": "calendar_join_trading_days.sql",
 }
 
 
