@@ -148,10 +148,11 @@ def incremental_vs_full_diff(spark: SparkSession, root: str, cut: dt.date = DEFA
     names = F.array_sort(F.array_compact(F.array(*[
         F.when(~F.col(f"_f_{c}").eqNullSafe(F.col(f"_i_{c}")), F.lit(c)) for c in values])))
     differing = F.when(both, names).otherwise(F.array().cast("array<string>"))
-    return (j.select(*keys, F.coalesce("in_full", F.lit(False)).alias("in_full"),
-                     F.coalesce("in_incremental", F.lit(False)).alias("in_incremental"),
-                     differing.alias("differing"))
-            .where(~both | (F.size("differing") > 0)))
+    flagged = j.select(*keys, F.coalesce("in_full", F.lit(False)).alias("in_full"),
+                       F.coalesce("in_incremental", F.lit(False)).alias("in_incremental"),
+                       differing.alias("differing"))
+    one_side = ~(F.col("in_full") & F.col("in_incremental"))
+    return flagged.where(one_side | (F.size("differing") > 0))
 
 
 def _upsert(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date, since: dt.date,

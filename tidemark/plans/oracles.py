@@ -44,6 +44,28 @@ ORACLE_FILES = {
     "sector_daily_returns": "sector_daily_returns.sql",
     "indicator_monthly_mean": "indicator_monthly_mean.sql",
     "calendar_join_trading_days": "calendar_join_trading_days.sql",
+    "fct_daily_prices_incremental": "fct_daily_prices_incremental.sql",
+    "fct_econ_readings_incremental": "fct_econ_readings_incremental.sql",
+    "high_water_mark": "high_water_mark.sql",
+    "lookback_context": "lookback_context.sql",
+    "keyed_upsert_prices": "keyed_upsert_prices.sql",
+    "keyed_upsert_readings": "keyed_upsert_readings.sql",
+    "late_rows_dropped": "late_rows_dropped.sql",
+    "incremental_vs_full_diff": "incremental_vs_full_diff.sql",
+    "repair_incremental_prices": "fct_daily_prices.sql",
+    "repair_incremental_readings": "fct_econ_readings.sql",
+    "duplicate_load_summary": "duplicate_load_summary.sql",
+    "revised_observations": "revised_observations.sql",
+    "price_bar_sanity": "price_bar_sanity.sql",
+    "latest_n_bars_per_symbol": "latest_n_bars_per_symbol.sql",
+    "universe_filter_indicators": "universe_filter_indicators.sql",
+    "load_company_seed": "load_company_seed.sql",
+    "land_payloads": "land_payloads.sql",
+    "ingest_report": "ingest_report.sql",
+    "stream_ingest_report": "ingest_report.sql",
+    "stream_latest_price_per_key": "stg_stock_prices.sql",
+    "stream_fct_daily_prices": "fct_daily_prices.sql",
+    "rerun_refresh_idempotent": "rerun_refresh_idempotent.sql",
 }
 
 
