@@ -66,6 +66,7 @@ ORACLE_FILES = {
     "stream_latest_price_per_key": "stg_stock_prices.sql",
     "stream_fct_daily_prices": "fct_daily_prices.sql",
     "rerun_refresh_idempotent": "rerun_refresh_idempotent.sql",
+    "quality_report": "quality_report.sql",
 }
 
 
@@ -73,5 +74,14 @@ def read_sql(file_name: str) -> str:
     return resources.files("tidemark.plans").joinpath("sql", file_name).read_text()
 
 
+def refresh_report_sql() -> str:
+    """The refresh's check report: the checks over raw tables loaded from the landing tables."""
+    return (f"WITH stock_prices AS ({read_sql('ingest_price_landing.sql')}),\n"
+            f"econ_indicators AS ({read_sql('ingest_indicator_landing.sql')})\n"
+            f"SELECT * FROM (\n{read_sql('quality_report.sql')}\n)")
+
+
 def oracle_queries() -> dict[str, str]:
-    return {name: read_sql(f) for name, f in ORACLE_FILES.items()}
+    sql = {name: read_sql(f) for name, f in ORACLE_FILES.items()}
+    sql["warehouse_refresh"] = refresh_report_sql()
+    return sql
