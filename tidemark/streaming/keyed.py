@@ -46,11 +46,16 @@ class KeyedTable:
         return self._read_with_bucket().select([f.name for f in self.schema.fields])
 
     def read_buckets(self, touched: DataFrame) -> DataFrame:
-        """Stored rows of the touched buckets (with the bucket column)."""
+        """Stored rows of the touched buckets (with the bucket column).
+
+        The touched bucket ids are collected (at most `buckets` small integers) so
+        that the filter prunes bucket folders at the scan instead of joining.
+        """
         if not self.exists():
             return self.spark.createDataFrame(
                 [], T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())]))
-        return self._read_with_bucket().join(touched, BUCKET, "left_semi")
+        ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        return self._read_with_bucket().where(F.col(BUCKET).isin(ids))
 
     def rewrite(self, rows: DataFrame, detached: bool = False) -> None:
         """Replace exactly the buckets present in `rows` (which carry the bucket column).
