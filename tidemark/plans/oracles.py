@@ -67,6 +67,7 @@ ORACLE_FILES = {
     "stream_fct_daily_prices": "fct_daily_prices.sql",
     "rerun_refresh_idempotent": "rerun_refresh_idempotent.sql",
     "quality_report": "quality_report.sql",
+    "typed_coercion_errors": "typed_coercion_errors.sql",
 }
 
 
