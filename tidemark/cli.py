@@ -13,7 +13,7 @@ import argparse
 import datetime as dt
 import sys
 
-from tidemark.plans.refresh import DEFAULT_AS_OF, refresh_from_root
+from tidemark.plans.refresh import refresh_from_root
 from tidemark.session import build_session
 
 
@@ -21,11 +21,14 @@ def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
     ap.add_argument("--warehouse", required=True, help="folder for the written tables")
-    ap.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="run time (load stamp)")
+    ap.add_argument("--as-of", default=None,
+                    help="run time stamped on loaded rows (default: now, to the second)")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     spark = build_session(args.master)
-    result = refresh_from_root(spark, args.input, args.warehouse, dt.datetime.fromisoformat(args.as_of))
+    as_of = (dt.datetime.fromisoformat(args.as_of) if args.as_of
+             else dt.datetime.now().replace(microsecond=0))
+    result = refresh_from_root(spark, args.input, args.warehouse, as_of)
     result.report.orderBy("model", "column_name", "check").show(100, truncate=False)
     for load in result.loads:
         print(f"{load.feed}: {load.rows} rows loaded, {load.quarantined} payloads quarantined")
