@@ -155,3 +155,23 @@ def test_interrupted_append_is_invisible_and_restart_completes(spark, tmp_path):
     assert out.count() == 40 and out.select("trade_date").distinct().count() == 40
     extend(table, staged, PRICES)
     assert table.read().count() == 40
+
+
+def test_repair_rewrites_only_touched_years(spark, tmp_path):
+    from tidemark.plans.incremental import repair
+    days = [dt.date(2024, 12, 20) + dt.timedelta(days=i) for i in range(30)]
+    rows = [("AAA", d, Decimal(10 + i), Decimal(11 + i), Decimal(9 + i), Decimal(10 + i), 100, AT, None)
+            for i, d in enumerate(days)]
+    raw = spark.createDataFrame(rows, schemas.STOCK_PRICES)
+    table = PRICES.table(spark, str(tmp_path / "fct"))
+    extend(table, PRICES.stage(raw), PRICES)
+    assert table.years() == [2024, 2025]
+    before = table.layout()
+    revised = raw.withColumn("close_price", F.when(F.col("date") == days[-1], F.lit(Decimal(99)))
+                             .otherwise(F.col("close_price")))
+    delta = repair(table, PRICES.stage(revised), PRICES)
+    assert delta.count() == 1
+    after = table.layout()
+    assert after["year=2024"] == before["year=2024"]
+    assert after["year=2025"] != before["year=2025"]
+    assert rows_of(table.read()) == rows_of(PRICES.metrics(PRICES.stage(revised)))

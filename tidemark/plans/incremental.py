@@ -20,7 +20,7 @@ from tidemark.operators import incremental as inc
 from tidemark.operators.dedup import stage_econ_indicators, stage_stock_prices
 from tidemark.operators.joins import keyed_upsert
 from tidemark.operators.series import price_metrics, reading_metrics
-from tidemark.session import new_run_dir
+from tidemark.session import new_run_dir, shared_dir
 from tidemark.sources import tables
 from tidemark.sources.fact_store import FactTable
 
@@ -46,6 +46,10 @@ class FactSpec:
     def keys(self) -> list[str]:
         return [self.entity, self.date_col]
 
+    def table(self, spark: SparkSession, path: str) -> FactTable:
+        """The fact's stored table, partitioned by the year of its date."""
+        return FactTable(spark, path, self.schema, self.date_col)
+
 
 PRICES = FactSpec("fct_daily_prices", schemas.FCT_DAILY_PRICES, tables.stock_prices,
                   stage_stock_prices, price_metrics, "symbol", "date", "trade_date", 30,
@@ -66,7 +70,7 @@ def extend(table: FactTable, staged: DataFrame, spec: FactSpec) -> None:
     uncommitted folder and commits it; after a completed run the mark has moved
     and the rerun adds nothing.
     """
-    mark = inc.high_water_mark(table.read(), spec.date_col) if table.exists() else None
+    mark = inc.high_water_mark(table.latest_year_rows(), spec.date_col) if table.exists() else None
     if mark is None:
         table.write_base(spec.metrics(staged), key="full")
         return
@@ -80,7 +84,7 @@ def first_run_fact(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date)
 
 def first_run_table(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
                     folder: str | None = None) -> FactTable:
-    table = FactTable(spark, f"{folder or new_run_dir(spark, spec.name)}/{spec.name}", spec.schema)
+    table = spec.table(spark, f"{folder or new_run_dir(spark, spec.name)}/{spec.name}")
     extend(table, spec.stage(inc.first_run_rows(spec.raw(spark, root), cut)), spec)
     return table
 
@@ -155,11 +159,20 @@ def incremental_vs_full_diff(spark: SparkSession, root: str, cut: dt.date = DEFA
     return flagged.where(one_side | (F.size("differing") > 0))
 
 
+def upsert(table: FactTable, delta: DataFrame, spec: FactSpec, key: str) -> None:
+    """Merge `delta` by key, rewriting only the years it touches (one patch commit)."""
+    years = [r[0] for r in delta.select(F.year(spec.date_col)).distinct().collect()]
+    if not years:
+        return
+    current = table.read(years=years)
+    table.patch(keyed_upsert(current, delta, spec.keys), key=key)
+
+
 def _upsert(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date, since: dt.date,
             folder: str | None) -> DataFrame:
     table = first_run_table(spark, root, spec, cut, folder)
     delta = spec.metrics(staged_all(spark, root, spec)).where(F.col(spec.date_col) >= F.lit(since))
-    table.write_base(keyed_upsert(table.read(), delta, spec.keys), key=f"upsert{since:%Y%m%d}")
+    upsert(table, delta, spec, key=f"upsert{since:%Y%m%d}")
     return table.read()
 
 
@@ -174,10 +187,16 @@ def keyed_upsert_readings(spark: SparkSession, root: str, cut: dt.date = DEFAULT
 
 
 def repair(table: FactTable, staged: DataFrame, spec: FactSpec) -> DataFrame:
-    """Upsert exactly the fact rows that a full rebuild over `staged` would change or add."""
-    current = table.read()
-    delta = inc.repair_delta(staged, current, spec.entity, spec.date_col, spec.inputs, spec.metrics)
-    table.write_base(keyed_upsert(current, delta, spec.keys), key="repair")
+    """Upsert exactly the fact rows that a full rebuild over `staged` would change or add.
+
+    The delta is written back with `upsert`, so only the years holding changed
+    rows are rewritten; the delta is checkpointed first because it is computed
+    from the table it is about to patch.
+    """
+    shared_dir(table.spark)
+    delta = inc.repair_delta(staged, table.read(), spec.entity, spec.date_col, spec.inputs,
+                             spec.metrics).checkpoint(eager=True)
+    upsert(table, delta, spec, key="repair")
     return delta
 
 

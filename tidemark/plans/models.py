@@ -55,11 +55,11 @@ def build_fct_daily_prices(spark: SparkSession, root: str, target: str | None =
     """Price fact over the staged bars, written in full to `target` when absent."""
     fact = fct_daily_prices(stg_stock_prices(tables.stock_prices(spark, root)))
     path = target or new_run_dir(spark, "fct_daily_prices")
-    return materialize(FactTable(spark, path, schemas.FCT_DAILY_PRICES), fact)
+    return materialize(FactTable(spark, path, schemas.FCT_DAILY_PRICES, "trade_date"), fact)
 
 
 def build_fct_econ_readings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Indicator fact over the staged readings, written in full to `target` when absent."""
     fact = fct_econ_readings(stg_econ_indicators(tables.econ_indicators(spark, root)))
     path = target or new_run_dir(spark, "fct_econ_readings")
-    return materialize(FactTable(spark, path, schemas.FCT_ECON_READINGS), fact)
+    return materialize(FactTable(spark, path, schemas.FCT_ECON_READINGS, "observation_date"), fact)

@@ -48,7 +48,8 @@ class Warehouse:
         }
 
     def table(self, name: str) -> FactTable:
-        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name])
+        date_col = {"fct_daily_prices": "trade_date", "fct_econ_readings": "observation_date"}
+        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name], date_col.get(name))
 
 
 @dataclass

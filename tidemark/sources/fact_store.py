@@ -7,10 +7,15 @@ table's commit log afterwards:
     <path>/data/<seq>-<key>/part-*.parquet     one folder per run
     <path>/_commits/<seq>.<kind>.<key>         empty marker, written last
 
-`kind` is `base` (a whole table: the first build, or a rewrite after a keyed
-upsert) or `append` (rows added after the latest base).  Readers see the last
-base and the appends committed after it, so a job that stops part-way through
-its write leaves no partial rows visible.  A restart computes the same sequence
+`kind` is `base` (a whole table), `append` (rows added after the latest base)
+or `patch` (the complete new content of some partitions, replacing them).
+Readers see the last base and the commits after it, so a job that stops
+part-way through its write leaves no partial rows visible.
+
+A table given a date column is stored partitioned by that date's calendar year
+(`year=YYYY` folders).  A keyed upsert or repair then rewrites only the years
+that hold changed rows, as a patch, and the greatest date is read from the
+latest year alone.  A restart computes the same sequence
 number and key, overwrites the unfinished folder and commits it.  Markers are
 single small files, which object stores and HDFS both create atomically.
 """
@@ -20,8 +25,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PART = "year"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -39,10 +47,12 @@ class Commit:
 
 
 class FactTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 date_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.date_col = date_col
 
     # -- storage helpers (Hadoop FileSystem, so any cluster filesystem works) --
     def _fs_path(self, sub: str = ""):
@@ -68,20 +78,59 @@ class FactTable:
     def exists(self) -> bool:
         return bool(self.visible())
 
-    def read(self) -> DataFrame:
-        runs = self.visible()
-        if not runs:
+    def _children(self, sub: str) -> list[str]:
+        p, fs = self._fs_path(sub)
+        if not fs.exists(p):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+    def layout(self) -> dict[str, list[str]]:
+        """Visible data folders per partition (one key, "", for an unpartitioned table)."""
+        out: dict[str, list[str]] = {}
+        for c in self.visible():
+            folder = f"data/{c.folder}"
+            parts = ([d for d in self._children(folder) if d.startswith(PART + "=")]
+                     if self.date_col else [""])
+            for part in parts:
+                leaf = f"{self.path}/{folder}" + (f"/{part}" if part else "")
+                if c.kind == "patch":
+                    out[part] = [leaf]
+                else:
+                    out.setdefault(part, []).append(leaf)
+        return out
+
+    def years(self) -> list[int]:
+        return sorted(int(k.split("=", 1)[1]) for k in self.layout() if k)
+
+    def read(self, years: list[int] | None = None) -> DataFrame:
+        """The visible rows, optionally only those of some years (partition pruning by path)."""
+        lay = self.layout()
+        if years is not None:
+            wanted = {f"{PART}={y}" for y in years}
+            lay = {k: v for k, v in lay.items() if k in wanted}
+        paths = [p for v in lay.values() for p in v]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/data/{c.folder}" for c in runs]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def latest_year_rows(self) -> DataFrame:
+        """Rows of the latest stored year: enough to find the greatest date."""
+        ys = self.years()
+        return self.read(ys[-1:]) if self.date_col else self.read()
+
     def _write(self, df: DataFrame, kind: str, key: str, validate=None) -> Commit:
         commits = self.commits()
         commit = Commit((commits[-1].seq + 1) if commits else 1, kind, key)
         folder = f"{self.path}/data/{commit.folder}"
-        df.select([f.name for f in self.schema.fields]).write.mode("overwrite").parquet(folder)
+        rows = df.select([f.name for f in self.schema.fields])
+        if self.date_col:
+            (rows.withColumn(PART, F.year(self.date_col)).write.mode("overwrite")
+             .partitionBy(PART).parquet(folder))
+        else:
+            rows.write.mode("overwrite").parquet(folder)
         if validate is not None:
-            validate(self.spark.read.schema(self.schema).parquet(folder))
+            validate(self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+                     .parquet(folder))
         p, fs = self._fs_path(f"_commits/{commit.name}")
         fs.create(p, True).close()
         return commit
@@ -96,6 +145,14 @@ class FactTable:
             raise RuntimeError(f"{self.path}: append before any base was written")
         return self._write(df, "append", key)
 
+    def patch(self, df: DataFrame, key: str) -> Commit:
+        """Replace whole partitions: `df` holds the complete new rows of every year it touches."""
+        if not self.date_col:
+            raise ValueError(f"{self.path}: patches need a partitioned table")
+        if not self.exists():
+            raise RuntimeError(f"{self.path}: patch before any base was written")
+        return self._write(df, "patch", key)
+
     def uncommitted_folders(self) -> list[str]:
         """Run folders without a commit marker (left by a stopped run)."""
         p, fs = self._fs_path("data")
