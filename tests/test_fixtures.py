@@ -151,3 +151,22 @@ def test_calendar(spark):
     assert (rows["2020-02-29"].day_of_week, rows["2020-02-29"].is_trading_day) == (6, False)
     assert rows["2029-12-28"].day_name == "Friday"
     assert cal.agg(F.max("date_day")).first()[0] == d("2029-12-28")
+
+
+def test_wall_clock_values_do_not_depend_on_the_session_zone(spark):
+    from tidemark.functions.times import ntz_literal
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        at = ts("2026-05-01 18:00:00")
+        row = spark.range(1).select(
+            ntz_literal(at).alias("t"),
+            surrogate_key(F.lit("AAA"), ntz_literal(at)).alias("k")).first()
+        assert row.t == at and row.k == "85141525b80fc01f3f4e0aa2a2cf2bd2"
+        st, _ = scd2.consolidate(seed(spark, "2026-05-01 18:00:00", [("AAA", "Tech")]))
+        snap = scd2.snapshot(spark.createDataFrame([], schemas.SNAP_COMPANY), st.drop("run_at"), at)
+        assert snap.first().valid_from == at
+        cal = calendar.dim_time(spark, days=7).where(F.col("date_day") == d("2020-01-05")).first()
+        assert (cal.day_of_week, cal.day_name) == (0, "Sunday")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

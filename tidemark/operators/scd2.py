@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import surrogate_key
 from tidemark.schemas import TRACKED_COMPANY_COLUMNS as TRACKED
+from tidemark.functions.times import ntz_literal
 
 HISTORY_COLUMNS = ["symbol", *TRACKED, "valid_from", "valid_to"]
 
@@ -63,7 +64,7 @@ def replay_states(applied: DataFrame, at: str = "run_at") -> DataFrame:
 
 def snapshot(history: DataFrame, state: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Apply one consolidated state (symbol + tracked columns) at `as_of` to a history."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = ntz_literal(as_of)
     closed = history.where(F.col("valid_to").isNotNull()).select(HISTORY_COLUMNS)
     open_ = history.where(F.col("valid_to").isNull())
     o = open_.select("symbol", F.struct(*TRACKED).alias("o"), "valid_from")

@@ -14,6 +14,7 @@ from tidemark.plans import models
 from tidemark.session import new_run_dir
 from tidemark.sources import tables
 from tidemark.sources.fact_store import FactTable
+from tidemark.functions.times import ntz_literal
 
 DEFAULT_SNAPSHOT_AT = dt.datetime(2027, 1, 4, 18, 0, 0)
 SEED_COLUMNS = schemas.columns(schemas.COMPANIES)
@@ -72,7 +73,7 @@ def history_with_seed(seed_runs: DataFrame, seed: DataFrame,
     """Replay the past runs, then apply the current seed at `as_of` (rejected unless later)."""
     applied, skipped_runs = scd2.consolidate(seed_runs)
     history = scd2.replay_states(applied)
-    current = seed.withColumn("run_at", F.lit(as_of).cast("timestamp_ntz"))
+    current = seed.withColumn("run_at", ntz_literal(as_of))
     state, skipped_now = scd2.consolidate(current)
     started = scd2.latest_open_start(history)
     if started is not None and not as_of > started:

@@ -21,6 +21,7 @@ from tidemark.session import new_run_dir
 from tidemark.sources import landing as L
 from tidemark.sources import tables
 from tidemark.sources.fact_store import FactTable
+from tidemark.functions.times import ntz_literal
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 4, 18, 30, 0)
 
@@ -62,7 +63,7 @@ def raw_price_rows(parsed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Raw price rows of every valid ok payload, stamped with the load time."""
     good = parsed.where((F.col("status") == "ok") & ~P.price_body_invalid(F.col("bars")))
     return (P.explode_bars(good)
-            .withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
+            .withColumn("loaded_at", ntz_literal(as_of))
             .select(schemas.columns(schemas.STOCK_PRICES)))
 
 
@@ -70,7 +71,7 @@ def raw_indicator_rows(parsed: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Raw indicator rows of every valid ok payload, '.' observations dropped."""
     good = parsed.where((F.col("status") == "ok") & ~P.observation_body_invalid(F.col("obs")))
     return (P.drop_missing(P.flatten_observations(good))
-            .withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
+            .withColumn("loaded_at", ntz_literal(as_of))
             .select(schemas.columns(schemas.ECON_INDICATORS)))
 
 
