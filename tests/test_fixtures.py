@@ -170,3 +170,18 @@ def test_wall_clock_values_do_not_depend_on_the_session_zone(spark):
         assert (cal.day_of_week, cal.day_name) == (0, "Sunday")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_asof_latest_takes_same_day_and_skips_other_keys(spark):
+    from tidemark.operators.joins import asof_latest
+    facts = spark.createDataFrame(
+        [("A", d("2026-01-01"), 1), ("A", d("2026-01-05"), 2), ("B", d("2026-01-02"), 9)],
+        "k string, day date, v int")
+    probes = spark.createDataFrame(
+        [("A", d("2025-12-31")), ("A", d("2026-01-05")), ("A", d("2026-01-04")), ("B", d("2026-01-01")),
+         ("C", d("2026-01-09"))], "k string, at date")
+    got = {(r.k, r.at.isoformat()): (r.asof_date, r.asof_v)
+           for r in asof_latest(probes, facts, "k", "at", "day", ["v"]).collect()}
+    assert got == {("A", "2025-12-31"): (None, None), ("A", "2026-01-05"): (d("2026-01-05"), 2),
+                   ("A", "2026-01-04"): (d("2026-01-01"), 1), ("B", "2026-01-01"): (None, None),
+                   ("C", "2026-01-09"): (None, None)}

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A broadcast side is shipped whole to every executor: keep it well under executor memory.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -48,3 +49,34 @@ def version_in_force(facts: DataFrame, versions: DataFrame, at) -> DataFrame:
     cond = ((f["symbol"] == versions["_v_symbol"]) & (versions["valid_from"] < f["_at"])
             & (versions["valid_to"].isNull() | (versions["valid_to"] >= f["_at"])))
     return f.join(versions, cond, "left").drop("_at", "_v_symbol")
+
+
+
+def asof_latest(probes: DataFrame, facts: DataFrame, key: str, probe_at: str, fact_at: str,
+                value_cols: Sequence[str]) -> DataFrame:
+    """Each probe row with the latest fact of its key dated at or before `probe_at`.
+
+    An as-of join without pairs: facts and probes are unioned, ordered per key by
+    date (a fact sorts before a probe on the same date), and a running
+    `last(..., ignorenulls=True)` carries the latest fact forward to every probe.
+    One shuffle by key; rows per key stay bounded by the key's own history.
+    Adds `asof_date` and `asof_<col>` (NULL when no fact precedes the probe).
+    """
+    types = {f.name: f.dataType for f in facts.schema.fields}
+    fact_t = T.StructType([T.StructField("date", types[fact_at])]
+                          + [T.StructField(c, types[c]) for c in value_cols])
+    probe_t = T.StructType(list(probes.schema.fields))
+    f = facts.select(F.col(key).alias("_k"), F.col(fact_at).alias("_t"), F.lit(0).alias("_o"),
+                     F.struct(F.col(fact_at).alias("date"), *[F.col(c) for c in value_cols])
+                     .alias("_fact"),
+                     F.lit(None).cast(probe_t).alias("_probe"))
+    p = probes.select(F.col(key).alias("_k"), F.col(probe_at).alias("_t"), F.lit(1).alias("_o"),
+                      F.lit(None).cast(fact_t).alias("_fact"),
+                      F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
+    w = (Window.partitionBy("_k").orderBy("_t", "_o")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = (f.unionByName(p).withColumn("_last", F.last("_fact", ignorenulls=True).over(w))
+               .where(F.col("_o") == 1))
+    return carried.select(*[F.col("_probe")[c].alias(c) for c in probes.columns],
+                          F.col("_last")["date"].alias("asof_date"),
+                          *[F.col("_last")[c].alias(f"asof_{c}") for c in value_cols])

@@ -68,6 +68,8 @@ ORACLE_FILES = {
     "rerun_refresh_idempotent": "rerun_refresh_idempotent.sql",
     "quality_report": "quality_report.sql",
     "typed_coercion_errors": "typed_coercion_errors.sql",
+    "close_to_close_returns": "close_to_close_returns.sql",
+    "indicator_yoy_change": "indicator_yoy_change.sql",
 }
 
 
