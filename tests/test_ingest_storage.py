@@ -175,3 +175,31 @@ def test_repair_rewrites_only_touched_years(spark, tmp_path):
     assert after["year=2024"] == before["year=2024"]
     assert after["year=2025"] != before["year=2025"]
     assert rows_of(table.read()) == rows_of(PRICES.metrics(PRICES.stage(revised)))
+
+
+def test_upsert_applied_twice_gives_the_same_table(spark, tmp_path):
+    from tidemark.plans.incremental import upsert
+    days = [dt.date(2025, 12, 28) + dt.timedelta(days=i) for i in range(10)]
+    rows = [("AAA", x, Decimal(10 + i), Decimal(11 + i), Decimal(9 + i), Decimal(10 + i), 100, AT, None)
+            for i, x in enumerate(days)]
+    staged = PRICES.stage(spark.createDataFrame(rows, schemas.STOCK_PRICES))
+    table = PRICES.table(spark, str(tmp_path / "fct"))
+    extend(table, staged.where(F.col("trade_date") < days[6]), PRICES)
+    delta = PRICES.metrics(staged).where(F.col("trade_date") >= days[4])
+    upsert(table, delta, PRICES, key="once")
+    first = rows_of(table.read())
+    upsert(table, delta, PRICES, key="twice")
+    assert rows_of(table.read()) == first
+    assert rows_of(table.read()) == rows_of(PRICES.metrics(staged))
+
+
+def test_snapshot_time_must_follow_open_versions(spark):
+    import pytest as _pytest
+    from tidemark.plans import company
+    runs = spark.createDataFrame(
+        [(dt.datetime(2026, 5, 4, 18), "AAA", "A", "Tech", "x", "Large Cap")], schemas.COMPANY_SEED_RUNS)
+    seed = spark.createDataFrame([("AAA", "A", "Media", "x", "Large Cap")], schemas.COMPANIES)
+    with _pytest.raises(ValueError):
+        company.history_with_seed(runs, seed, dt.datetime(2026, 5, 4, 18))
+    history, skipped = company.history_with_seed(runs, seed, dt.datetime(2026, 5, 5, 18))
+    assert history.count() == 2 and history.where("valid_to IS NULL").count() == 1
