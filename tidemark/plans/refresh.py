@@ -1,9 +1,10 @@
 """One scheduled warehouse refresh, from landed payloads to checked marts.
 
 Order: load both raw tables from the landing tables (full replace, loaded_at =
-as_of), publish the staging views, build or extend both facts, rebuild the
-company history (past seed runs replayed, current seed applied at as_of),
-write both dimensions, then run the 18 checks over what was written.  A failed
+as_of) and build or extend both facts from their staging; rebuild the company
+history (past seed runs replayed, current seed applied at as_of) and write both
+dimensions; these branches are independent and run concurrently.  Then publish
+the staging views and run the 18 checks over what was written.  A failed
 load or check marks the run failed; every table stays written.  Rerunning with
 the same inputs and as_of leaves every table's rows unchanged.
 """
@@ -11,6 +12,7 @@ the same inputs and as_of leaves every table's rows unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,24 +65,26 @@ class RefreshResult:
         return self.failed_checks > 0 or any(load.failed for load in self.loads)
 
 
-def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: DataFrame,
-            seed: DataFrame, seed_runs: DataFrame, universe: DataFrame, warehouse: str,
-            as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
-    wh = Warehouse(spark, warehouse)
-    loads = [
-        ingest.load_price_landing(spark, price_landing, wh.table("stock_prices"),
-                                  f"{wh.path}/quarantine/stocks", as_of),
-        ingest.load_indicator_landing(spark, indicator_landing, wh.table("econ_indicators"),
-                                      f"{wh.path}/quarantine/econ", as_of),
-    ]
-    stg_p = models.stg_stock_prices(wh.table("stock_prices").read())
-    stg_r = models.stg_econ_indicators(wh.table("econ_indicators").read())
-    stg_p.createOrReplaceTempView("stg_stock_prices")
-    stg_r.createOrReplaceTempView("stg_econ_indicators")
+def _price_branch(spark: SparkSession, wh: Warehouse, landing: DataFrame,
+                  as_of: dt.datetime) -> tuple[ingest.LoadResult, DataFrame]:
+    load = ingest.load_price_landing(spark, landing, wh.table("stock_prices"),
+                                     f"{wh.path}/quarantine/stocks", as_of)
+    staged = models.stg_stock_prices(wh.table("stock_prices").read())
+    extend(wh.table("fct_daily_prices"), staged, PRICES)
+    return load, staged
+
 
-    extend(wh.table("fct_daily_prices"), stg_p, PRICES)
-    extend(wh.table("fct_econ_readings"), stg_r, READINGS)
+def _reading_branch(spark: SparkSession, wh: Warehouse, landing: DataFrame,
+                    as_of: dt.datetime) -> tuple[ingest.LoadResult, DataFrame]:
+    load = ingest.load_indicator_landing(spark, landing, wh.table("econ_indicators"),
+                                         f"{wh.path}/quarantine/econ", as_of)
+    staged = models.stg_econ_indicators(wh.table("econ_indicators").read())
+    extend(wh.table("fct_econ_readings"), staged, READINGS)
+    return load, staged
 
+
+def _company_branch(spark: SparkSession, wh: Warehouse, seed: DataFrame, seed_runs: DataFrame,
+                    as_of: dt.datetime) -> None:
     history, skipped = company.history_with_seed(seed_runs, seed, as_of)
     snap = wh.table("snap_company")
     snap.write_base(history, key="snapshot")
@@ -88,6 +92,26 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
     wh.table("dim_company").write_base(scd2.dimension(snap.read()))
     wh.table("dim_time").write_base(calendar.dim_time(spark))
 
+
+def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: DataFrame,
+            seed: DataFrame, seed_runs: DataFrame, universe: DataFrame, warehouse: str,
+            as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
+    """One scheduled run; the three independent branches run as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from separate driver threads side by side, so
+    the price, indicator and company branches share the cluster instead of
+    waiting for each other.  The checks start only after every branch has written.
+    """
+    wh = Warehouse(spark, warehouse)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        prices = pool.submit(_price_branch, spark, wh, price_landing, as_of)
+        readings = pool.submit(_reading_branch, spark, wh, indicator_landing, as_of)
+        companies = pool.submit(_company_branch, spark, wh, seed, seed_runs, as_of)
+        (price_load, stg_p), (reading_load, stg_r) = prices.result(), readings.result()
+        companies.result()
+    stg_p.createOrReplaceTempView("stg_stock_prices")
+    stg_r.createOrReplaceTempView("stg_econ_indicators")
+
     checks = warehouse_checks(stg_p, stg_r, wh.table("fct_daily_prices").read(),
                               wh.table("fct_econ_readings").read(), wh.table("dim_company").read(),
                               wh.table("dim_time").read(), universe)
@@ -95,7 +119,7 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
     run_checks(checks).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     failed = report.where(F.col("failures") > 0).count()
-    return RefreshResult(loads, report, failed)
+    return RefreshResult([price_load, reading_load], report, failed)
 
 
 def refresh_from_root(spark: SparkSession, root: str, warehouse: str,
