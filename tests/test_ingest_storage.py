@@ -203,3 +203,23 @@ def test_snapshot_time_must_follow_open_versions(spark):
         company.history_with_seed(runs, seed, dt.datetime(2026, 5, 4, 18))
     history, skipped = company.history_with_seed(runs, seed, dt.datetime(2026, 5, 5, 18))
     assert history.count() == 2 and history.where("valid_to IS NULL").count() == 1
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    root = tmp_path / "inputs"
+    folder = root / "stock_prices.parquet"
+    folder.mkdir(parents=True)
+    day = dt.date(2026, 5, 1)
+    for i in range(3):
+        rows = [("AAA", day + dt.timedelta(days=i), Decimal(10 + i), Decimal(11), Decimal(9),
+                 Decimal(10 + i), 100, AT, day)]
+        spark.createDataFrame(rows, schemas.STOCK_PRICES).toPandas().pipe(
+            lambda pdf: pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False).cast(
+                pa.schema([("symbol", pa.string()), ("date", pa.date32()),
+                           ("open_price", pa.decimal128(12, 4)), ("high_price", pa.decimal128(12, 4)),
+                           ("low_price", pa.decimal128(12, 4)), ("close_price", pa.decimal128(12, 4)),
+                           ("volume", pa.int64()), ("loaded_at", pa.timestamp("us")),
+                           ("extract_date", pa.date32())])), str(folder / f"part-{i}.parquet")))
+    got = S.stream_fct_daily_prices(spark, str(root), folder=str(tmp_path / "run"))
+    assert got.count() == 3
+    assert got.where("trade_date = '2026-05-03'").first().price_change_from_prev == Decimal(1)

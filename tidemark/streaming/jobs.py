@@ -35,6 +35,22 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 max_files: int | None = None) -> DataFrame:
+    """A table of the input folder read as a file stream, whether it is one file or a folder.
+
+    A folder `<root>/<name>.parquet/` streams its part files as they arrive; a
+    single file `<root>/<name>.parquet` is picked out of `root` by name.
+    """
+    path = tables.table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return file_stream(spark, path, schema, "*.parquet", max_files)
+    return file_stream(spark, root, schema, f"{name}.parquet", max_files)
+
+
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop (restartable)."""
@@ -76,7 +92,7 @@ def ingest_landing_stream(spark: SparkSession, stream: DataFrame, feed: str, sin
 def _stream_ingest(spark: SparkSession, root: str, table: str, feed: str, schema: T.StructType,
                    folder: str | None, max_files: int | None) -> DataFrame:
     run = folder or new_run_dir(spark, f"stream_{table}")
-    src = file_stream(spark, root, schemas.LANDING, f"{table}.parquet", max_files)
+    src = table_stream(spark, root, table, schemas.LANDING, max_files)
     ingest_landing_stream(spark, src, feed, f"{run}/raw", f"{run}/quarantine", f"{run}/_checkpoint")
     return read_batches(spark, f"{run}/raw", schema)
 
@@ -127,7 +143,7 @@ def stream_latest_price_per_key(spark: SparkSession, root: str, folder: str | No
                                 max_files: int | None = 1) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_latest_prices")
     state = latest_price_table(spark, f"{run}/latest_bars")
-    src = file_stream(spark, root, schemas.STOCK_PRICES, "stock_prices.parquet", max_files)
+    src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
     maintain_latest_prices(spark, src, state, f"{run}/_checkpoint")
     return stage_stock_prices(state.read())
 
@@ -137,7 +153,7 @@ def stream_fct_daily_prices(spark: SparkSession, root: str, folder: str | None =
     run = folder or new_run_dir(spark, "stream_fct_prices")
     state = latest_price_table(spark, f"{run}/latest_bars")
     fact = KeyedTable(spark, f"{run}/fct_daily_prices", schemas.FCT_DAILY_PRICES, "symbol")
-    src = file_stream(spark, root, schemas.STOCK_PRICES, "stock_prices.parquet", max_files)
+    src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
     maintain_latest_prices(spark, src, state, f"{run}/_checkpoint", fact)
     return fact.read()
 
@@ -180,8 +196,8 @@ def maintain_ingest_report(spark: SparkSession, prices: DataFrame, indicators: D
 def stream_ingest_report(spark: SparkSession, root: str, folder: str | None = None,
                          max_files: int | None = 1) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_ingest_report")
-    prices = file_stream(spark, root, schemas.LANDING, "price_landing.parquet", max_files)
-    indicators = file_stream(spark, root, schemas.LANDING, "indicator_landing.parquet", max_files)
+    prices = table_stream(spark, root, "price_landing", schemas.LANDING, max_files)
+    indicators = table_stream(spark, root, "indicator_landing", schemas.LANDING, max_files)
     maintain_ingest_report(spark, prices, indicators, tables.tracked_universe(spark, root), run,
                            f"{run}/_checkpoint")
     return (spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/report")
