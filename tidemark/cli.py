@@ -1,8 +1,12 @@
 """Command line entry point for the scheduled refresh.
 
     python -m tidemark.cli --input <folder of input tables> --warehouse <folder> \\
+        [--landing-folder <folder with raw/stocks/... and raw/econ/... JSON objects>] \\
         [--as-of 2027-01-04T18:30:00]
 
+Without --landing-folder the landed payloads come from the input folder's
+price_landing and indicator_landing tables.
+
 Exits with status 1 when a load quarantined payloads or a check failed; the
 tables are written either way.
 """
@@ -13,8 +17,12 @@ import argparse
 import datetime as dt
 import sys
 
-from tidemark.plans.refresh import refresh_from_root
+from pyspark.sql import functions as F
+
+from tidemark.plans.refresh import refresh, refresh_from_root
 from tidemark.session import build_session
+from tidemark.sources import tables
+from tidemark.sources.landing import read_landing_folder
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -23,12 +31,22 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--warehouse", required=True, help="folder for the written tables")
     ap.add_argument("--as-of", default=None,
                     help="run time stamped on loaded rows (default: now, to the second)")
+    ap.add_argument("--landing-folder", default=None,
+                    help="read landed .json objects from this folder instead of landing tables")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     spark = build_session(args.master)
     as_of = (dt.datetime.fromisoformat(args.as_of) if args.as_of
              else dt.datetime.now().replace(microsecond=0))
-    result = refresh_from_root(spark, args.input, args.warehouse, as_of)
+    if args.landing_folder:
+        landed = read_landing_folder(spark, args.landing_folder)
+        result = refresh(spark, landed.where(F.col("file_path").startswith("raw/stocks/")),
+                         landed.where(F.col("file_path").startswith("raw/econ/")),
+                         tables.companies(spark, args.input),
+                         tables.company_seed_runs(spark, args.input),
+                         tables.tracked_universe(spark, args.input), args.warehouse, as_of)
+    else:
+        result = refresh_from_root(spark, args.input, args.warehouse, as_of)
     result.report.orderBy("model", "column_name", "check").show(100, truncate=False)
     for load in result.loads:
         print(f"{load.feed}: {load.rows} rows loaded, {load.quarantined} payloads quarantined")
