@@ -223,3 +223,15 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path):
     got = S.stream_fct_daily_prices(spark, str(root), folder=str(tmp_path / "run"))
     assert got.count() == 3
     assert got.where("trade_date = '2026-05-03'").first().price_change_from_prev == Decimal(1)
+
+
+def test_in_order_arrivals_make_incremental_equal_full(spark, tmp_path):
+    start = dt.date(2026, 3, 2)
+    days = [start + dt.timedelta(days=i) for i in range(80) if (start + dt.timedelta(days=i)).weekday() < 5]
+    rows = [(sym, x, Decimal(50 + i % 7), Decimal(60), Decimal(40), Decimal(50 + (i * 3) % 11), 10, AT, None)
+            for sym in ("AAA", "BBB") for i, x in enumerate(days)]
+    staged = PRICES.stage(spark.createDataFrame(rows, schemas.STOCK_PRICES))
+    table = PRICES.table(spark, str(tmp_path / "fct"))
+    extend(table, staged.where(F.col("trade_date") <= days[40]), PRICES)
+    extend(table, staged, PRICES)
+    assert rows_of(table.read()) == rows_of(PRICES.metrics(staged))
