@@ -41,22 +41,24 @@ class FactSpec:
     date_col: str
     lookback_days: int
     inputs: Sequence[str]
+    period_years: int = 1
 
     @property
     def keys(self) -> list[str]:
         return [self.entity, self.date_col]
 
     def table(self, spark: SparkSession, path: str) -> FactTable:
-        """The fact's stored table, partitioned by the year of its date."""
-        return FactTable(spark, path, self.schema, self.date_col)
+        """The fact's stored table, partitioned by periods of its date."""
+        return FactTable(spark, path, self.schema, self.date_col, self.period_years)
 
 
 PRICES = FactSpec("fct_daily_prices", schemas.FCT_DAILY_PRICES, tables.stock_prices,
                   stage_stock_prices, price_metrics, "symbol", "date", "trade_date", 30,
                   ("open_price", "high_price", "low_price", "close_price", "volume"))
+# Readings are sparse (monthly and quarterly series reach back decades): ten-year partitions.
 READINGS = FactSpec("fct_econ_readings", schemas.FCT_ECON_READINGS, tables.econ_indicators,
                     stage_econ_indicators, reading_metrics, "series_id", "date",
-                    "observation_date", 7, ("observation_value",))
+                    "observation_date", 7, ("observation_value",), period_years=10)
 
 
 # ---------------------------------------------------------------- runs on a stored table
@@ -161,7 +163,7 @@ def incremental_vs_full_diff(spark: SparkSession, root: str, cut: dt.date = DEFA
 
 def upsert(table: FactTable, delta: DataFrame, spec: FactSpec, key: str) -> None:
     """Merge `delta` by key, rewriting only the years it touches (one patch commit)."""
-    years = [r[0] for r in delta.select(F.year(spec.date_col)).distinct().collect()]
+    years = [r[0] for r in delta.select(table.period_of(F.col(spec.date_col))).distinct().collect()]
     if not years:
         return
     current = table.read(years=years)

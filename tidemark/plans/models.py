@@ -62,4 +62,4 @@ def build_fct_econ_readings(spark: SparkSession, root: str, target: str | None =
     """Indicator fact over the staged readings, written in full to `target` when absent."""
     fact = fct_econ_readings(stg_econ_indicators(tables.econ_indicators(spark, root)))
     path = target or new_run_dir(spark, "fct_econ_readings")
-    return materialize(FactTable(spark, path, schemas.FCT_ECON_READINGS, "observation_date"), fact)
+    return materialize(FactTable(spark, path, schemas.FCT_ECON_READINGS, "observation_date", 10), fact)

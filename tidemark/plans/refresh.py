@@ -50,8 +50,11 @@ class Warehouse:
         }
 
     def table(self, name: str) -> FactTable:
-        date_col = {"fct_daily_prices": "trade_date", "fct_econ_readings": "observation_date"}
-        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name], date_col.get(name))
+        if name == PRICES.name:
+            return PRICES.table(self.spark, f"{self.path}/{name}")
+        if name == READINGS.name:
+            return READINGS.table(self.spark, f"{self.path}/{name}")
+        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name])
 
 
 @dataclass

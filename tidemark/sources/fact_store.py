@@ -12,8 +12,9 @@ or `patch` (the complete new content of some partitions, replacing them).
 Readers see the last base and the commits after it, so a job that stops
 part-way through its write leaves no partial rows visible.
 
-A table given a date column is stored partitioned by that date's calendar year
-(`year=YYYY` folders).  A keyed upsert or repair then rewrites only the years
+A table given a date column is stored partitioned by that date's calendar year,
+or by periods of several years for sparse data (`year=YYYY` folders hold the
+period starting in YYYY).  A keyed upsert or repair then rewrites only the years
 that hold changed rows, as a patch, and the greatest date is read from the
 latest year alone.  A restart computes the same sequence
 number and key, overwrites the unfinished folder and commits it.  Markers are
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,11 +49,18 @@ class Commit:
 
 class FactTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 date_col: str | None = None):
+                 date_col: str | None = None, period_years: int = 1):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.date_col = date_col
+        self.period_years = period_years
+
+    def period_of(self, date: Column) -> Column:
+        """The partition value of a date: the first calendar year of its period."""
+        n = self.period_years
+        year = F.year(date)
+        return year if n == 1 else (F.floor(year / n) * n).cast("int")
 
     # -- storage helpers (Hadoop FileSystem, so any cluster filesystem works) --
     def _fs_path(self, sub: str = ""):
@@ -100,6 +108,7 @@ class FactTable:
         return out
 
     def years(self) -> list[int]:
+        """Stored partition values (first years of their periods), ascending."""
         return sorted(int(k.split("=", 1)[1]) for k in self.layout() if k)
 
     def read(self, years: list[int] | None = None) -> DataFrame:
@@ -124,8 +133,10 @@ class FactTable:
         folder = f"{self.path}/data/{commit.folder}"
         rows = df.select([f.name for f in self.schema.fields])
         if self.date_col:
-            (rows.withColumn(PART, F.year(self.date_col)).write.mode("overwrite")
-             .partitionBy(PART).parquet(folder))
+            # rebalance: adaptive execution groups rows by year into right-sized tasks
+            # (large years are split, small ones merged), so each year gets few files
+            (rows.withColumn(PART, self.period_of(F.col(self.date_col))).hint("rebalance", PART)
+             .write.mode("overwrite").partitionBy(PART).parquet(folder))
         else:
             rows.write.mode("overwrite").parquet(folder)
         if validate is not None:
