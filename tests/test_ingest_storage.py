@@ -235,3 +235,24 @@ def test_in_order_arrivals_make_incremental_equal_full(spark, tmp_path):
     extend(table, staged.where(F.col("trade_date") <= days[40]), PRICES)
     extend(table, staged, PRICES)
     assert rows_of(table.read()) == rows_of(PRICES.metrics(staged))
+
+
+def test_restart_replaces_stale_partitions_even_in_dynamic_mode(spark, tmp_path):
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        days = [dt.date(2025, 12, 29) + dt.timedelta(days=i) for i in range(8)]
+        rows = [("AAA", x, Decimal(10 + i), Decimal(11 + i), Decimal(9 + i), Decimal(10 + i), 1, AT, None)
+                for i, x in enumerate(days)]
+        staged = PRICES.stage(spark.createDataFrame(rows, schemas.STOCK_PRICES))
+        table = PRICES.table(spark, str(tmp_path / "fct"))
+        extend(table, staged.where(F.col("trade_date") <= days[4]), PRICES)
+        mark = days[4]
+        folder = Commit(2, "append", f"after{mark:%Y%m%d}").folder
+        # an interrupted attempt that left a wrong row in a year the real delta does not touch
+        stale = PRICES.metrics(staged).where(F.col("trade_date") == days[0]).withColumn("year", F.lit(2025))
+        stale.write.partitionBy("year").parquet(f"{table.path}/data/{folder}")
+        extend(table, staged, PRICES)
+        assert rows_of(table.read()) == rows_of(PRICES.metrics(staged))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)

@@ -227,7 +227,8 @@ def _replay(spark: SparkSession, root: str, spec: FactSpec, folder: str | None)
         lambda df: spec.stage(df, group=["run"]), spec.date_col,
         lambda df: spec.metrics(df, group=["run"]))
     path = f"{folder or new_run_dir(spark, spec.name + '_replay')}/{spec.name}"
-    deltas.write.mode("overwrite").partitionBy("run").parquet(path)
+    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("run").parquet(path))
     return spark.read.schema(spec.schema).parquet(path).select(schemas.columns(spec.schema))
 
 

@@ -132,13 +132,16 @@ class FactTable:
         commit = Commit((commits[-1].seq + 1) if commits else 1, kind, key)
         folder = f"{self.path}/data/{commit.folder}"
         rows = df.select([f.name for f in self.schema.fields])
+        # Static overwrite replaces the run folder as a whole, so a restart never keeps
+        # partitions left by an interrupted attempt, whatever the session's default mode.
         if self.date_col:
-            # rebalance: adaptive execution groups rows by year into right-sized tasks
-            # (large years are split, small ones merged), so each year gets few files
+            # rebalance: adaptive execution groups rows by period into right-sized tasks
+            # (large periods are split, small ones merged), so each period gets few files
             (rows.withColumn(PART, self.period_of(F.col(self.date_col))).hint("rebalance", PART)
-             .write.mode("overwrite").partitionBy(PART).parquet(folder))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(PART).parquet(folder))
         else:
-            rows.write.mode("overwrite").parquet(folder)
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         if validate is not None:
             validate(self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
                      .parquet(folder))
