@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.dates import month_start
-from tidemark.operators.joins import broadcast_if_small, universe_filter
+from tidemark.operators.joins import universe_filter
 from tidemark.operators.series import latest_n
 from tidemark.plans import models
 from tidemark.sources import tables
@@ -166,7 +166,8 @@ def universe_coverage(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("raw_rows")))
     configured = (tables.tracked_universe(spark, root).select("feed", "entity_id").distinct()
                   .withColumn("_configured", F.lit(True)))
-    j = loaded.join(broadcast_if_small(configured), ["feed", "entity_id"], "full_outer")
+    # a full outer join cannot broadcast either side; adaptive execution sizes the shuffle
+    j = loaded.join(configured, ["feed", "entity_id"], "full_outer")
     return (j.where(F.col("raw_rows").isNull() | F.col("_configured").isNull())
             .select("feed", "entity_id",
                     F.when(F.col("raw_rows").isNull(), "configured_only").otherwise("loaded_only")
