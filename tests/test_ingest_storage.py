@@ -256,3 +256,17 @@ def test_restart_replaces_stale_partitions_even_in_dynamic_mode(spark, tmp_path)
         assert rows_of(table.read()) == rows_of(PRICES.metrics(staged))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def test_compaction_keeps_rows_and_folds_runs(spark, tmp_path):
+    days = [dt.date(2026, 1, 5) + dt.timedelta(days=i) for i in range(12)]
+    rows = [("AAA", x, Decimal(10 + i), Decimal(11 + i), Decimal(9 + i), Decimal(10 + i), 1, AT, None)
+            for i, x in enumerate(days)]
+    staged = PRICES.stage(spark.createDataFrame(rows, schemas.STOCK_PRICES))
+    table = PRICES.table(spark, str(tmp_path / "fct"))
+    for cut in days[4::3]:
+        extend(table, staged.where(F.col("trade_date") <= cut), PRICES)
+    before = rows_of(table.read())
+    assert len(table.layout()["year=2026"]) > 1
+    table.compact()
+    assert rows_of(table.read()) == before and len(table.layout()["year=2026"]) == 1

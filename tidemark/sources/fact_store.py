@@ -167,6 +167,14 @@ class FactTable:
             raise RuntimeError(f"{self.path}: patch before any base was written")
         return self._write(df, "patch", key)
 
+    def compact(self) -> Commit:
+        """Rewrite the visible rows as a new base, so reads list one folder per period again.
+
+        The new base is written next to the old runs and becomes visible only at its
+        commit marker; the old folders are left in place for readers still using them.
+        """
+        return self._write(self.read(), "base", "compact")
+
     def uncommitted_folders(self) -> list[str]:
         """Run folders without a commit marker (left by a stopped run)."""
         p, fs = self._fs_path("data")
