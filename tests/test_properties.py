@@ -72,3 +72,39 @@ def test_approx_distinct_within_five_percent(spark):
         assert abs(est[k] - n) <= 0.05 * n, (k, est[k], n)
 
 
+
+
+sector = st.sampled_from(["Tech", "Energy", "tech", "Tech ", None])
+seed_line = st.tuples(st.sampled_from(["AAA", "BBB", "CCC"]), sector)
+runs = st.lists(st.lists(seed_line, max_size=5), min_size=1, max_size=4)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(runs)
+def test_scd2_replay_equals_folded_snapshots(spark, run_lines):
+    from tidemark.operators import scd2
+    start = dt.datetime(2026, 5, 1, 18)
+    lines = [(start + dt.timedelta(days=i), sym, f"{sym} Inc", sec, "ind", "Mid Cap")
+             for i, run in enumerate(run_lines) for sym, sec in run]
+    if not lines:
+        return
+    states = spark.createDataFrame(lines, schemas.COMPANY_SEED_RUNS)
+    applied, _ = scd2.consolidate(states)
+    replayed = scd2.replay_states(applied)
+    folded = spark.createDataFrame([], schemas.SNAP_COMPANY)
+    for i, run in enumerate(run_lines):
+        at = start + dt.timedelta(days=i)
+        if not run:
+            continue
+        st_i, _ = scd2.consolidate(states.where(F.col("run_at") == F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")))
+        folded = scd2.snapshot(folded, st_i.drop("run_at"), at)
+    assert rows_of(replayed, scd2.HISTORY_COLUMNS) == rows_of(folded, scd2.HISTORY_COLUMNS)
+    history = replayed.collect()
+    by_symbol = {}
+    for r in history:
+        by_symbol.setdefault(r.symbol, []).append((r.valid_from, r.valid_to))
+    for versions in by_symbol.values():
+        versions.sort()
+        assert sum(1 for _, end in versions if end is None) <= 1
+        for (s1, e1), (s2, _) in zip(versions, versions[1:]):
+            assert e1 == s2
