@@ -270,3 +270,29 @@ def test_compaction_keeps_rows_and_folds_runs(spark, tmp_path):
     assert len(table.layout()["year=2026"]) > 1
     table.compact()
     assert rows_of(table.read()) == before and len(table.layout()["year=2026"]) == 1
+
+
+def test_indicator_stream_handles_late_and_revised_readings(spark, tmp_path):
+    from tidemark.plans.incremental import READINGS
+    root = tmp_path / "inputs"
+    folder = root / "econ_indicators.parquet"
+    folder.mkdir(parents=True)
+    schema = pa.schema([("series_id", pa.string()), ("date", pa.date32()), ("value", pa.decimal128(18, 4)),
+                        ("loaded_at", pa.timestamp("us")), ("extract_date", pa.date32())])
+    day = dt.date(2026, 5, 1)
+    arrivals = [
+        [("S1", day + dt.timedelta(days=2), Decimal("1.5"), dt.datetime(2026, 5, 3, 18), day)],
+        [("S1", day, Decimal("1.0"), dt.datetime(2026, 5, 4, 18), day),          # late, older date
+         ("S2", day, Decimal("-2.0"), dt.datetime(2026, 5, 4, 18), day)],
+        [("S1", day + dt.timedelta(days=2), Decimal("1.25"), dt.datetime(2026, 5, 5, 18), day)],  # revision
+    ]
+    for i, rows in enumerate(arrivals):
+        pq.write_table(pa.Table.from_pylist(
+            [dict(zip(schema.names, r)) for r in rows], schema=schema), str(folder / f"part-{i}.parquet"))
+    got = S.stream_fct_econ_readings(spark, str(root), folder=str(tmp_path / "run"))
+    batch = spark.read.schema(schemas.ECON_INDICATORS).parquet(str(folder))
+    want = READINGS.metrics(READINGS.stage(batch))
+    assert rows_of(got) == rows_of(want)
+    s1 = {r.observation_date: r for r in got.where("series_id = 'S1'").collect()}
+    assert s1[day + dt.timedelta(days=2)].observation_value == Decimal("1.25")
+    assert s1[day + dt.timedelta(days=2)].prev_value == Decimal("1.0")

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tidemark import schemas
 from tidemark.operators import incremental as inc
-from tidemark.operators.dedup import stage_econ_indicators, stage_stock_prices
+from tidemark.operators.dedup import (PRICE_ORDER, READING_ORDER, stage_econ_indicators,
+                                      stage_stock_prices)
 from tidemark.operators.joins import keyed_upsert
 from tidemark.operators.series import price_metrics, reading_metrics
 from tidemark.session import new_run_dir, shared_dir
@@ -41,6 +42,8 @@ class FactSpec:
     date_col: str
     lookback_days: int
     inputs: Sequence[str]
+    raw_schema: T.StructType
+    order: Sequence[str]
     period_years: int = 1
 
     @property
@@ -54,11 +57,13 @@ class FactSpec:
 
 PRICES = FactSpec("fct_daily_prices", schemas.FCT_DAILY_PRICES, tables.stock_prices,
                   stage_stock_prices, price_metrics, "symbol", "date", "trade_date", 30,
-                  ("open_price", "high_price", "low_price", "close_price", "volume"))
+                  ("open_price", "high_price", "low_price", "close_price", "volume"),
+                  schemas.STOCK_PRICES, PRICE_ORDER)
 # Readings are sparse (monthly and quarterly series reach back decades): ten-year partitions.
 READINGS = FactSpec("fct_econ_readings", schemas.FCT_ECON_READINGS, tables.econ_indicators,
                     stage_econ_indicators, reading_metrics, "series_id", "date",
-                    "observation_date", 7, ("observation_value",), period_years=10)
+                    "observation_date", 7, ("observation_value",), schemas.ECON_INDICATORS,
+                    READING_ORDER, period_years=10)
 
 
 # ---------------------------------------------------------------- runs on a stored table

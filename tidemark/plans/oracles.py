@@ -65,6 +65,7 @@ ORACLE_FILES = {
     "stream_ingest_report": "ingest_report.sql",
     "stream_latest_price_per_key": "stg_stock_prices.sql",
     "stream_fct_daily_prices": "fct_daily_prices.sql",
+    "stream_fct_econ_readings": "fct_econ_readings.sql",
     "rerun_refresh_idempotent": "rerun_refresh_idempotent.sql",
     "quality_report": "quality_report.sql",
     "typed_coercion_errors": "typed_coercion_errors.sql",

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from tidemark import schemas
 from tidemark.operators import payloads as P
-from tidemark.operators.dedup import PRICE_ORDER, latest_per_key, stage_stock_prices
-from tidemark.operators.series import price_metrics
+from tidemark.operators.dedup import latest_per_key, stage_stock_prices
 from tidemark.plans import ingest
+from tidemark.plans.incremental import PRICES, READINGS, FactSpec
 from tidemark.session import new_run_dir
 from tidemark.sources import landing as L
 from tidemark.sources import tables
@@ -109,53 +109,65 @@ def stream_indicator_landing(spark: SparkSession, root: str, folder: str | None
                           schemas.ECON_INDICATORS, folder, max_files)
 
 
-# ---------------------------------------------------------------- keyed price tables
+# ---------------------------------------------------------------- keyed latest rows and facts
 
 
-def _latest_bars(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["symbol", "date"], PRICE_ORDER)
+def latest_table(spark: SparkSession, path: str, spec: FactSpec) -> KeyedTable:
+    """Latest raw row per (entity, date), raw-shaped: extract_date is kept because it orders revisions."""
+    return KeyedTable(spark, path, spec.raw_schema, spec.entity)
 
 
-def latest_price_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Latest raw bar per (symbol, date); extract_date is kept because it orders revisions."""
-    return KeyedTable(spark, path, schemas.STOCK_PRICES, "symbol")
+def maintain_latest(spark: SparkSession, stream: DataFrame, state: KeyedTable, spec: FactSpec,
+                    checkpoint: str, fact: KeyedTable | None = None) -> None:
+    """Upsert each batch into the latest-row table; optionally refresh the fact of touched entities.
 
-
-def maintain_latest_prices(spark: SparkSession, stream: DataFrame, state: KeyedTable,
-                           checkpoint: str, fact: KeyedTable | None = None) -> None:
-    """Upsert each batch into the latest-bar table; optionally refresh the fact of touched symbols."""
+    The fact of an entity depends on all of its staged rows (lags and row windows), so the
+    entities a batch touches are recomputed from their merged staged history and replace
+    their old fact rows; other entities' rows are not recomputed.
+    """
+    keys = [spec.entity, spec.raw_date]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = state.upsert(batch, _latest_bars)
+        merged = state.upsert(batch, lambda rows: latest_per_key(rows, keys, spec.order))
         if fact is None:
             return
-        touched = batch.select("symbol").distinct()
-        recomputed = fact.bucket_of(price_metrics(stage_stock_prices(
-            merged.drop(BUCKET).join(touched, "symbol", "left_semi"))))
+        touched = batch.select(spec.entity).distinct()
+        recomputed = fact.bucket_of(spec.metrics(spec.stage(
+            merged.drop(BUCKET).join(touched, spec.entity, "left_semi"))))
         buckets = recomputed.select(BUCKET).distinct()
-        kept = fact.read_buckets(buckets).join(touched, "symbol", "left_anti")
+        kept = fact.read_buckets(buckets).join(touched, spec.entity, "left_anti")
         fact.rewrite(kept.unionByName(recomputed))
 
     run_until_caught_up(stream, handle, checkpoint)
 
 
+def _stream_fact(spark: SparkSession, root: str, spec: FactSpec, table: str, folder: str | None,
+                 max_files: int | None) -> DataFrame:
+    run = folder or new_run_dir(spark, f"stream_{spec.name}")
+    state = latest_table(spark, f"{run}/latest", spec)
+    fact = KeyedTable(spark, f"{run}/{spec.name}", spec.schema, spec.entity)
+    src = table_stream(spark, root, table, spec.raw_schema, max_files)
+    maintain_latest(spark, src, state, spec, f"{run}/_checkpoint", fact)
+    return fact.read()
+
+
 def stream_latest_price_per_key(spark: SparkSession, root: str, folder: str | None = None,
                                 max_files: int | None = 1) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_latest_prices")
-    state = latest_price_table(spark, f"{run}/latest_bars")
+    state = latest_table(spark, f"{run}/latest", PRICES)
     src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
-    maintain_latest_prices(spark, src, state, f"{run}/_checkpoint")
+    maintain_latest(spark, src, state, PRICES, f"{run}/_checkpoint")
     return stage_stock_prices(state.read())
 
 
 def stream_fct_daily_prices(spark: SparkSession, root: str, folder: str | None = None,
                             max_files: int | None = 1) -> DataFrame:
-    run = folder or new_run_dir(spark, "stream_fct_prices")
-    state = latest_price_table(spark, f"{run}/latest_bars")
-    fact = KeyedTable(spark, f"{run}/fct_daily_prices", schemas.FCT_DAILY_PRICES, "symbol")
-    src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
-    maintain_latest_prices(spark, src, state, f"{run}/_checkpoint", fact)
-    return fact.read()
+    return _stream_fact(spark, root, PRICES, "stock_prices", folder, max_files)
+
+
+def stream_fct_econ_readings(spark: SparkSession, root: str, folder: str | None = None,
+                             max_files: int | None = 1) -> DataFrame:
+    return _stream_fact(spark, root, READINGS, "econ_indicators", folder, max_files)
 
 
 # ---------------------------------------------------------------- ingest report
