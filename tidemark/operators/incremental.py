@@ -21,6 +21,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import broadcast_if_small
+
 
 def first_run_rows(raw: DataFrame, cut: dt.date) -> DataFrame:
     """The raw rows a run at `cut` saw: extract_date <= cut, or no extract date."""
@@ -130,9 +132,11 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
     reach = (marks.unionByName(probes)
              .withColumn("_k_hi", 1 + F.sum(1 - F.col("_is_date")).over(upto))
              .where(F.col("_is_date") == 1).select(date_col, F.col("_k_hi").cast("int")))
-    tagged = (raw.join(first_of_extract, "extract_date", "left")
+    # Both lookups hold one row per run or per distinct date (bounded by the calendar),
+    # so they are broadcast after a size check and the raw rows are never shuffled by date.
+    tagged = (raw.join(broadcast_if_small(first_of_extract), "extract_date", "left")
               .withColumn("_k_lo", F.coalesce("_k_lo", F.lit(1)))
-              .join(reach, date_col, "left"))
+              .join(broadcast_if_small(reach), date_col, "left"))
     later = F.sequence(F.greatest(F.col("_k_lo"), F.lit(2)), F.col("_k_hi"))
     runs_of_row = F.when(
         F.col("_k_hi").isNotNull() & (F.col("_k_hi") >= F.greatest(F.col("_k_lo"), F.lit(2))),

@@ -67,6 +67,16 @@ class RefreshResult:
     def failed(self) -> bool:
         return self.failed_checks > 0 or any(load.failed for load in self.loads)
 
+    def raise_if_failed(self) -> None:
+        """Fail the run (after every table was written) when a load or a check failed."""
+        if self.failed:
+            loads = ", ".join(f"{x.feed}: {x.quarantined} quarantined" for x in self.loads)
+            raise RefreshFailed(f"{self.failed_checks} checks failed; {loads}")
+
+
+class RefreshFailed(RuntimeError):
+    """A refresh whose loads quarantined payloads or whose checks found failures."""
+
 
 def _price_branch(spark: SparkSession, wh: Warehouse, landing: DataFrame,
                   as_of: dt.datetime) -> tuple[ingest.LoadResult, DataFrame]:
