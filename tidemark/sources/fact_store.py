@@ -19,6 +19,7 @@ that hold changed rows, as a patch, and the greatest date is read from the
 latest year alone.  A restart computes the same sequence
 number and key, overwrites the unfinished folder and commits it.  Markers are
 single small files, which object stores and HDFS both create atomically.
+A table has one writer at a time (the scheduled run); readers may run alongside.
 """
 
 from __future__ import annotations

@@ -112,9 +112,13 @@ def stream_indicator_landing(spark: SparkSession, root: str, folder: str | None
 # ---------------------------------------------------------------- keyed latest rows and facts
 
 
-def latest_table(spark: SparkSession, path: str, spec: FactSpec) -> KeyedTable:
-    """Latest raw row per (entity, date), raw-shaped: extract_date is kept because it orders revisions."""
-    return KeyedTable(spark, path, spec.raw_schema, spec.entity)
+def latest_table(spark: SparkSession, path: str, spec: FactSpec, buckets: int = 64) -> KeyedTable:
+    """Latest raw row per (entity, date), raw-shaped: extract_date is kept because it orders revisions.
+
+    `buckets` fixes the table's hash layout for its lifetime; size it so that one
+    bucket (what a batch touching one entity rewrites) stays a few hundred MB.
+    """
+    return KeyedTable(spark, path, spec.raw_schema, spec.entity, buckets)
 
 
 def maintain_latest(spark: SparkSession, stream: DataFrame, state: KeyedTable, spec: FactSpec,
@@ -142,32 +146,32 @@ def maintain_latest(spark: SparkSession, stream: DataFrame, state: KeyedTable, s
 
 
 def _stream_fact(spark: SparkSession, root: str, spec: FactSpec, table: str, folder: str | None,
-                 max_files: int | None) -> DataFrame:
+                 max_files: int | None, buckets: int = 64) -> DataFrame:
     run = folder or new_run_dir(spark, f"stream_{spec.name}")
-    state = latest_table(spark, f"{run}/latest", spec)
-    fact = KeyedTable(spark, f"{run}/{spec.name}", spec.schema, spec.entity)
+    state = latest_table(spark, f"{run}/latest", spec, buckets)
+    fact = KeyedTable(spark, f"{run}/{spec.name}", spec.schema, spec.entity, buckets)
     src = table_stream(spark, root, table, spec.raw_schema, max_files)
     maintain_latest(spark, src, state, spec, f"{run}/_checkpoint", fact)
     return fact.read()
 
 
 def stream_latest_price_per_key(spark: SparkSession, root: str, folder: str | None = None,
-                                max_files: int | None = 1) -> DataFrame:
+                                max_files: int | None = 1, buckets: int = 64) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_latest_prices")
-    state = latest_table(spark, f"{run}/latest", PRICES)
+    state = latest_table(spark, f"{run}/latest", PRICES, buckets)
     src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
     maintain_latest(spark, src, state, PRICES, f"{run}/_checkpoint")
     return stage_stock_prices(state.read())
 
 
 def stream_fct_daily_prices(spark: SparkSession, root: str, folder: str | None = None,
-                            max_files: int | None = 1) -> DataFrame:
-    return _stream_fact(spark, root, PRICES, "stock_prices", folder, max_files)
+                            max_files: int | None = 1, buckets: int = 64) -> DataFrame:
+    return _stream_fact(spark, root, PRICES, "stock_prices", folder, max_files, buckets)
 
 
 def stream_fct_econ_readings(spark: SparkSession, root: str, folder: str | None = None,
-                             max_files: int | None = 1) -> DataFrame:
-    return _stream_fact(spark, root, READINGS, "econ_indicators", folder, max_files)
+                             max_files: int | None = 1, buckets: int = 64) -> DataFrame:
+    return _stream_fact(spark, root, READINGS, "econ_indicators", folder, max_files, buckets)
 
 
 # ---------------------------------------------------------------- ingest report
