@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -108,3 +109,54 @@ def test_scd2_replay_equals_folded_snapshots(spark, run_lines):
         assert sum(1 for _, end in versions if end is None) <= 1
         for (s1, e1), (s2, _) in zip(versions, versions[1:]):
             assert e1 == s2
+
+
+bar = st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 30), st.integers(1, 4) | st.none(),
+                st.integers(1, 9), st.integers(0, 3))
+
+
+def raw_bars(spark, values):
+    """(symbol, day, extract, close, load hour) -> raw rows; extract None means undated."""
+    base = dt.date(2026, 3, 2)
+    rows = [(sym, base + dt.timedelta(days=day), Decimal(c), Decimal(c + 1), Decimal(c - 1) if c > 1 else Decimal(1),
+             Decimal(c), 100, dt.datetime(2026, 4, 1 + (ex or 0), 18) + dt.timedelta(hours=h),
+             None if ex is None else base + dt.timedelta(days=28 + 3 * ex))
+            for sym, day, ex, c, h in values]
+    return spark.createDataFrame(rows, schemas.STOCK_PRICES)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(bar, min_size=2, max_size=40), st.integers(1, 4))
+def test_repair_equals_full_build(spark, values, cut_run):
+    import tempfile
+    from tidemark.operators.incremental import first_run_rows
+    from tidemark.plans.incremental import PRICES, extend, repair
+    raw = raw_bars(spark, values)
+    cut = dt.date(2026, 3, 2) + dt.timedelta(days=28 + 3 * cut_run)
+    table = PRICES.table(spark, tempfile.mkdtemp(prefix="tidemark-prop-"))
+    extend(table, PRICES.stage(first_run_rows(raw, cut)), PRICES)
+    if not table.exists():
+        return
+    repair(table, PRICES.stage(raw), PRICES)
+    assert rows_of(table.read()) == rows_of(PRICES.metrics(PRICES.stage(raw)))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(bar, min_size=2, max_size=40))
+def test_replay_equals_run_by_run(spark, values):
+    import tempfile
+    from tidemark.operators import incremental as inc
+    from tidemark.plans.incremental import PRICES, extend
+    from tidemark.sources.fact_store import FactTable
+    raw = raw_bars(spark, values)
+    extracts = sorted({r[0] for r in raw.select("extract_date").where("extract_date IS NOT NULL").collect()})
+    if not extracts:
+        return
+    replayed = inc.replay_scheduled(
+        raw, inc.run_marks(raw, "date"), "date", PRICES.lookback_days,
+        lambda df: PRICES.stage(df, group=["run"]), "trade_date",
+        lambda df: PRICES.metrics(df, group=["run"])).drop("run")
+    table = FactTable(spark, tempfile.mkdtemp(prefix="tidemark-prop-"), PRICES.schema)
+    for ex in extracts:
+        extend(table, PRICES.stage(inc.first_run_rows(raw, ex)), PRICES)
+    assert rows_of(replayed, schemas.columns(PRICES.schema)) == rows_of(table.read())
