@@ -269,10 +269,20 @@ def status_report(statuses: DataFrame, universe: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("entity")).alias("entities")))
 
 
-def ingest_report(spark: SparkSession, root: str) -> DataFrame:
-    return status_report(
+def ingest_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the status report and the (feed, extract date) runs it marks failed; return the report.
+
+    Good payloads load regardless; a date on which any configured or landed entity
+    is not ok is listed under `failed_runs`.
+    """
+    folder = folder or new_run_dir(spark, "ingest_report")
+    report = status_report(
         landed_statuses(tables.price_landing(spark, root), tables.indicator_landing(spark, root)),
         tables.tracked_universe(spark, root))
+    report.write.mode("overwrite").parquet(f"{folder}/report")
+    written = spark.read.parquet(f"{folder}/report")
+    failed_dates(written).write.mode("overwrite").parquet(f"{folder}/failed_runs")
+    return written
 
 
 def failed_dates(report: DataFrame) -> DataFrame:
