@@ -135,6 +135,13 @@ def load_indicator_landing(spark: SparkSession, landing: DataFrame, raw: FactTab
         parsed.unpersist()
 
 
+def write_load_report(spark: SparkSession, result: LoadResult, path: str) -> None:
+    """One row per load: rows loaded, payloads quarantined, and whether the load failed."""
+    spark.createDataFrame([(result.feed, result.rows, result.quarantined, result.failed)],
+                          "feed string, rows bigint, quarantined bigint, failed boolean") \
+        .write.mode("overwrite").parquet(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -197,8 +204,9 @@ def ingest_price_landing(spark: SparkSession, root: str, as_of: dt.datetime = DE
     """Load every landed price payload into a fresh raw price table and return its rows."""
     base = warehouse or new_run_dir(spark, "ingest_prices")
     raw = FactTable(spark, f"{base}/stock_prices", schemas.STOCK_PRICES)
-    load_price_landing(spark, tables.price_landing(spark, root), raw,
-                       f"{base}/quarantine/stocks", as_of)
+    result = load_price_landing(spark, tables.price_landing(spark, root), raw,
+                                f"{base}/quarantine/stocks", as_of)
+    write_load_report(spark, result, f"{base}/load_report/stocks")
     return raw.read()
 
 
@@ -207,8 +215,9 @@ def ingest_indicator_landing(spark: SparkSession, root: str, as_of: dt.datetime
     """Load every landed indicator payload into a fresh raw indicator table and return its rows."""
     base = warehouse or new_run_dir(spark, "ingest_indicators")
     raw = FactTable(spark, f"{base}/econ_indicators", schemas.ECON_INDICATORS)
-    load_indicator_landing(spark, tables.indicator_landing(spark, root), raw,
-                           f"{base}/quarantine/econ", as_of)
+    result = load_indicator_landing(spark, tables.indicator_landing(spark, root), raw,
+                                    f"{base}/quarantine/econ", as_of)
+    write_load_report(spark, result, f"{base}/load_report/econ")
     return raw.read()
 
 

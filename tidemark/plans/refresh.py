@@ -128,6 +128,8 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
     checks = warehouse_checks(stg_p, stg_r, wh.table("fct_daily_prices").read(),
                               wh.table("fct_econ_readings").read(), wh.table("dim_company").read(),
                               wh.table("dim_time").read(), universe)
+    for load in (price_load, reading_load):
+        ingest.write_load_report(spark, load, f"{wh.path}/load_report/{load.feed}")
     report_path = f"{wh.path}/quality_report"
     run_checks(checks).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
