@@ -1,39 +1,31 @@
-"""The warehouse's 18 checks over its six models."""
+"""The warehouse's 18 checks, run after the models have been written."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import configured_ids
-from tidemark.operators.quality import ModelChecks, run_checks
 from tidemark.plans import company, models
+from tidemark.plans.warehouse import Warehouse, build_and_check, warehouse_checks
+from tidemark.session import new_run_dir
 from tidemark.sources import tables
 
+__all__ = ["quality_report", "failed_checks", "warehouse_checks"]
+
 
-def warehouse_checks(stg_prices: DataFrame, stg_readings: DataFrame, fct_prices: DataFrame,
-                     fct_readings: DataFrame, dim_company: DataFrame, dim_time: DataFrame,
-                     universe: DataFrame) -> list[ModelChecks]:
-    return [
-        ModelChecks("stg_stock_prices", stg_prices, ["symbol", "trade_date", "close_price"]),
-        ModelChecks("stg_econ_indicators", stg_readings,
-                    ["series_id", "observation_date", "observation_value"]),
-        ModelChecks("fct_daily_prices", fct_prices, ["symbol", "trade_date", "daily_return_pct"],
-                    accepted={"symbol": configured_ids(universe, "stocks")}),
-        ModelChecks("fct_econ_readings", fct_readings, ["series_id", "observation_date"],
-                    accepted={"series_id": configured_ids(universe, "econ")}),
-        ModelChecks("dim_company", dim_company, ["company_key", "symbol"], unique=["company_key"]),
-        ModelChecks("dim_time", dim_time, ["date_day"], unique=["date_day"]),
-    ]
-
-
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    stg_p = models.stg_stock_prices(tables.stock_prices(spark, root))
-    stg_r = models.stg_econ_indicators(tables.econ_indicators(spark, root))
-    checks = warehouse_checks(stg_p, stg_r, models.fct_daily_prices(stg_p),
-                              models.fct_econ_readings(stg_r), company.dim_company(spark, root),
-                              company.build_dim_time(spark), tables.tracked_universe(spark, root))
-    return run_checks(checks)
+def quality_report(spark: SparkSession, root: str, folder: str | None = None,
+                   as_of: dt.datetime = company.DEFAULT_SNAPSHOT_AT) -> DataFrame:
+    """Write the models built from the raw tables, then check them; return the check report."""
+    wh = Warehouse(spark, folder or new_run_dir(spark, "checked_models"))
+    built = build_and_check(
+        spark, wh,
+        lambda: (None, models.stg_stock_prices(tables.stock_prices(spark, root))),
+        lambda: (None, models.stg_econ_indicators(tables.econ_indicators(spark, root))),
+        tables.companies(spark, root), tables.company_seed_runs(spark, root),
+        tables.tracked_universe(spark, root), as_of)
+    return built.report
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

@@ -4,59 +4,27 @@ Order: load both raw tables from the landing tables (full replace, loaded_at =
 as_of) and build or extend both facts from their staging; rebuild the company
 history (past seed runs replayed, current seed applied at as_of) and write both
 dimensions; these branches are independent and run concurrently.  Then publish
-the staging views and run the 18 checks over what was written.  A failed
-load or check marks the run failed; every table stays written.  Rerunning with
-the same inputs and as_of leaves every table's rows unchanged.
+the staging views and run the 18 checks over what was written
+(`plans/warehouse.py`).  A failed load or check marks the run failed; every
+table stays written.  Rerunning with the same inputs and as_of leaves every
+table's rows unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tidemark import schemas
-from tidemark.operators import calendar, scd2
-from tidemark.operators.quality import run_checks
-from tidemark.plans import company, ingest, models
-from tidemark.plans.incremental import PRICES, READINGS, extend
-from tidemark.plans.quality import warehouse_checks
+
+from tidemark.plans import ingest, models
+from tidemark.plans.warehouse import WRITTEN_TABLES, Warehouse, build_and_check
 from tidemark.session import new_run_dir
 from tidemark.sources import tables
-from tidemark.sources.fact_store import FactTable
 
 DEFAULT_AS_OF = ingest.DEFAULT_AS_OF
 
 
-WRITTEN_TABLES = ("stock_prices", "econ_indicators", "fct_daily_prices", "fct_econ_readings",
-                  "snap_company", "dim_company", "dim_time")
-
-
-class Warehouse:
-    """The tables one refresh writes, under one folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        cal_schema = calendar.dim_time(spark, days=1).schema
-        self.tables = {
-            "stock_prices": schemas.STOCK_PRICES, "econ_indicators": schemas.ECON_INDICATORS,
-            "fct_daily_prices": schemas.FCT_DAILY_PRICES,
-            "fct_econ_readings": schemas.FCT_ECON_READINGS,
-            "snap_company": schemas.SNAP_COMPANY, "dim_company": schemas.DIM_COMPANY,
-            "dim_time": cal_schema,
-        }
-
-    def table(self, name: str) -> FactTable:
-        if name == PRICES.name:
-            return PRICES.table(self.spark, f"{self.path}/{name}")
-        if name == READINGS.name:
-            return READINGS.table(self.spark, f"{self.path}/{name}")
-        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name])
-
-
 @dataclass
 class RefreshResult:
     loads: list[ingest.LoadResult]
@@ -78,63 +46,30 @@ class RefreshFailed(RuntimeError):
     """A refresh whose loads quarantined payloads or whose checks found failures."""
 
 
-def _price_branch(spark: SparkSession, wh: Warehouse, landing: DataFrame,
-                  as_of: dt.datetime) -> tuple[ingest.LoadResult, DataFrame]:
-    load = ingest.load_price_landing(spark, landing, wh.table("stock_prices"),
-                                     f"{wh.path}/quarantine/stocks", as_of)
-    staged = models.stg_stock_prices(wh.table("stock_prices").read())
-    extend(wh.table("fct_daily_prices"), staged, PRICES)
-    return load, staged
-
-
-def _reading_branch(spark: SparkSession, wh: Warehouse, landing: DataFrame,
-                    as_of: dt.datetime) -> tuple[ingest.LoadResult, DataFrame]:
-    load = ingest.load_indicator_landing(spark, landing, wh.table("econ_indicators"),
-                                         f"{wh.path}/quarantine/econ", as_of)
-    staged = models.stg_econ_indicators(wh.table("econ_indicators").read())
-    extend(wh.table("fct_econ_readings"), staged, READINGS)
-    return load, staged
-
-
-def _company_branch(spark: SparkSession, wh: Warehouse, seed: DataFrame, seed_runs: DataFrame,
-                    as_of: dt.datetime) -> None:
-    history, skipped = company.history_with_seed(seed_runs, seed, as_of)
-    snap = wh.table("snap_company")
-    snap.write_base(history, key="snapshot")
-    skipped.write.mode("overwrite").parquet(f"{wh.path}/snap_company_skipped")
-    wh.table("dim_company").write_base(scd2.dimension(snap.read()))
-    wh.table("dim_time").write_base(calendar.dim_time(spark))
-
-
 def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: DataFrame,
             seed: DataFrame, seed_runs: DataFrame, universe: DataFrame, warehouse: str,
             as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
-    """One scheduled run; the three independent branches run as concurrent Spark jobs.
+    """One scheduled run: load both raw tables, then build and check the models.
 
-    Spark schedules jobs submitted from separate driver threads side by side, so
-    the price, indicator and company branches share the cluster instead of
-    waiting for each other.  The checks start only after every branch has written.
+    Each feed's branch loads its raw table and extends its fact; the branches and
+    the company history run as concurrent Spark jobs (see `warehouse.build_and_check`).
     """
     wh = Warehouse(spark, warehouse)
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        prices = pool.submit(_price_branch, spark, wh, price_landing, as_of)
-        readings = pool.submit(_reading_branch, spark, wh, indicator_landing, as_of)
-        companies = pool.submit(_company_branch, spark, wh, seed, seed_runs, as_of)
-        (price_load, stg_p), (reading_load, stg_r) = prices.result(), readings.result()
-        companies.result()
-    stg_p.createOrReplaceTempView("stg_stock_prices")
-    stg_r.createOrReplaceTempView("stg_econ_indicators")
-
-    checks = warehouse_checks(stg_p, stg_r, wh.table("fct_daily_prices").read(),
-                              wh.table("fct_econ_readings").read(), wh.table("dim_company").read(),
-                              wh.table("dim_time").read(), universe)
-    for load in (price_load, reading_load):
+
+    def prices():
+        load = ingest.load_price_landing(spark, price_landing, wh.table("stock_prices"),
+                                         f"{wh.path}/quarantine/stocks", as_of)
+        return load, models.stg_stock_prices(wh.table("stock_prices").read())
+
+    def readings():
+        load = ingest.load_indicator_landing(spark, indicator_landing, wh.table("econ_indicators"),
+                                             f"{wh.path}/quarantine/econ", as_of)
+        return load, models.stg_econ_indicators(wh.table("econ_indicators").read())
+
+    built = build_and_check(spark, wh, prices, readings, seed, seed_runs, universe, as_of)
+    for load in built.loads:
         ingest.write_load_report(spark, load, f"{wh.path}/load_report/{load.feed}")
-    report_path = f"{wh.path}/quality_report"
-    run_checks(checks).write.mode("overwrite").parquet(report_path)
-    report = spark.read.parquet(report_path)
-    failed = report.where(F.col("failures") > 0).count()
-    return RefreshResult([price_load, reading_load], report, failed)
+    return RefreshResult(built.loads, built.report, built.failed_checks)
 
 
 def refresh_from_root(spark: SparkSession, root: str, warehouse: str,
