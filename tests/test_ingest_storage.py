@@ -296,3 +296,21 @@ def test_indicator_stream_handles_late_and_revised_readings(spark, tmp_path):
     s1 = {r.observation_date: r for r in got.where("series_id = 'S1'").collect()}
     assert s1[day + dt.timedelta(days=2)].observation_value == Decimal("1.25")
     assert s1[day + dt.timedelta(days=2)].prev_value == Decimal("1.0")
+
+
+def test_per_symbol_marks_carry_trailing_and_new_symbols(spark, tmp_path):
+    from tidemark.operators.incremental import per_entity_delta, scheduled_delta
+    day = dt.date(2026, 5, 1)
+    def bar(sym, i):
+        return (sym, day + dt.timedelta(days=i), Decimal(10 + i), Decimal(11 + i), Decimal(9 + i),
+                Decimal(10 + i), 1, AT, None)
+    first = [bar("FAST", i) for i in range(10)] + [bar("SLOW", i) for i in range(5)]
+    later = first + [bar("FAST", 10), bar("SLOW", 5), bar("SLOW", 6), bar("NEW", 2), bar("NEW", 3)]
+    target = PRICES.metrics(PRICES.stage(spark.createDataFrame(first, schemas.STOCK_PRICES)))
+    staged = PRICES.stage(spark.createDataFrame(later, schemas.STOCK_PRICES))
+    per = {(r.symbol, r.trade_date.day) for r in per_entity_delta(
+        staged, target, "symbol", "trade_date", 30, PRICES.metrics).collect()}
+    assert per == {("FAST", 11), ("SLOW", 6), ("SLOW", 7), ("NEW", 3), ("NEW", 4)}
+    glob = {(r.symbol, r.trade_date.day) for r in scheduled_delta(
+        staged, "trade_date", day + dt.timedelta(days=9), 30, PRICES.metrics).collect()}
+    assert glob == {("FAST", 11)}

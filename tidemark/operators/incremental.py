@@ -45,6 +45,24 @@ def scheduled_delta(staged: DataFrame, date_col: str, mark: dt.date, days: int,
     return metrics(lookback(staged, date_col, mark, days)).where(F.col(date_col) > F.lit(mark))
 
 
+def per_entity_delta(staged: DataFrame, target: DataFrame, entity: str, date_col: str, days: int,
+                     metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows past each entity's own mark, with metrics over that entity's lookback context.
+
+    Marks are one row per entity (bounded by the number of entities) and are
+    broadcast after a size check.  An entity without rows in the table has no mark:
+    its whole staged history is new.  Trailing entities keep their own place
+    instead of being cut off by the fastest one.
+    """
+    marks = broadcast_if_small(target.groupBy(entity).agg(F.max(date_col).alias("_mark")))
+    no_mark = F.col("_mark").isNull()
+    context = (staged.join(marks, entity, "left")
+               .where(no_mark | (F.col(date_col) >= F.date_sub(F.col("_mark"), days)))
+               .drop("_mark"))
+    return (metrics(context).join(marks, entity, "left")
+            .where(no_mark | (F.col(date_col) > F.col("_mark"))).drop("_mark"))
+
+
 def _differs(left_cols: Sequence, right_cols: Sequence):
     cond = F.lit(False)
     for a, b in zip(left_cols, right_cols):

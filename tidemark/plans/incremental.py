@@ -120,6 +120,17 @@ def fct_econ_readings_incremental(spark: SparkSession, root: str, cut: dt.date =
     return second_run(spark, root, READINGS, cut, folder).read()
 
 
+def fct_daily_prices_incremental_by_symbol(spark: SparkSession, root: str,
+                                           cut: dt.date = DEFAULT_CUT,
+                                           folder: str | None = None) -> DataFrame:
+    """Second run with one mark per symbol: each symbol appends its own rows past its latest date."""
+    table = first_run_table(spark, root, PRICES, cut, folder)
+    delta = inc.per_entity_delta(staged_all(spark, root, PRICES), table.read(), PRICES.entity,
+                                 PRICES.date_col, PRICES.lookback_days, PRICES.metrics)
+    table.append(delta, key="bysymbol")
+    return table.read()
+
+
 def high_water_mark(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT) -> DataFrame:
     """The mark of each first-run fact: its greatest date over the whole table."""
     def mark(spec: FactSpec) -> DataFrame:

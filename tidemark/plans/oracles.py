@@ -45,6 +45,7 @@ ORACLE_FILES = {
     "indicator_monthly_mean": "indicator_monthly_mean.sql",
     "calendar_join_trading_days": "calendar_join_trading_days.sql",
     "fct_daily_prices_incremental": "fct_daily_prices_incremental.sql",
+    "fct_daily_prices_incremental_by_symbol": "fct_daily_prices_incremental_by_symbol.sql",
     "fct_econ_readings_incremental": "fct_econ_readings_incremental.sql",
     "high_water_mark": "high_water_mark.sql",
     "lookback_context": "lookback_context.sql",
