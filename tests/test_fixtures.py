@@ -185,3 +185,19 @@ def test_asof_latest_takes_same_day_and_skips_other_keys(spark):
     assert got == {("A", "2025-12-31"): (None, None), ("A", "2026-01-05"): (d("2026-01-05"), 2),
                    ("A", "2026-01-04"): (d("2026-01-01"), 1), ("B", "2026-01-01"): (None, None),
                    ("C", "2026-01-09"): (None, None)}
+
+
+def test_version_in_force_at_end_of_trade_date(spark):
+    from tidemark.operators.joins import version_in_force
+    versions = spark.createDataFrame(
+        [("AAA", "k1", ts("2026-05-01 18:00:00"), ts("2026-05-04 00:00:00")),
+         ("AAA", "k2", ts("2026-05-04 00:00:00"), None)],
+        "_v_symbol string, company_key string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    facts = spark.createDataFrame(
+        [("AAA", d(x)) for x in ("2026-04-30", "2026-05-01", "2026-05-03", "2026-05-04")] + [("BBB", d("2026-05-04"))],
+        "symbol string, trade_date date")
+    end_of_day = F.date_add("trade_date", 1).cast("timestamp_ntz")
+    got = {(r.symbol, r.trade_date.isoformat()): r.company_key
+           for r in version_in_force(facts, versions, end_of_day).collect()}
+    assert got == {("AAA", "2026-04-30"): None, ("AAA", "2026-05-01"): "k1", ("AAA", "2026-05-03"): "k1",
+                   ("AAA", "2026-05-04"): "k2", ("BBB", "2026-05-04"): None}
