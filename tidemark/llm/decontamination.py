@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.scratch import stored
+from tidemark.llm.scratch import shipped, stored
 from tidemark.sources.tables import read_table
 
 UNITS = "kg|g|mg|km|m|cm|mm|mi|ft|in|lb|oz|l|ml|h|hr|hrs|min|s|sec|ms|mph|kmh|usd|eur|percent"
@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("hits"), F.first("in_item").alias("in_item"))
         .where(F.col("hits") >= MIN_COVER * F.col("in_item")), "leak-candidates")
 
-    texts = given.join(likely, "doc_id").select(
+    texts = given.join(shipped(likely), "doc_id").select(
         "doc_id", "item_id", "shift", "hits", "in_item", template_words(F.col("text")).alias("said"))
     beyond, ahead = F.greatest(F.col("shift"), F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     both = F.zip_with(F.slice("words", ahead + 1, F.size("words")), F.slice("said", beyond + 1, F.size("words") - ahead),
@@ -106,7 +106,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "leaks")
-    return docs.join(found, docs["doc_id"] == found["leaked"], "left_anti")
+    return docs.join(shipped(found), docs["doc_id"] == found["leaked"], "left_anti")
 
 
 def find_benchmark_leaks(spark, root: str) -> DataFrame:

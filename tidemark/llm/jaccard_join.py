@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.scratch import stored
+from tidemark.llm.scratch import shipped, stored
 from tidemark.sources.tables import read_table
 
 #: A part with fewer shingles may be equal in unrelated texts.
@@ -239,7 +239,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         for texts in batches:
             yield pd.Series([shingles(text, width).tobytes() for text in texts], dtype=object)
 
-    members = given.join(likely, "doc_id").select("group", "doc_id", "n", hashes("text").alias("hashes"))
+    members = given.join(shipped(likely), "doc_id").select("group", "doc_id", "n", hashes("text").alias("hashes"))
     links = _compare(members, percent)
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return (sets.join(components, "doc_id", "left")
@@ -250,7 +250,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group, and all documents without an id."""
     extra = jaccard_components(docs, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(extra, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(shipped(stored(extra, "near-copies")), "doc_id", "left_anti").select(docs.columns)
 
 
 def join_similar_documents(spark, root: str) -> DataFrame:

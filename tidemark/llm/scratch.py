@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.session import new_run_dir
 
@@ -17,3 +18,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers each that every executor can hold.
+MOST_SHIPPED = 4_000_000
+
+
+def shipped(ids: DataFrame) -> DataFrame:
+    """A stored table of ids, broadcast if its row count allows it, else joined by a shuffle.
+
+    It spares a join on ids from moving all texts.  The count comes from the file footers.
+    """
+    return F.broadcast(ids) if ids.count() <= MOST_SHIPPED else ids
