@@ -21,7 +21,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
 
 
 def first_run_rows(raw: DataFrame, cut: dt.date) -> DataFrame:
@@ -54,7 +53,7 @@ def per_entity_delta(staged: DataFrame, target: DataFrame, entity: str, date_col
     its whole staged history is new.  Trailing entities keep their own place
     instead of being cut off by the fastest one.
     """
-    marks = broadcast_if_small(target.groupBy(entity).agg(F.max(date_col).alias("_mark")))
+    marks = target.groupBy(entity).agg(F.max(date_col).alias("_mark"))
     no_mark = F.col("_mark").isNull()
     context = (staged.join(marks, entity, "left")
                .where(no_mark | (F.col(date_col) >= F.date_sub(F.col("_mark"), days)))
@@ -152,9 +151,9 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
              .where(F.col("_is_date") == 1).select(date_col, F.col("_k_hi").cast("int")))
     # Both lookups hold one row per run or per distinct date (bounded by the calendar),
     # so they are broadcast after a size check and the raw rows are never shuffled by date.
-    tagged = (raw.join(broadcast_if_small(first_of_extract), "extract_date", "left")
+    tagged = (raw.join(first_of_extract, "extract_date", "left")
               .withColumn("_k_lo", F.coalesce("_k_lo", F.lit(1)))
-              .join(broadcast_if_small(reach), date_col, "left"))
+              .join(reach, date_col, "left"))
     later = F.sequence(F.greatest(F.col("_k_lo"), F.lit(2)), F.col("_k_hi"))
     runs_of_row = F.when(
         F.col("_k_hi").isNotNull() & (F.col("_k_hi") >= F.greatest(F.col("_k_lo"), F.lit(2))),

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts, universe filters, keyed upserts, as-of lookups."""
+"""Join helpers: universe filters, keyed upserts, as-of lookups."""
 
 from __future__ import annotations
 
@@ -8,20 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A broadcast side is shipped whole to every executor: keep it well under executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; beyond the bound, leave the join to Spark.
-
-    Use on sides read from small configuration tables; derived sides are left to
-    adaptive execution, which converts a join to a broadcast from the measured
-    shuffle size at runtime.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def configured_ids(universe: DataFrame, feed: str) -> DataFrame:
     """Distinct configured entity ids of one feed, compared exactly."""
     return universe.where(F.col("feed") == feed).select("entity_id").distinct()
@@ -29,7 +15,7 @@ def configured_ids(universe: DataFrame, feed: str) -> DataFrame:
 
 def universe_filter(df: DataFrame, universe: DataFrame, feed: str, key: str) -> DataFrame:
     """Rows whose key equals a configured id of the feed, each row kept once (a semi join)."""
-    ids = broadcast_if_small(configured_ids(universe, feed))
+    ids = configured_ids(universe, feed)
     return df.join(ids, df[key] == ids["entity_id"], "left_semi")
 
 

@@ -1,8 +1,9 @@
 """Classify, flatten and type landed JSON payloads.
 
-Everything here is row-local: payloads are parsed once with a declared schema
-(`from_json`), key presence comes from `json_object_keys`, and the validity of a
-whole body is decided with higher-order functions over its bar map or
+Everything here is row-local: a body is parsed once with a declared schema
+(`from_json`) that keeps bars and observations as text, and each of those is then
+parsed on its own, so one broken entry never hides the others.  The validity of
+a whole body is decided with higher-order functions over its bar map or
 observation array.  The ingest path therefore runs as one narrow stage per
 feed: scan, parse, classify, explode, cast, write, with no shuffle.
 
@@ -27,10 +28,21 @@ def json_object_keys_strict(body: Column) -> Column:
     """Top-level keys when the whole body is one JSON object, else NULL.
 
     `json_object_keys` stops after the object's closing brace, so text trailing
-    it would pass unnoticed; the trimmed body must also start and end the object.
+    it would pass unnoticed; put in brackets, the body must be an array of one.
     """
-    t = F.trim(body)
-    return F.when(t.startswith("{") & t.endswith("}"), F.json_object_keys(body))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(body))
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters and expressions read instead of computing them again.
+
+    The optimizer copies a plain column's expression into every filter and use
+    above it, which would parse a body many times over.  It never moves anything
+    through a generator, so the columns come from one that yields a single row.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline_outer(F.array(row)))
 
 
 def strict_date(text: Column) -> Column:
@@ -40,8 +52,14 @@ def strict_date(text: Column) -> Column:
 
 
 def typed(text: Column, dtype: str) -> Column:
-    """Text cast to a number type; NULL when missing or not such a number."""
-    return F.trim(text).try_cast(dtype)
+    """Text cast to a number type; NULL when missing or not exactly such a number.
+
+    A number with more decimals than the type holds is not rounded but refused.
+    """
+    t = F.trim(text)
+    if dtype == "bigint":
+        return t.try_cast(dtype)
+    return F.when(t.try_cast(dtype) == t.try_cast("decimal(38,18)"), t.try_cast(dtype))
 
 
 def _field_type(column: str) -> str:
@@ -57,21 +75,20 @@ def parse_prices(payloads: DataFrame) -> DataFrame:
     Status: malformed (not a JSON object), api_error ('Error Message' key),
     rate_limited ('Note' key), empty (no or empty bar map) or ok.
     """
-    keys = json_object_keys_strict(F.col("body"))
-    doc = F.from_json("body", schemas.PRICE_PAYLOAD)
-    bars = doc[SERIES_KEY]
+    parsed = computed_once(payloads, _doc=F.from_json("body", schemas.PRICE_PAYLOAD),
+                           _keys=json_object_keys_strict(F.col("body")))
+    keys, bars = F.col("_keys"), F.col("_doc")[SERIES_KEY]
     status = (F.when(keys.isNull(), "malformed")
               .when(F.array_contains(keys, "Error Message"), "api_error")
               .when(F.array_contains(keys, "Note"), "rate_limited")
               .when(bars.isNull() | (F.size(bars) == 0), "empty")
               .otherwise("ok"))
-    return (payloads
-            .withColumn("_doc", doc).withColumn("status", status)
-            .withColumn("error", F.when(F.col("status") == "api_error", F.col("_doc")["Error Message"])
-                        .when(F.col("status") == "rate_limited", F.col("_doc")["Note"]))
-            .withColumn("bars", F.when(F.col("status") == "ok", F.col("_doc")[SERIES_KEY]))
-            .withColumn("meta_symbol", F.col("_doc")["Meta Data"]["2. Symbol"])
-            .drop("_doc"))
+    parsed = (parsed.withColumn("status", status)
+              .withColumn("error", F.when(F.col("status") == "api_error", F.col("_doc")["Error Message"])
+                          .when(F.col("status") == "rate_limited", F.col("_doc")["Note"]))
+              .withColumn("meta_symbol", F.col("_doc")["Meta Data"]["2. Symbol"]))
+    each = F.transform_values(bars, lambda _, bar: F.from_json(bar, schemas.PRICE_BAR))
+    return computed_once(parsed, bars=F.when(F.col("status") == "ok", each)).drop("_doc", "_keys")
 
 
 def _bar_is_bad(entry: Column) -> Column:
@@ -92,7 +109,7 @@ def explode_bars(parsed: DataFrame) -> DataFrame:
     """One row per bar of each ok payload with the typed fields (NULL where a field fails)."""
     rows = parsed.where(F.col("status") == "ok").select(
         "feed", "extract_date", F.col("entity").alias("symbol"), "file_path",
-        F.explode("bars").alias("entry_date", "bar"))
+        F.explode_outer("bars").alias("entry_date", "bar"))
     return rows.select(
         "symbol", strict_date(F.col("entry_date")).alias("date"),
         *[typed(F.col("bar")[src], _field_type(dst)).alias(dst) for src, dst in PRICE_FIELDS],
@@ -117,19 +134,17 @@ def parse_observations(payloads: DataFrame) -> DataFrame:
     Status: malformed (not a JSON object), api_error ('error_code' key, whatever
     its value), empty (no or empty 'observations') or ok.
     """
-    keys = json_object_keys_strict(F.col("body"))
-    doc = F.from_json("body", schemas.OBSERVATION_PAYLOAD)
-    obs = doc["observations"]
+    parsed = computed_once(payloads, _doc=F.from_json("body", schemas.OBSERVATION_PAYLOAD),
+                           _keys=json_object_keys_strict(F.col("body")))
+    keys, obs = F.col("_keys"), F.col("_doc")["observations"]
     status = (F.when(keys.isNull(), "malformed")
               .when(F.array_contains(keys, "error_code"), "api_error")
               .when(obs.isNull() | (F.size(obs) == 0), "empty")
               .otherwise("ok"))
-    return (payloads
-            .withColumn("_doc", doc).withColumn("status", status)
-            .withColumn("error", F.when(F.col("status") == "api_error",
-                                        F.col("_doc")["error_message"]))
-            .withColumn("obs", F.when(F.col("status") == "ok", F.col("_doc")["observations"]))
-            .drop("_doc"))
+    parsed = (parsed.withColumn("status", status)
+              .withColumn("error", F.when(F.col("status") == "api_error", F.col("_doc")["error_message"])))
+    each = F.transform(obs, lambda o: F.from_json(o, schemas.OBSERVATION))
+    return computed_once(parsed, obs=F.when(F.col("status") == "ok", each)).drop("_doc", "_keys")
 
 
 def _observation_is_bad(o: Column) -> Column:
@@ -146,7 +161,7 @@ def flatten_observations(parsed: DataFrame) -> DataFrame:
     """One row per observation of each ok payload: date (NULL if not a date) and raw value text."""
     rows = parsed.where(F.col("status") == "ok").select(
         F.col("entity").alias("series_id"), "extract_date", "file_path",
-        F.explode("obs").alias("o"))
+        F.explode_outer("obs").alias("o"))
     return rows.select("series_id", "extract_date", strict_date(F.col("o")["date"]).alias("date"),
                        F.col("o")["value"].alias("value_text"), F.col("o")["date"].alias("date_text"),
                        "file_path")
@@ -171,7 +186,7 @@ def _problem(field_text: Column, typed_value: Column, kind: str) -> Column:
 def price_coercion_errors(parsed: DataFrame) -> DataFrame:
     """One row per bar field (or map key) of an ok price body that is missing or untypable."""
     rows = parsed.where(F.col("status") == "ok").select(
-        "file_path", F.explode("bars").alias("entry_date", "bar"))
+        "file_path", F.explode_outer("bars").alias("entry_date", "bar"))
     checks = [F.struct(F.lit("date").alias("field"), F.col("entry_date").alias("raw_text"),
                        F.when(strict_date(F.col("entry_date")).isNull(), "not_a_date").alias("problem"))]
     for src, dst in PRICE_FIELDS:
@@ -186,7 +201,7 @@ def price_coercion_errors(parsed: DataFrame) -> DataFrame:
 
 def observation_coercion_errors(parsed: DataFrame) -> DataFrame:
     """One row per observation field of an ok indicator body that is missing or untypable."""
-    rows = parsed.where(F.col("status") == "ok").select("file_path", F.explode("obs").alias("o"))
+    rows = parsed.where(F.col("status") == "ok").select("file_path", F.explode_outer("obs").alias("o"))
     date_text, value = F.col("o")["date"], F.col("o")["value"]
     checks = [
         F.struct(F.lit("date").alias("field"), date_text.alias("raw_text"),

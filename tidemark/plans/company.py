@@ -166,7 +166,7 @@ def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return (fact.where(F.col("daily_return_pct").isNotNull()).join(sectors, "symbol")
             .groupBy("sector", "trade_date")
             .agg(F.count(F.lit(1)).alias("n_bars"),
-                 F.avg("daily_return_pct").cast("double").alias("mean_return_pct"),
+                 (F.sum("daily_return_pct").cast("double") / F.count(F.lit(1))).alias("mean_return_pct"),
                  F.sum("volume").alias("total_volume")))
 
 

@@ -111,8 +111,8 @@ def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed:
 
 
 def _parsed_once(parsed: DataFrame) -> DataFrame:
-    """Keep the parsed payloads for the load's two writes (rows and quarantine), spilling to disk."""
-    return parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep the parsed payloads, without their text, for the load's two writes (rows and quarantine)."""
+    return parsed.drop("body").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def load_price_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
@@ -263,16 +263,16 @@ def status_report(statuses: DataFrame, universe: DataFrame) -> DataFrame:
     """Per feed, extract date and status: how many entities, and which (sorted).
 
     Configured entities without an object on a date that has landings are
-    'missing'.  The candidate set is (landing dates x configured entities of the
-    feed), which is exactly the set the report must account for; the universe is
-    a configured list, so it is joined on feed without a cartesian product.
+    'missing'.  Each date's landed entities are taken from its feed's list of
+    configured ones, so only what is missing becomes a row.  Objects whose path
+    has no valid date are one group with a NULL date.
     """
-    configured = (universe.select("feed", F.col("entity_id").alias("entity")).distinct())
-    dates = statuses.select("feed", "extract_date").distinct()
-    missing = (dates.join(configured, "feed")
-               .join(statuses.select("feed", "extract_date", "entity"),
-                     ["feed", "extract_date", "entity"], "left_anti")
-               .withColumn("status", F.lit("missing")))
+    configured = universe.groupBy("feed").agg(F.collect_set("entity_id").alias("_configured"))
+    landed = statuses.groupBy("feed", "extract_date").agg(F.collect_set("entity").alias("_landed"))
+    missing = (landed.join(configured, "feed")
+               .select("feed", "extract_date",
+                       F.explode(F.array_except("_configured", "_landed")).alias("entity"),
+                       F.lit("missing").alias("status")))
     return (statuses.select("feed", "extract_date", "entity", "status").unionByName(missing)
             .groupBy("feed", "extract_date", "status")
             .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("entity")).alias("entities")))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import ingest, models
-from tidemark.plans.warehouse import WRITTEN_TABLES, Warehouse, build_and_check
+from tidemark.plans.warehouse import WRITTEN_TABLES, Warehouse, build_and_check, write_run_status
 from tidemark.session import new_run_dir
 from tidemark.sources import tables
 
@@ -69,7 +69,10 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
     built = build_and_check(spark, wh, prices, readings, seed, seed_runs, universe, as_of)
     for load in built.loads:
         ingest.write_load_report(spark, load, f"{wh.path}/load_report/{load.feed}")
-    return RefreshResult(built.loads, built.report, built.failed_checks)
+    result = RefreshResult(built.loads, built.report, built.failed_checks)
+    write_run_status(spark, f"{wh.path}/run_status", result.failed, result.failed_checks,
+                     sum(load.quarantined for load in result.loads))
+    return result
 
 
 def refresh_from_root(spark: SparkSession, root: str, warehouse: str,

@@ -133,7 +133,7 @@ def indicator_monthly_mean(spark: SparkSession, root: str) -> DataFrame:
     staged = _staged_readings(spark, root).withColumn("month", month_start(F.col("observation_date")))
     v = F.col("observation_value")
     return staged.groupBy("series_id", "month").agg(
-        F.count(v).alias("n"), F.avg(v).cast("double").alias("mean_value"),
+        F.count(v).alias("n"), (F.sum(v).cast("double") / F.nullif(F.count(v), F.lit(0))).alias("mean_value"),
         F.min(v).alias("min_value"), F.max(v).alias("max_value"))
 
 

@@ -1,4 +1,4 @@
--- Monthly count, mean (decimal average rounded at 8 places, as a double), min and max per series.
+-- Monthly count, mean (exact sum over count, as a double), min and max per series.
 WITH stg AS (
   SELECT series_id, date AS observation_date, value AS observation_value
   FROM (
@@ -9,12 +9,11 @@ WITH stg AS (
 ), g AS (
   SELECT series_id, CAST(date_trunc('month', observation_date) AS DATE) AS month,
          count(observation_value) AS n,
-         sum(CAST(observation_value * 10000 AS HUGEINT)) * 10000 AS s,
+         sum(observation_value) AS s,
          min(observation_value) AS min_value, max(observation_value) AS max_value
   FROM stg GROUP BY ALL
 )
 SELECT series_id, month, n,
-       CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DOUBLE) / 100000000 END
-         AS mean_value,
+       CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / n END AS mean_value,
        min_value, max_value
 FROM g

@@ -117,3 +117,11 @@ def build_and_check(spark: SparkSession, wh: Warehouse,
     failed = report.where(F.col("failures") > 0).count()
     loads = [x for x in (price_load, reading_load) if x is not None]
     return Built(loads, report, failed)
+
+
+def write_run_status(spark: SparkSession, path: str, failed: bool, failed_checks: int,
+                     quarantined: int) -> None:
+    """One row that says whether the run failed, and what by."""
+    spark.createDataFrame([(failed, failed_checks, quarantined)],
+                          "failed boolean, failed_checks bigint, quarantined bigint") \
+        .write.mode("overwrite").parquet(path)

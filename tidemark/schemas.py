@@ -64,7 +64,7 @@ PRICE_BAR = T.StructType([
 
 PRICE_PAYLOAD = T.StructType([
     T.StructField("Meta Data", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("Time Series (Daily)", T.MapType(T.StringType(), PRICE_BAR)),
+    T.StructField("Time Series (Daily)", T.MapType(T.StringType(), T.StringType())),
     T.StructField("Error Message", T.StringType()),
     T.StructField("Note", T.StringType()),
 ])
@@ -75,7 +75,7 @@ OBSERVATION = T.StructType([
 ])
 
 OBSERVATION_PAYLOAD = T.StructType([
-    T.StructField("observations", T.ArrayType(OBSERVATION)),
+    T.StructField("observations", T.ArrayType(T.StringType())),
     T.StructField("error_code", T.StringType()),
     T.StructField("error_message", T.StringType()),
 ])

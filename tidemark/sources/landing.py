@@ -55,13 +55,14 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A landing folder of raw `.json` objects as a landing table (file_path, body, landed_at).
 
     `file_path` is made relative to `root`, so `raw/<feed>/<date>/<entity>.json`
-    keeps its meaning whatever the storage prefix.
+    keeps its meaning whatever the storage prefix.  Empty files give no row.
     """
     base = root.rstrip("/") + "/"
     df = (spark.read.option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json")
           .text(base, wholetext=True))
-    full = F.col("_metadata.file_path")
+    # the path is percent-encoded; a plus sign in a name stands for itself
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return df.select(
         F.substring_index(full, base.split("://")[-1], -1).alias("file_path"),
         F.col("value").alias("body"),

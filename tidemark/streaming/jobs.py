@@ -79,7 +79,7 @@ def ingest_landing_stream(spark: SparkSession, stream: DataFrame, feed: str, sin
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now().replace(microsecond=0)
         payloads = L.payloads(batch, feed, require_prefix=True)
-        parsed = (P.parse_prices if price else P.parse_observations)(payloads).persist()
+        parsed = (P.parse_prices if price else P.parse_observations)(payloads).drop("body").persist()
         rows = (ingest.raw_price_rows if price else ingest.raw_indicator_rows)(parsed, now)
         bad = (ingest.price_quarantine if price else ingest.indicator_quarantine)(parsed)
         bad.write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
@@ -98,13 +98,13 @@ def _stream_ingest(spark: SparkSession, root: str, table: str, feed: str, schema
 
 
 def stream_price_landing(spark: SparkSession, root: str, folder: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     return _stream_ingest(spark, root, "price_landing", L.PRICE_FEED, schemas.STOCK_PRICES,
                           folder, max_files)
 
 
 def stream_indicator_landing(spark: SparkSession, root: str, folder: str | None = None,
-                             max_files: int | None = 1) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     return _stream_ingest(spark, root, "indicator_landing", L.INDICATOR_FEED,
                           schemas.ECON_INDICATORS, folder, max_files)
 
@@ -156,7 +156,7 @@ def _stream_fact(spark: SparkSession, root: str, spec: FactSpec, table: str, fol
 
 
 def stream_latest_price_per_key(spark: SparkSession, root: str, folder: str | None = None,
-                                max_files: int | None = 1, buckets: int = 64) -> DataFrame:
+                                max_files: int | None = None, buckets: int = 64) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_latest_prices")
     state = latest_table(spark, f"{run}/latest", PRICES, buckets)
     src = table_stream(spark, root, "stock_prices", schemas.STOCK_PRICES, max_files)
@@ -165,12 +165,12 @@ def stream_latest_price_per_key(spark: SparkSession, root: str, folder: str | No
 
 
 def stream_fct_daily_prices(spark: SparkSession, root: str, folder: str | None = None,
-                            max_files: int | None = 1, buckets: int = 64) -> DataFrame:
+                            max_files: int | None = None, buckets: int = 64) -> DataFrame:
     return _stream_fact(spark, root, PRICES, "stock_prices", folder, max_files, buckets)
 
 
 def stream_fct_econ_readings(spark: SparkSession, root: str, folder: str | None = None,
-                             max_files: int | None = 1, buckets: int = 64) -> DataFrame:
+                             max_files: int | None = None, buckets: int = 64) -> DataFrame:
     return _stream_fact(spark, root, READINGS, "econ_indicators", folder, max_files, buckets)
 
 
@@ -200,7 +200,8 @@ def maintain_ingest_report(spark: SparkSession, prices: DataFrame, indicators: D
         statuses.write.mode("overwrite").parquet(_batch_folder(f"{path}/statuses", batch_id))
         seen = read_batches(spark, f"{path}/statuses", STATUS_SCHEMA)
         touched = statuses.select("feed", "extract_date").distinct()
-        slice_ = seen.join(touched, ["feed", "extract_date"], "left_semi")
+        slice_ = seen.join(touched, (seen["feed"] == touched["feed"])
+                           & seen["extract_date"].eqNullSafe(touched["extract_date"]), "left_semi")
         report = ingest.status_report(slice_, universe).checkpoint(eager=True)
         (report.select("status", "n", "entities", "feed", "extract_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -210,7 +211,7 @@ def maintain_ingest_report(spark: SparkSession, prices: DataFrame, indicators: D
 
 
 def stream_ingest_report(spark: SparkSession, root: str, folder: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     run = folder or new_run_dir(spark, "stream_ingest_report")
     prices = table_stream(spark, root, "price_landing", schemas.LANDING, max_files)
     indicators = table_stream(spark, root, "indicator_landing", schemas.LANDING, max_files)
