@@ -27,9 +27,9 @@ from tidemark.sources.tables import read_table
 #: SentencePiece writes a blank as this character.
 BLANK = "▁"
 #: Words that a task remembers; with more, it forgets them all before the next texts.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 #: Words indexed by one suffix array, and texts encoded at a time.
-INDEXED, AT_ONCE = 50_000, 500
+INDEXED, AT_ONCE = 20_000, 500
 _WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
 
@@ -93,8 +93,11 @@ class PieceEncoder:
             able = (word[1:] == word[:-1]) & (joined <= self.longest)
             piece = np.where(able, table[start[:-1], np.where(able, joined, 0)], -1)
             candidate = np.flatnonzero(piece >= 0)
-            best = candidate[np.lexsort((candidate, self.rank[piece[candidate]], word[candidate]))]
-            best = best[np.concatenate([[True], word[best[1:]] != word[best[:-1]]])] if len(best) else best
+            best = candidate
+            if len(candidate):  # of each word, the edge of the best rank, and of those the leftmost
+                own = word[candidate]
+                each = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+                best = np.minimum.reduceat(self.rank[piece[candidate]] << 32 | candidate, each) & 0xFFFFFFFF
             going = np.zeros(len(words), bool)
             going[word[best]] = True
             size[best] += size[best + 1]
