@@ -36,6 +36,19 @@ def similar_groups(rows, width, percent):
     return {doc: (len(s), root(doc)) for doc, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_threshold_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(1500):
+        # `own` hashes on either side next to the shared ones: just similar enough
+        own = int(rng.integers(1, 40))
+        both = -(-percent * 2 * own // (100 - percent))
+        left = int(rng.integers(0, 2 * own + 1))
+        hashes = rng.integers(0, 2**64, both + 2 * own, np.uint64)
+        a, b = np.sort(hashes[:both + left]), np.sort(np.delete(hashes, slice(both, both + left)))
+        assert np.intersect1d(jaccard_join.part_keys(a, percent), jaccard_join.part_keys(b, percent)).size
+
+
 @pytest.mark.parametrize("width,percent,tile", [(3, 90, 1024), (5, 80, 8)])
 def test_similar_documents_equal_comparing_every_pair(spark, monkeypatch, width, percent, tile):
     monkeypatch.setattr(jaccard_join, "TILE", tile)

@@ -27,11 +27,6 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import shipped, stored
 from tidemark.sources.tables import read_table
 
-#: A part with fewer shingles may be equal in unrelated texts.
-STRONG_PART = 3
-#: With so many strong parts the others aren't needed: at the threshold itself, two sets
-#: share more than a third of their parts.
-ENOUGH_PARTS = 16
 #: Documents compared by one task with each other.
 TILE = 1024
 BITMAP_BITS = 1024
@@ -65,24 +60,26 @@ def size_band(size: int, percent: int) -> int:
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of the set that another, similar set could share."""
+    """Keys of parts of the set, at least one of which every similar set shares.
+
+    Two similar sets have `alike` equal parts or more.  The largest of those has `alike` - 1
+    smaller ones next to it in either set, so each set leaves out its `alike` - 1 smallest
+    parts.  These hold few shingles and are often equal in unrelated texts.
+    """
     keys = []
     own = size_band(len(hashes), percent)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(hashes * _MIX), dtype=np.uint64)])
     for band in (own, own + 1):
         largest = int(np.ceil((100 / percent) ** (band + 1))) + 1
         differ = (100 - percent) * 2 * largest // (100 + percent)
-        parts = differ + 1 + differ // 5
+        alike = 1 + differ // 2
+        parts = differ + alike
         edges = np.searchsorted(hashes >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64)
                                 * np.uint64(2**32) // np.uint64(parts))
         edges[-1] = len(hashes)
-        sizes = np.diff(edges)
-        strong = sizes >= STRONG_PART
         place = np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(band)
         key = _mixed((total[edges[1:]] - total[edges[:-1]]) ^ _mixed(place))
-        n_strong = int(strong.sum())
-        # All equal parts of two similar sets are weak only if both sets have at least this many.
-        keys.append(key[strong] if parts - n_strong < parts - differ or n_strong >= ENOUGH_PARTS else key)
+        keys.append(key[np.argsort(np.diff(edges), kind="stable")[alike - 1:]])
     return np.concatenate(keys)
 
 
