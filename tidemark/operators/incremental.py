@@ -7,10 +7,10 @@ appends the rows dated after the mark.  The mark is collected as a literal
 before anything is written, so it reaches the parquet scan as a pushed filter
 and the run's own write cannot move it.
 
-Repair rule: find every staged row that is new or differs from the table, and
-per entity the earliest such date; recompute the entity's metrics from its
-staged history and keep the recomputed rows that differ.  This carries late
-rows, revisions and new entities' history, and equals a full rebuild.
+Repair rule: recompute the metrics over the staged history and keep the rows that
+are new or differ from the table.  This carries late rows, revisions and new entities'
+history, and corrects averages that a scheduled run's lookback cut short, so the
+table then equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def first_run_rows(raw: DataFrame, cut: dt.date) -> DataFrame:
     """The raw rows a run at `cut` saw: extract_date <= cut, or no extract date."""
     return raw.where(F.col("extract_date").isNull() | (F.col("extract_date") <= F.lit(cut)))
@@ -62,65 +61,48 @@ def per_entity_delta(staged: DataFrame, target: DataFrame, entity: str, date_col
             .where(no_mark | (F.col(date_col) > F.col("_mark"))).drop("_mark"))
 
 
-def _differs(left_cols: Sequence, right_cols: Sequence):
-    cond = F.lit(False)
-    for a, b in zip(left_cols, right_cols):
-        cond = cond | ~a.eqNullSafe(b)
-    return cond
-
-
-def repair_delta(staged: DataFrame, target: DataFrame, entity: str, date_col: str,
-                 input_cols: Sequence[str], metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def repair_delta(staged: DataFrame, target: DataFrame, keys: Sequence[str],
+                 metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Fact rows to upsert so that the table equals a full rebuild over `staged`.
 
-    1. Changed inputs: staged rows whose key is missing from the table or whose
-       input values differ from the stored ones (NULL equal to NULL).
-    2. Per entity, the earliest changed date; metrics are recomputed over the
-       affected entities' staged history (row windows need the earlier rows).
-    3. Recomputed rows from that date on that differ from the table, or are new.
+    Unchanged inputs don't prove a stored row right: the run that appended it may have
+    seen too short a history.  So all metrics are recomputed, which takes one shuffle of
+    the staged rows, and only rows that differ (NULL equal to NULL) are returned.
     """
-    keys = [entity, date_col]
-    stored = target.select(*keys, F.lit(True).alias("_present"),
-                           *[F.col(c).alias(f"_t_{c}") for c in input_cols])
-    flagged = staged.select(*keys, *input_cols).join(stored, keys, "left")
-    changed = flagged.where(
-        F.col("_present").isNull()
-        | _differs([F.col(c) for c in input_cols], [F.col(f"_t_{c}") for c in input_cols]))
-    since = changed.groupBy(entity).agg(F.min(date_col).alias("_since"))
-    affected = staged.join(since.select(entity), entity, "left_semi")
-    recomputed = (metrics(affected).join(since, entity)
-                  .where(F.col(date_col) >= F.col("_since")).drop("_since"))
-    value_cols = [c for c in recomputed.columns if c not in keys]
-    old = target.select(*keys, F.lit(True).alias("_o_present"),
-                        *[F.col(c).alias(f"_o_{c}") for c in value_cols])
-    cmp = recomputed.join(old, keys, "left")
-    return (cmp.where(F.col("_o_present").isNull()
-                      | _differs([F.col(c) for c in value_cols],
-                                 [F.col(f"_o_{c}") for c in value_cols]))
-            .select(recomputed.columns))
+    rebuilt = metrics(staged)
+    values = [c for c in rebuilt.columns if c not in keys]
+    old = target.select(*keys, F.struct(*values).alias("_old"))
+    return (rebuilt.join(old, list(keys), "left")
+            .where(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
+            .select(rebuilt.columns))
 
 
 # ------------------------------------------------------------- replay of scheduled runs
 
 
 def run_marks(raw: DataFrame, date_col: str = "date") -> DataFrame:
-    """One row per scheduled run (distinct non-NULL extract date, ascending).
-
-    run k sees raw rows with extract_date <= d_k (and those without an extract
-    date).  Its table's mark after the run is the cumulative greatest date of
-    what it has seen; `prev_mark` is the mark the run starts from (NULL for the
-    first run, which builds the table in full).  One row per run: small and
-    bounded by the number of scheduled runs.
+    """One row per extract date: the first run that adds rows and sees that extract.
+
+    A scheduled run follows each distinct extract date and sees the rows extracted up to
+    it (and those without an extract date).  Its table's mark is the greatest date seen so
+    far.  A run that doesn't move the mark adds nothing, so only the others get a `run`
+    number, and an extract belongs to the next of them.  `adds` marks the extract at which
+    a numbered run takes place; `prev_mark` is the mark that run starts from (NULL for the
+    first, which builds the table in full).
     """
     per_extract = raw.groupBy("extract_date").agg(F.max(date_col).alias("_m"))
     # NULL extract dates sort first, so their rows count towards every run's mark.
     seen = Window.orderBy(F.col("extract_date").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, 0)
+    in_order = Window.orderBy("run_extract")
     runs = (per_extract.withColumn("mark", F.max("_m").over(seen))
             .where(F.col("extract_date").isNotNull())
-            .select(F.row_number().over(Window.orderBy("extract_date")).alias("run"),
-                    F.col("extract_date").alias("run_extract"), "mark"))
-    return runs.withColumn("prev_mark", F.lag("mark").over(Window.orderBy("run")))
+            .select(F.col("extract_date").alias("run_extract"), "mark",
+                    F.lag("mark").over(Window.orderBy("extract_date")).alias("prev_mark")))
+    adds = F.col("prev_mark").isNull() | (F.col("mark") > F.col("prev_mark"))
+    before = F.count_if("adds").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (runs.withColumn("adds", adds)
+            .withColumn("run", (F.coalesce(before, F.lit(0)) + 1).cast("int")))
 
 
 def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
@@ -135,8 +117,8 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
     run then stages and computes metrics over its own rows (windows partitioned
     by run and entity) and keeps the rows dated after its starting mark.
     """
-    r = runs.select("run", "run_extract", "prev_mark", "mark")
-    first_of_extract = r.select(F.col("run_extract").alias("extract_date"), F.col("run").alias("_k_lo"))
+    r = runs.where("adds").select("run", "prev_mark")
+    first_of_extract = runs.select(F.col("run_extract").alias("extract_date"), F.col("run").alias("_k_lo"))
     # Last run whose lookback still reaches date t: prev_mark is nondecreasing in the
     # run number, so it is 1 + the number of later runs with prev_mark <= t + days,
     # a running count over the (small) union of run marks and distinct dates.
@@ -150,7 +132,7 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
              .withColumn("_k_hi", 1 + F.sum(1 - F.col("_is_date")).over(upto))
              .where(F.col("_is_date") == 1).select(date_col, F.col("_k_hi").cast("int")))
     # Both lookups hold one row per run or per distinct date (bounded by the calendar),
-    # so they are broadcast after a size check and the raw rows are never shuffled by date.
+    # so adaptive execution broadcasts them and the raw rows aren't shuffled by date.
     tagged = (raw.join(first_of_extract, "extract_date", "left")
               .withColumn("_k_lo", F.coalesce("_k_lo", F.lit(1)))
               .join(reach, date_col, "left"))
@@ -161,6 +143,6 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
     all_runs = F.when(F.col("_k_lo") == 1, F.concat(F.array(F.lit(1)), runs_of_row)).otherwise(runs_of_row)
     exploded = tagged.select(F.explode(all_runs).alias("run"), *raw.columns)
     staged = stage(exploded)
-    out = metrics_by_run(staged).join(r.select("run", "prev_mark"), "run")
+    out = metrics_by_run(staged).join(r, "run")
     return out.where(F.col("prev_mark").isNull() | (F.col(staged_date_col) > F.col("prev_mark"))) \
         .drop("prev_mark")

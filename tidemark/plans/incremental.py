@@ -85,10 +85,6 @@ def extend(table: FactTable, staged: DataFrame, spec: FactSpec) -> None:
     table.append(delta, key=f"after{mark:%Y%m%d}")
 
 
-def first_run_fact(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date) -> DataFrame:
-    return spec.metrics(spec.stage(inc.first_run_rows(spec.raw(spark, root), cut)))
-
-
 def first_run_table(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
                     folder: str | None = None) -> FactTable:
     table = spec.table(spark, f"{folder or new_run_dir(spark, spec.name)}/{spec.name}")
@@ -134,14 +130,15 @@ def fct_daily_prices_incremental_by_symbol(spark: SparkSession, root: str,
 def high_water_mark(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT) -> DataFrame:
     """The mark of each first-run fact: its greatest date over the whole table."""
     def mark(spec: FactSpec) -> DataFrame:
-        return first_run_fact(spark, root, spec, cut).agg(
-            F.lit(spec.name).alias("fact"), F.max(spec.date_col).alias("mark"))
+        # staging keeps one row of every date, so the raw rows have the fact's greatest date
+        return inc.first_run_rows(spec.raw(spark, root), cut).agg(
+            F.lit(spec.name).alias("fact"), F.max(spec.raw_date).alias("mark"))
     return mark(PRICES).unionByName(mark(READINGS))
 
 
 def lookback_context(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT,
                      days: int = PRICES.lookback_days) -> DataFrame:
-    mark = inc.high_water_mark(first_run_fact(spark, root, PRICES, cut), PRICES.date_col)
+    mark = inc.high_water_mark(inc.first_run_rows(PRICES.raw(spark, root), cut), PRICES.raw_date)
     staged = staged_all(spark, root, PRICES)
     return staged if mark is None else inc.lookback(staged, PRICES.date_col, mark, days)
 
@@ -177,13 +174,17 @@ def incremental_vs_full_diff(spark: SparkSession, root: str, cut: dt.date = DEFA
     return flagged.where(one_side | (F.size("differing") > 0))
 
 
-def upsert(table: FactTable, delta: DataFrame, spec: FactSpec, key: str) -> None:
-    """Merge `delta` by key, rewriting only the years it touches (one patch commit)."""
+def upsert(table: FactTable, delta: DataFrame, spec: FactSpec, key: str) -> DataFrame:
+    """Merge `delta` by key, rewriting only the years it touches (one patch commit).
+
+    The delta is computed once, into a checkpoint, and returned from there.
+    """
+    shared_dir(table.spark)
+    delta = delta.checkpoint(eager=True)
     years = [r[0] for r in delta.select(table.period_of(F.col(spec.date_col))).distinct().collect()]
-    if not years:
-        return
-    current = table.read(years=years)
-    table.patch(keyed_upsert(current, delta, spec.keys), key=key)
+    if years:
+        table.patch(keyed_upsert(table.read(years=years), delta, spec.keys), key=key)
+    return delta
 
 
 def _upsert(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date, since: dt.date,
@@ -205,17 +206,9 @@ def keyed_upsert_readings(spark: SparkSession, root: str, cut: dt.date = DEFAULT
 
 
 def repair(table: FactTable, staged: DataFrame, spec: FactSpec) -> DataFrame:
-    """Upsert exactly the fact rows that a full rebuild over `staged` would change or add.
-
-    The delta is written back with `upsert`, so only the years holding changed
-    rows are rewritten; the delta is checkpointed first because it is computed
-    from the table it is about to patch.
-    """
-    shared_dir(table.spark)
-    delta = inc.repair_delta(staged, table.read(), spec.entity, spec.date_col, spec.inputs,
-                             spec.metrics).checkpoint(eager=True)
-    upsert(table, delta, spec, key="repair")
-    return delta
+    """Upsert exactly the fact rows that a full rebuild over `staged` would change or add."""
+    return upsert(table, inc.repair_delta(staged, table.read(), spec.keys, spec.metrics), spec,
+                  key="repair")
 
 
 def _repair_job(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
@@ -237,9 +230,10 @@ def repair_incremental_readings(spark: SparkSession, root: str, cut: dt.date = D
 
 def _replay(spark: SparkSession, root: str, spec: FactSpec, folder: str | None) -> DataFrame:
     """Every scheduled run's delta in one job, written as one partition per run."""
+    shared_dir(spark)
     raw = spec.raw(spark, root)
     deltas = inc.replay_scheduled(
-        raw, inc.run_marks(raw, spec.raw_date), spec.raw_date, spec.lookback_days,
+        raw, inc.run_marks(raw, spec.raw_date).checkpoint(eager=True), spec.raw_date, spec.lookback_days,
         lambda df: spec.stage(df, group=["run"]), spec.date_col,
         lambda df: spec.metrics(df, group=["run"]))
     path = f"{folder or new_run_dir(spark, spec.name + '_replay')}/{spec.name}"

@@ -30,8 +30,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PART = "year"
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,6 +47,9 @@ class Commit:
 
 
 class FactTable:
+    #: Name of the partition folders.
+    part = "year"
+
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  date_col: str | None = None, period_years: int = 1):
         self.spark = spark
@@ -98,7 +99,7 @@ class FactTable:
         out: dict[str, list[str]] = {}
         for c in self.visible():
             folder = f"data/{c.folder}"
-            parts = ([d for d in self._children(folder) if d.startswith(PART + "=")]
+            parts = ([d for d in self._children(folder) if d.startswith(self.part + "=")]
                      if self.date_col else [""])
             for part in parts:
                 leaf = f"{self.path}/{folder}" + (f"/{part}" if part else "")
@@ -116,7 +117,7 @@ class FactTable:
         """The visible rows, optionally only those of some years (partition pruning by path)."""
         lay = self.layout()
         if years is not None:
-            wanted = {f"{PART}={y}" for y in years}
+            wanted = {f"{self.part}={y}" for y in years}
             lay = {k: v for k, v in lay.items() if k in wanted}
         paths = [p for v in lay.values() for p in v]
         if not paths:
@@ -138,9 +139,9 @@ class FactTable:
         if self.date_col:
             # rebalance: adaptive execution groups rows by period into right-sized tasks
             # (large periods are split, small ones merged), so each period gets few files
-            (rows.withColumn(PART, self.period_of(F.col(self.date_col))).hint("rebalance", PART)
+            (rows.withColumn(self.part, self.period_of(F.col(self.date_col))).hint("rebalance", self.part)
              .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(PART).parquet(folder))
+             .partitionBy(self.part).parquet(folder))
         else:
             rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         if validate is not None:

@@ -24,7 +24,7 @@ from tidemark.plans.incremental import PRICES, READINGS, FactSpec
 from tidemark.session import new_run_dir
 from tidemark.sources import landing as L
 from tidemark.sources import tables
-from tidemark.streaming.keyed import BUCKET, KeyedTable
+from tidemark.streaming.keyed import KeyedTable
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
@@ -132,15 +132,15 @@ def maintain_latest(spark: SparkSession, stream: DataFrame, state: KeyedTable, s
     keys = [spec.entity, spec.raw_date]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = state.upsert(batch, lambda rows: latest_per_key(rows, keys, spec.order))
-        if fact is None:
+        run = f"batch{batch_id}"
+        buckets = state.upsert(batch, lambda rows: latest_per_key(rows, keys, spec.order), run)
+        if fact is None or not buckets:
             return
         touched = batch.select(spec.entity).distinct()
-        recomputed = fact.bucket_of(spec.metrics(spec.stage(
-            merged.drop(BUCKET).join(touched, spec.entity, "left_semi"))))
-        buckets = recomputed.select(BUCKET).distinct()
-        kept = fact.read_buckets(buckets).join(touched, spec.entity, "left_anti")
-        fact.rewrite(kept.unionByName(recomputed))
+        recomputed = spec.metrics(spec.stage(
+            state.read(buckets).join(touched, spec.entity, "left_semi")))
+        kept = fact.read(buckets).join(touched, spec.entity, "left_anti")
+        fact.replace(kept.unionByName(recomputed), run)
 
     run_until_caught_up(stream, handle, checkpoint)
 

@@ -1,80 +1,54 @@
 """A keyed table kept current by micro-batches.
 
-Rows are hash-bucketed by an entity column and stored partitioned by bucket.
-An upsert reads only the buckets a batch touches (partition pruning), merges,
-cuts the lineage with `checkpoint()` (the merged rows must not be read from the
-files being replaced) and rewrites those buckets with dynamic partition
-overwrite.  Merges are idempotent, so replaying a batch after a failure gives
-the same table.
+Rows are hash-bucketed by an entity column and stored partitioned by bucket.  An
+upsert reads only the buckets that a batch touches, merges, and commits their new
+content as one patch next to the old files.  A batch that stops before its commit leaves the
+table as it was.  Merges are idempotent, so replaying a batch gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import shared_dir
+from tidemark.sources.fact_store import FactTable
 
-BUCKET = "_bucket"
 
+class KeyedTable(FactTable):
+    """A stored table whose partitions are hash buckets of `entity` instead of years.
 
-class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, entity: str,
-                 buckets: int = 64):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-        self.entity, self.buckets = entity, buckets
-        shared_dir(spark)  # checkpoint() needs the shared folder configured
-
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.entity)), F.lit(self.buckets)))
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def _read_with_bucket(self) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self._read_with_bucket().select([f.name for f in self.schema.fields])
+    A large bucket is written by several tasks, so one hot entity doesn't hold up a batch.
+    """
 
-    def read_buckets(self, touched: DataFrame) -> DataFrame:
-        """Stored rows of the touched buckets (with the bucket column).
+    part = "bucket"
 
-        The touched bucket ids are collected (at most `buckets` small integers) so
-        that the filter prunes bucket folders at the scan instead of joining.
-        """
-        if not self.exists():
-            return self.spark.createDataFrame(
-                [], T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())]))
-        ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        return self._read_with_bucket().where(F.col(BUCKET).isin(ids))
-
-    def rewrite(self, rows: DataFrame, detached: bool = False) -> None:
-        """Replace exactly the buckets present in `rows` (which carry the bucket column).
-
-        Unless `detached` says the rows no longer read this table, the lineage is
-        cut with `checkpoint()` first, since the files being replaced are inputs.
-        """
-        cols = [f.name for f in self.schema.fields] + [BUCKET]
-        rows = rows.select(cols)
-        if not detached:
-            rows = rows.checkpoint(eager=True)
-        # one writer per bucket: a bucket becomes one file instead of one per task
-        (rows.repartition(F.col(BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Merge a batch into its buckets with `merge(stored ∪ batch)`; returns the merged buckets."""
-        b = self.bucket_of(batch.select([f.name for f in self.schema.fields]))
-        touched = b.select(BUCKET).distinct()
-        merged = merge(self.read_buckets(touched).unionByName(b)).checkpoint(eager=True)
-        self.rewrite(merged, detached=True)
-        return merged
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, entity: str,
+                 buckets: int = 64):
+        super().__init__(spark, path, schema, entity)
+        self.buckets = buckets
+
+    def period_of(self, entity: Column) -> Column:
+        """The bucket of an entity."""
+        return F.pmod(F.xxhash64(entity), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, batch: DataFrame) -> list[int]:
+        """The buckets that a batch touches: at most `buckets` small integers."""
+        return [r[0] for r in batch.select(self.period_of(F.col(self.date_col))).distinct().collect()]
+
+    def replace(self, rows: DataFrame, key: str) -> None:
+        """Replace exactly the buckets present in `rows`."""
+        if self.exists():
+            self.patch(rows, key)
+        else:
+            self.write_base(rows, key)
+
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], key: str) -> list[int]:
+        """Merge a batch into its buckets with `merge(stored and new rows)`; returns the buckets."""
+        touched = self.buckets_of(batch)
+        if touched:
+            new = batch.select([f.name for f in self.schema.fields])
+            self.replace(merge(self.read(touched).unionByName(new)), key)
+        return touched
