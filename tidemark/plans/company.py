@@ -159,12 +159,16 @@ def symbols_without_company(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars")))
 
 
-def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+def sector_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars with a return, each with the sector that its company has now."""
     fact = models.fct_daily_prices(models.stg_stock_prices(tables.stock_prices(spark, root)))
     sectors = (dim_company(spark, root).where(F.col("is_current") & F.col("sector").isNotNull())
                .select("symbol", "sector"))
-    return (fact.where(F.col("daily_return_pct").isNotNull()).join(sectors, "symbol")
-            .groupBy("sector", "trade_date")
+    return fact.where(F.col("daily_return_pct").isNotNull()).join(sectors, "symbol")
+
+
+def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    return (sector_bars(spark, root).groupBy("sector", "trade_date")
             .agg(F.count(F.lit(1)).alias("n_bars"),
                  (F.sum("daily_return_pct").cast("double") / F.count(F.lit(1))).alias("mean_return_pct"),
                  F.sum("volume").alias("total_volume")))

@@ -72,6 +72,7 @@ ORACLE_FILES = {
     "typed_coercion_errors": "typed_coercion_errors.sql",
     "close_to_close_returns": "close_to_close_returns.sql",
     "indicator_yoy_change": "indicator_yoy_change.sql",
+    "revision_impact_by_series": "revision_impact_by_series.sql",
 }
 
 
@@ -79,14 +80,21 @@ def read_sql(file_name: str) -> str:
     return resources.files("tidemark.plans").joinpath("sql", file_name).read_text()
 
 
-def refresh_report_sql() -> str:
-    """The refresh's check report: the checks over raw tables loaded from the landing tables."""
-    return (f"WITH stock_prices AS ({read_sql('ingest_price_landing.sql')}),\n"
-            f"econ_indicators AS ({read_sql('ingest_indicator_landing.sql')})\n"
-            f"SELECT * FROM (\n{read_sql('quality_report.sql')}\n)")
+def over_models(file_name: str, **models: str) -> str:
+    """A file's SQL over tables that other files compute, given as name=file."""
+    named = ",\n".join(f"{name} AS ({read_sql(f)})" for name, f in models.items())
+    return f"WITH {named}\nSELECT * FROM (\n{read_sql(file_name)}\n)"
 
 
 def oracle_queries() -> dict[str, str]:
     sql = {name: read_sql(f) for name, f in ORACLE_FILES.items()}
-    sql["warehouse_refresh"] = refresh_report_sql()
+    # the refresh checks raw tables loaded from the landing tables
+    sql["warehouse_refresh"] = over_models("quality_report.sql", stock_prices="ingest_price_landing.sql",
+                                           econ_indicators="ingest_indicator_landing.sql")
+    sql["max_drawdown_by_symbol"] = over_models("max_drawdown_by_symbol.sql", stg_stock_prices="stg_stock_prices.sql")
+    sql["indicators_known_at_trade_date"] = over_models("indicators_known_at_trade_date.sql",
+                                                        stg_econ_indicators="stg_econ_indicators.sql")
+    sql["sector_indicator_correlation"] = over_models(
+        "sector_indicator_correlation.sql", fct_daily_prices="fct_daily_prices.sql",
+        fct_econ_readings="fct_econ_readings.sql", dim_company="dim_company.sql")
     return sql
