@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests.conftest import rows_of
 from tidemark import schemas
 from tidemark.operators import incremental as inc
+from tidemark.plans import company
 from tidemark.plans.incremental import PRICES, READINGS, extend, first_run_table, repair, replay_incremental_readings
+from tidemark.sources.fact_store import FactTable
 from tidemark.streaming import jobs
 from tidemark.streaming.keyed import KeyedTable
 
@@ -83,3 +85,16 @@ def test_a_batch_stopped_before_its_commit_loses_nothing(spark, tmp_path, monkey
     assert rows_of(run()) == rows_of(PRICES.metrics(PRICES.stage(bars)))
     latest = jobs.latest_table(spark, str(tmp_path / "run" / "latest"), PRICES, 4)
     assert rows_of(latest.read()) == rows_of(bars)
+
+
+def test_stored_company_history_keeps_what_one_refresh_saw(spark, tmp_path):
+    history = FactTable(spark, str(tmp_path / "snap"), schemas.SNAP_COMPANY)
+    days = [dt.datetime(2026, 1, d, 18) for d in (1, 2, 3, 4)]
+    for at, sector in zip(days, ("Energy", "Tech", "Energy", "Energy"), strict=True):
+        seed = spark.createDataFrame([("AAA", "A", sector, None, None), ("BBB", "B", None, None, None)],
+                                     schemas.COMPANIES)
+        company.extend_history(history, seed, at)
+    versions = history.read().orderBy("symbol", "valid_from").collect()
+    assert [(r.symbol, r.sector, r.valid_from, r.valid_to) for r in versions] == [
+        ("AAA", "Energy", days[0], days[1]), ("AAA", "Tech", days[1], days[2]), ("AAA", "Energy", days[2], None),
+        ("BBB", None, days[0], None)]

@@ -72,14 +72,29 @@ def history_with_seed(seed_runs: DataFrame, seed: DataFrame,
                       as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Replay the past runs, then apply the current seed at `as_of` (rejected unless later)."""
     applied, skipped_runs = scd2.consolidate(seed_runs)
-    history = scd2.replay_states(applied)
+    history, skipped_now = apply_seed(scd2.replay_states(applied), seed, as_of)
+    return history, skipped_runs.unionByName(skipped_now)
+
+
+def apply_seed(history: DataFrame, seed: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The history after the seed of `as_of` (rejected unless later), and the skipped symbols."""
     current = seed.withColumn("run_at", ntz_literal(as_of))
     state, skipped_now = scd2.consolidate(current)
     started = scd2.latest_open_start(history)
     if started is not None and not as_of > started:
         raise ValueError(f"snapshot time {as_of} is not after the open versions' start {started}")
-    return (scd2.snapshot(history, state.drop("run_at"), as_of),
-            skipped_runs.unionByName(skipped_now))
+    return scd2.snapshot(history, state.drop("run_at"), as_of), skipped_now
+
+
+def extend_history(stored: FactTable, seed: DataFrame, as_of: dt.datetime) -> None:
+    """Carry a stored history on by one seed, so a change that only one refresh saw stays in it.
+
+    The symbols skipped for differing lines are reported next to the table, by time.
+    """
+    run = as_of.strftime("%Y%m%dT%H%M%S")
+    history, skipped = apply_seed(stored.read(), seed, as_of)
+    skipped.write.mode("overwrite").parquet(f"{stored.path}_skipped/{run}")
+    stored.write_base(history, key=run)
 
 
 def snapshot_history(spark: SparkSession, root: str,
