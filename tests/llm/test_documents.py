@@ -94,6 +94,21 @@ def test_passages_are_cut_from_all_but_the_first_document(spark):
     assert [rows[4 + i].text for i in range(5)] == ODD[:5]
 
 
+def test_passages_starting_inside_a_sentence_and_loops_are_cut(spark):
+    rng = random.Random(8)
+    river = "under an old stone bridge the river runs past many narrow gardens and dark mills down".split()
+    passage = " ".join(rng.choice(river) + rng.choice(["", "s", "ed"]) for _ in range(55))
+    own = [words(rng, 60) for _ in range(3)]
+    loop = "of " * 300
+    capitals = [" ".join(f"{rng.choice('ABCDEFG')}{rng.randrange(400)}" for _ in range(80)) for _ in range(40)]
+    texts = [f"{own[0]} {passage} {own[0]}", f"{own[1]} {passage} {own[2]}", loop, loop + "end", *capitals]
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeats(documents(spark, texts)).collect()}
+    left = rows[1].text.split()
+    assert set(own[1].split() + own[2].split()) <= set(left) and len(left) < 120 + 20
+    assert len(rows[3].text.split()) < 20
+    assert all(rows[4 + i].text == text for i, text in enumerate(capitals))
+
+
 def test_leaks_with_other_values_are_found_only_if_consistent(spark):
     items = spark.createDataFrame(
         [(1, "Tom Baker has 3 apples and buys 4 kg of pears, then Tom gives 3 to her friend Joe today."),

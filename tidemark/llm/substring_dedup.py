@@ -1,8 +1,8 @@
 """Remove passages that other documents had first.
 
-Texts are cut into units at line breaks, punctuation and capitalised words, so a
-passage pasted into the middle of a line still gives units of its own.  Units are
-normalised and hashed.  All units with equal digests form a group across the corpus.  The
+Texts are cut into units at line breaks, punctuation and capitalised words.  Long sentences are
+also cut between certain letters and before doubled words, so a passage that starts or ends inside a sentence
+still gives units of its own, wherever it is pasted.  Units are normalised and hashed.  All units with equal digests form a group across the corpus.  The
 one in the document of the lowest id stays, and the others are repeats.  Single short
 sentences recur by chance, so only unbroken runs of repeats with many words are removed.
 """
@@ -23,8 +23,8 @@ from tidemark.llm.scratch import stored
 from tidemark.sources.tables import read_table
 
 #: A run of repeated units is removed from this many words on.
-MIN_WORDS = 40
-_BREAK = re.compile(r"\n|(?<=[.!?,;:])\s|\s(?=[A-ZÀ-ÖØ-Þ])")
+MIN_WORDS = 30
+_BREAK = re.compile(r"\n|(?<=[.!?,;:])\s|\s(?=[A-ZÀ-ÖØ-Þ][a-zß-ÿ])|(?<=[dnryDNRY])\s(?=[a-mA-M])|\s(?=(\S+)\s\1\s)")
 _REMOVED = "struct<text:string,removed:array<struct<start:int,end:int>>>"
 
 
