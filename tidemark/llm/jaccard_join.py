@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from xxhash import xxh64_intdigest
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.scratch import shipped, stored
+from tidemark.llm.scratch import freed, shipped, stored
 from tidemark.sources.tables import read_table
 
 #: Documents compared by one task with each other.
@@ -214,7 +214,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     given = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
     run, schema = _part_rows(width, percent)
-    rows = given.mapInArrow(run, schema)
+    rows = given.mapInArrow(lambda batches: freed(run(batches)), schema)
     first = F.min("doc_id").over(Window.partitionBy("key", F.col("hub").isNull() & F.col("n").isNull())
                                  .orderBy("doc_id"))
     found = stored(rows.withColumn("first", first)

@@ -22,6 +22,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.scratch import freed
 from tidemark.sources.tables import read_table
 
 #: SentencePiece writes a blank as this character.
@@ -156,7 +157,7 @@ def encoded(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model)
-        for batch in batches:
+        for batch in freed(batches):
             found = [ids for at in range(0, len(batch), AT_ONCE) for ids in encoder.encode(batch[at:at + AT_ONCE].to_pylist())]
             ends = np.cumsum([0] + [len(ids or b"") // 4 for ids in found]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
@@ -170,7 +171,7 @@ def decoded(token_ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model)
-        for batch in batches:
+        for batch in freed(batches):
             values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
             yield pa.array([encoder.decode(values[a:b]) if valid else None for a, b, valid in
                             zip(ends[:-1], ends[1:], batch.is_valid().to_pylist(), strict=True)], pa.string())

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.scratch import freed
 from tidemark.sources.tables import read_table
 
 WORD_BUCKETS = 1 << 15
@@ -160,7 +161,7 @@ def quality_score(model: FactorisationMachine, text: Column) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in freed(batches):
             yield pd.Series(np.concatenate([np.zeros(0)] + [
                 shared.score(batch.iloc[i:i + 500].to_list()) for i in range(0, len(batch), 500)]))
 

@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import new_run_dir
 
+Batch = TypeVar("Batch")
+
+
+def freed(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The batches of a Python task; at its end Arrow's spare memory goes back to the system.
+
+    Spark reuses its Python workers, so what each job leaves in the pool would add up.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet under the shared folder and read it back.

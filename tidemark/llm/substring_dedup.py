@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tidemark.llm.scratch import stored
+from tidemark.llm.scratch import freed, stored
 from tidemark.sources.tables import read_table
 
 #: A run of repeated units is removed from this many words on.
@@ -64,11 +64,12 @@ def _unit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 2000):
             rank, text_key, texts = whole.slice(at, 2000).columns
-            digests = [[xxh64_intdigest(" ".join(words)) for _, _, words in units(t or "")] for t in texts.to_pylist()]
+            digests = [np.fromiter((xxh64_intdigest(" ".join(words)) for _, _, words in units(t.as_py() or "")), np.uint64)
+                       for t in texts]
             sizes = [len(d) for d in digests]
             if not sum(sizes):
                 continue
-            digest = np.concatenate([np.array(d, np.uint64) for d in digests]).view(np.int64)
+            digest = np.concatenate(digests).view(np.int64)
             owner = [np.repeat(c.to_numpy(zero_copy_only=False), sizes) for c in (rank, text_key)]
             unit = np.concatenate([np.arange(n) for n in sizes])
             order = np.lexsort((unit, owner[1], owner[0], digest))
@@ -93,7 +94,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     text_key = F.xxhash64("text")
     given = docs.select(rank.alias("rank"), text_key.alias("text_key"), F.col("text").cast("string"))
-    rows = given.mapInArrow(_unit_rows, "digest long, rank long, text_key long, unit int, again boolean")
+    rows = given.mapInArrow(lambda batches: freed(_unit_rows(batches)), "digest long, rank long, text_key long, unit int, again boolean")
     place = F.struct("rank", "text_key", "unit")
     first = F.first(place).over(Window.partitionBy("digest", "again").orderBy("rank", "text_key", "unit"))
     repeats = stored(rows.withColumn("first", first).where(F.col("again") | (F.col("first") != place))
