@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from tests.conftest import data_dir
 from tidemark.operators.incremental import lookback
-from tidemark.plans import models
+from tidemark.plans import models, reports
 from tidemark.sources import tables
 
 
@@ -31,3 +33,10 @@ def test_projection_prunes_the_scan(spark):
     raw = tables.stock_prices(spark, data_dir("sf0.01")).select("symbol", "date")
     text = plan_text(raw.distinct())
     assert "ReadSchema: struct<symbol:string,date:date>" in text
+
+
+@pytest.mark.parametrize(("job", "shuffles"), [(reports.duplicate_load_summary, 2), (reports.revised_bars, 1),
+                                               (reports.revised_observations, 1)])
+def test_reports_on_repeats_shuffle_raw_rows_once(spark, job, shuffles):
+    text = plan_text(job(spark, data_dir("sf0.01")))
+    assert text.count("Exchange hashpartitioning") == shuffles

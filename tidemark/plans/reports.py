@@ -34,7 +34,8 @@ def _staged_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_load_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = tables.stock_prices(spark, root)
+    # one shuffle on the bar serves the three finer groupings
+    raw = tables.stock_prices(spark, root).repartition("symbol", "date")
     rows = raw.groupBy(*schemas.columns(schemas.STOCK_PRICES)).agg(F.count(F.lit(1)).alias("copies"))
     tuples = rows.groupBy("symbol", "date", *BAR_VALUES).agg(
         F.sum("copies").alias("raw"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -49,7 +50,7 @@ def duplicate_load_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revised_bars(spark: SparkSession, root: str) -> DataFrame:
-    raw = tables.stock_prices(spark, root)
+    raw = tables.stock_prices(spark, root).repartition("symbol", "date")
     tuples = raw.groupBy("symbol", "date", *BAR_VALUES).agg(
         F.min("extract_date").alias("first_extract"), F.max("extract_date").alias("last_extract"))
     return (tuples.groupBy("symbol", "date").agg(
@@ -65,7 +66,7 @@ def revised_observations(spark: SparkSession, root: str) -> DataFrame:
     The kept value is the greatest (loaded_at, extract_date, value), NULL lowest,
     exactly as staging orders rows, so no join back to the staged table is needed.
     """
-    raw = tables.econ_indicators(spark, root)
+    raw = tables.econ_indicators(spark, root).repartition("series_id", "date")
     per_value = raw.groupBy("series_id", "date", "value").agg(
         F.min("extract_date").alias("first_extract"), F.max("extract_date").alias("last_extract"),
         F.max(F.struct("loaded_at", "extract_date")).alias("latest"))
