@@ -86,6 +86,10 @@ def test_pieces_equal_the_models_own_encoder(model):
 
 
 def test_encoding_documents(spark, model):
-    rows = {r.doc_id: r for r in piece_encoding.encode_texts(documents(spark, [None, "", "Hello world", "Hello world"]), model).collect()}
+    ids = piece_encoding.encode_texts(documents(spark, [None, "", "Hello world", "Hello world", "▁"]), model)
+    rows = {r.doc_id: r for r in ids.collect()}
     assert rows[0].token_ids is None and rows[1].token_ids == [] and rows[2].token_ids == rows[3].token_ids
-    assert all(r.lossless for r in rows.values())
+    assert all(rows[i].lossless for i in range(4))
+    assert not rows[4].lossless
+    back = {r.doc_id: r.text for r in ids.select("doc_id", piece_encoding.decoded(ids.token_ids, model).alias("text")).collect()}
+    assert back == {0: None, 1: "", 2: "Hello world", 3: "Hello world", 4: " "}

@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,16 +153,32 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def _piece_ids(encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    found = [ids for at in range(0, len(texts), AT_ONCE) for ids in encoder.encode(texts[at:at + AT_ONCE].to_pylist())]
+    ends = np.cumsum([0] + [len(ids or b"") // 4 for ids in found]).astype(np.int32)
+    values = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([ids is None for ids in found], pa.bool_()))
+
+
+def _texts(encoder: PieceEncoder, ids: pa.ListArray) -> pa.Array:
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    return pa.array([encoder.decode(values[a:b]) if valid else None for a, b, valid in
+                     zip(ends[:-1], ends[1:], ids.is_valid().to_pylist(), strict=True)], pa.string())
+
+
 def encoded(text: Column, model: bytes) -> Column:
-    """Piece ids of a text; none for an empty text, null for a null one."""
-    @F.arrow_udf("array<int>")
+    """struct(token_ids, lossless): a text's piece ids, and whether decoding gives it back.
+
+    An empty text has no ids and a null one null.  Both come from one Python step, since with two
+    every task would hold two Python workers.
+    """
+    @F.arrow_udf("struct<token_ids:array<int>,lossless:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model)
         for batch in freed(batches):
-            found = [ids for at in range(0, len(batch), AT_ONCE) for ids in encoder.encode(batch[at:at + AT_ONCE].to_pylist())]
-            ends = np.cumsum([0] + [len(ids or b"") // 4 for ids in found]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids or b"" for ids in found), np.int32))
-            yield pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([ids is None for ids in found]))
+            ids = _piece_ids(encoder, batch)
+            same = pc.fill_null(pc.equal(_texts(encoder, ids), batch.cast(pa.string())), True)
+            yield pa.StructArray.from_arrays([ids, same], names=["token_ids", "lossless"])
 
     return encode(text)
 
@@ -172,9 +189,7 @@ def decoded(token_ids: Column, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(model)
         for batch in freed(batches):
-            values, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([encoder.decode(values[a:b]) if valid else None for a, b, valid in
-                            zip(ends[:-1], ends[1:], batch.is_valid().to_pylist(), strict=True)], pa.string())
+            yield _texts(encoder, batch)
 
     return decode(token_ids)
 
@@ -185,9 +200,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     A text that itself holds the model's sign for a blank isn't given back exactly.  A null text has
     null ids.  Repeated rows are encoded each.
     """
-    return (docs.select("doc_id", "text", encoded(F.col("text"), model).alias("token_ids"))
-            .select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
-                    decoded(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("lossless")))
+    return (docs.select("doc_id", encoded(F.col("text"), model).alias("done"))
+            .select("doc_id", "done.token_ids", F.size("done.token_ids").alias("n_tokens"), "done.lossless"))
 
 
 def encode_documents(spark, root: str) -> DataFrame:
