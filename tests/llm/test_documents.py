@@ -109,6 +109,32 @@ def test_passages_starting_inside_a_sentence_and_loops_are_cut(spark):
     assert all(rows[4 + i].text == text for i, text in enumerate(capitals))
 
 
+def test_text_of_units_known_from_several_documents_stays(spark):
+    rng = random.Random(4)
+    goods = [f"g{i}, " for i in range(60)]
+    lists = ["".join(rng.sample(goods, 40)) + words(rng, 5) for _ in range(30)]
+    shared = "".join(goods[:45])
+    texts = [*lists, f"{words(rng, 40)}. {shared}{words(rng, 40)}", f"{words(rng, 40)}. {shared}{words(rng, 40)}"]
+    rows = {r.doc_id: r for r in substring_dedup.remove_repeats(documents(spark, texts)).collect()}
+    assert all(rows[i].text == text for i, text in enumerate(texts[:-1]))
+    (cut,) = rows[31].removed
+    assert texts[31][cut.start:cut.end].strip() == shared.strip()
+
+
+def test_runs_cover_a_shared_passage_to_its_ends():
+    rng = random.Random(6)
+    for _ in range(200):
+        n_words = np.array([rng.choice([1, 2, 5, 14, 33]) for _ in range(rng.randrange(1, 20))])
+        text_of = np.sort([rng.randrange(3) for _ in n_words])
+        first, last = substring_dedup.unit_runs(text_of, n_words, 30)
+        assert all(text_of[a] == text_of[b] and n_words[a:b + 1].sum() >= 30 for a, b in zip(first, last, strict=True))
+        for a in range(len(n_words)):
+            for b in range(a, len(n_words)):
+                inside = [range(x, y + 1) for x, y in zip(first, last, strict=True) if a <= x and y <= b]
+                if text_of[a] == text_of[b] and n_words[a:b + 1].sum() >= 30:
+                    assert set().union(*inside) == set(range(a, b + 1))
+
+
 def test_leaks_with_other_values_are_found_only_if_consistent(spark):
     items = spark.createDataFrame(
         [(1, "Tom Baker has 3 apples and buys 4 kg of pears, then Tom gives 3 to her friend Joe today."),
