@@ -150,6 +150,17 @@ def test_leaks_with_other_values_are_found_only_if_consistent(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(2, 10))
 
 
+def leaks(spark, items, texts):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.same_values for r in decontamination.find_leaks(documents(spark, texts), items).collect()}
+
+
+def test_leaks_with_other_names_at_sentence_starts_are_found(spark):
+    ann = "Ann has 5 red apples and buys 3 more. Ann eats 2 of them. How many apples does Ann have now?"
+    texts = [ann.replace("Ann", "Bob"), ann.replace("Ann", "Mary Ann"), "Question\n" + ann]
+    assert leaks(spark, [ann], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")

@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from tidemark.llm.scratch import shipped, stored
 from tidemark.sources.tables import read_table
 
+#: Words that start sentences and aren't names.
+STARTS = """a after all also although and any are as at because before both but by can could did do does during each every
+find first for from given has have he her here his how however i if in is it its let many most my no not now of on one
+only or other our she should since so some suppose that the their then there these they this those to two under until
+was we were what when where which while who whose why with would yes you your
+aber alle als am an auf aus bei bevor da damit dann das dass dem den der des die diese dieser dieses ein eine einem einen
+einer er es für hat ich ihr im ist jede jeder jedes kann man mit nach nicht noch nun ob oder sein seine sie sind und unter
+von vor wann warum welche welcher welches wenn wer wie wir wo zu zum zur zwei
+à après au aux avant avec ce ces cette chaque comment dans de donc du elle elles en est et il ils je la le les leur mais
+nous où par pour pourquoi quand que quel quelle quelles quels qui sa ses si son sur tous un une vous
+al antes cada como cómo con cuando cuándo cuánto cuánta cuántos cuántas del después dónde el ella ellos ese esta este hay
+las los para pero por qué quien quién se sin su sus también tiene todos y yo"""
+_NAME = (rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}=])(?!(?:{'|'.join(sorted({w.capitalize() for w in STARTS.split()}))})(?!\p{{L}}))"
+         r"(?:\p{Lu}\p{Ll}\p{L}*|(?<=[\p{Ll},]\s)\p{Lu}\p{L}*)")
 UNITS = "kg|g|mg|km|m|cm|mm|mi|ft|in|lb|oz|l|ml|h|hr|hrs|min|s|sec|ms|mph|kmh|usd|eur|percent"
 #: Words in a window.  Items with fewer words can't be told from chance and aren't searched.
 WINDOW = 8
@@ -27,12 +41,14 @@ MIN_COVER = 0.5
 def template_words(text: Column) -> Column:
     """The words of a text, with `<num=5>`, `<unit=kg>` or `<name=ann>` where a value stands.
 
-    A name is a capitalised word inside a sentence.  Punctuation and case don't matter.
+    Capitalised words are names, also at the start of a sentence, unless they are common there.
+    Names side by side are one value.  Punctuation and case don't matter otherwise.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), "[<>=]", " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{Ll},]\s)\p{Lu}[\p{L}]*", "<name=$0>")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), "[<>={}]", " ")
     marked = F.regexp_replace(marked, r"\d+(?:[.,:/]\d+)*", "<num=$0>")
     marked = F.regexp_replace(marked, rf"(<num=[^>]*>)\s?((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", "$1 <unit=$2>")
+    marked = F.regexp_replace(F.regexp_replace(marked, _NAME, "{$0}"), r"\}\s+\{", "=")
+    marked = F.replace(F.replace(marked, F.lit("{"), F.lit("<name=")), F.lit("}"), F.lit(">"))
     plain = F.regexp_replace(marked, r"[^\p{L}\p{N}\s<>=.,:/]+|(?<!\d)[.,:/]+|[.,:/]+(?!\d)", "")
     return F.split(F.trim(F.regexp_replace(F.lower(plain), r"\s+", " ")), " ")
 
