@@ -161,6 +161,13 @@ def test_leaks_with_other_names_at_sentence_starts_are_found(spark):
     assert leaks(spark, [ann], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
 
 
+def test_leaks_with_a_word_more_or_fewer_are_found(spark):
+    rng = random.Random(2)
+    item = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(39)] + ["12"]
+    texts = [" ".join([*item[:20], "really", *item[20:]]), " ".join([*item[:20], *item[21:]]), " ".join(item[:20])]
+    assert leaks(spark, [" ".join(item)], texts) == {(0, 0): True, (1, 0): True}
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")

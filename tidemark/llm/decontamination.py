@@ -2,14 +2,14 @@
 
 Numbers, units and names become typed placeholders, in documents and benchmark items alike.
 Every window of eight words of such a template is hashed, and documents are joined with items
-on these hashes.  Where the windows of a document cover enough of an item at one alignment,
-the values behind the placeholders are compared: one value of the item must
+on these hashes.  Where the windows of a document cover enough of an item, with a few words more or
+fewer in between, the values behind the placeholders are compared: one value of the item must
 always stand for the same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.scratch import shipped, stored
@@ -36,6 +36,8 @@ WINDOW = 8
 MIN_REAL_WORDS = 4
 #: Share of an item's windows that a document must have.
 MIN_COVER = 0.5
+#: A copy's parts may be moved against each other by so many words.
+MAX_DRIFT = 8
 
 
 def template_words(text: Column) -> Column:
@@ -83,6 +85,44 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return counted.join(counted.groupBy("item_id").agg(F.count(F.lit(1)).alias("in_item")), "item_id")
 
 
+def _alignments(found: DataFrame) -> DataFrame:
+    """Ways to lay an item over a document: `parts` with a shift and the item's windows found there.
+
+    Each shift counts alone and with those near it, which add the windows that it lacks.
+    """
+    part = F.struct("shift", "windows")
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    by_distance = F.array_sort(F.transform("near", lambda p: F.struct(
+        F.abs(p["shift"] - F.col("shift")).alias("far"), p["shift"].alias("shift"), p["windows"].alias("windows"))))
+    joined = F.aggregate(by_distance, F.array().cast("array<struct<shift:int,windows:array<int>>>"), lambda parts, p: F.concat(
+        parts, F.array(F.struct(p["shift"].alias("shift"), F.array_except(p["windows"], F.flatten(parts["windows"])).alias("windows")))))
+    ways = F.array(F.array(part), F.filter(joined, lambda p: F.size(p["windows"]) > 0))
+    return (found.withColumn("near", F.collect_list(part).over(near))
+            .select("doc_id", "item_id", "in_item", "shift", F.explode(F.array_distinct(ways)).alias("parts"))
+            .withColumn("hits", F.size(F.flatten("parts.windows")))
+            .where(F.col("hits") >= MIN_COVER * F.col("in_item")))
+
+
+def _value_pairs() -> Column:
+    """Distinct pairs of an item's value and the document's, each part compared at its own shift.
+
+    A name at the item's end may have joined a capitalised word outside the item, and doesn't count then.
+    """
+    def of_part(p: Column) -> Column:
+        start = F.array_min(p["windows"])
+        asked = F.slice("words", start + 1, F.array_max(p["windows"]) + WINDOW - start)
+        return F.transform(asked, lambda w, i: F.struct(
+            w.alias("asked"), F.get("said", start + p["shift"] + i).alias("said"),
+            (start + i).isin(0, F.size("words") - 1).alias("at_end")))
+
+    def counts(p: Column) -> Column:
+        longer = F.size(F.split(p["said"], "=")) > F.size(F.split(p["asked"], "="))
+        return (p["asked"].contains("=") & (without_value(p["asked"]) == without_value(p["said"])) & ~(p["at_end"] & longer))
+
+    pairs = F.filter(F.flatten(F.transform("parts", of_part)), counts)
+    return F.array_distinct(F.transform(pairs, lambda p: F.struct(p["asked"].alias("asked"), p["said"].alias("said"))))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -100,22 +140,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     given = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     windows = (template_windows(given.select("doc_id", template_words(F.col("text")).alias("words")))
                .select("doc_id", F.posexplode_outer("windows").alias("at", "hash")))
-    likely = stored(
-        windows.join(known, "hash")
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.count(F.lit(1)).alias("hits"), F.first("in_item").alias("in_item"))
-        .where(F.col("hits") >= MIN_COVER * F.col("in_item")), "leak-candidates")
+    found = (windows.join(known, "hash")
+             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+             .agg(F.collect_set("item_at").alias("windows"), F.first("in_item").alias("in_item")))
+    likely = stored(_alignments(found), "leak-candidates")
 
     texts = given.join(shipped(likely), "doc_id").select(
-        "doc_id", "item_id", "shift", "hits", "in_item", template_words(F.col("text")).alias("said"))
-    beyond, ahead = F.greatest(F.col("shift"), F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    both = F.zip_with(F.slice("words", ahead + 1, F.size("words")), F.slice("said", beyond + 1, F.size("words") - ahead),
-                      lambda a, b: F.struct(a.alias("asked"), b.alias("said")))
-    values = F.filter(both, lambda p: p["asked"].contains("=") & (without_value(p["asked"]) == without_value(p["said"])))
-    checked = (texts.join(items, "item_id").withColumn("values", F.array_distinct(values))
+        "doc_id", "item_id", "shift", "parts", "hits", "in_item", template_words(F.col("text")).alias("said"))
+    checked = (texts.join(items, "item_id").withColumn("values", _value_pairs())
                .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"])))))
     return (checked.groupBy("doc_id", "item_id")
-            .agg(F.min("shift").alias("at_word"), F.max(F.least(F.lit(1.0), F.col("hits") / F.col("in_item"))).alias("cover"),
+            .agg(F.min("shift").alias("at_word"), F.max(F.col("hits") / F.col("in_item")).alias("cover"),
                  F.max(F.forall("values", lambda p: p["asked"] == p["said"])).alias("same_values")))
 
 
