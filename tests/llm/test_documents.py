@@ -168,6 +168,12 @@ def test_leaks_with_a_word_more_or_fewer_are_found(spark):
     assert leaks(spark, [" ".join(item)], texts) == {(0, 0): True, (1, 0): True}
 
 
+def test_each_item_of_a_template_is_compared_by_its_own_values(spark):
+    item = "a farmer sells {} eggs on the first day and then another {} eggs on the day after that"
+    items = [item.format(5, 5), item.format(5, 3), item.format(7, 4)]
+    assert leaks(spark, items, [items[1]]) == {(0, 1): True, (0, 2): False}
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")

@@ -77,12 +77,12 @@ def template_windows(texts: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """hash, item_id, item_at and the number of windows that count in the item."""
+    """hash, template, item_at and the number of windows that count in the template."""
     real = F.transform(F.col("words"), lambda w: (~F.startswith(w, F.lit("<"))).cast("int"))
-    rows = template_windows(items).select("item_id", real.alias("real"), F.posexplode_outer("windows").alias("item_at", "hash"))
+    rows = template_windows(items).select("template", real.alias("real"), F.posexplode_outer("windows").alias("item_at", "hash"))
     inside = F.aggregate(F.slice("real", F.col("item_at") + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b)
-    counted = rows.where(inside >= MIN_REAL_WORDS).select("hash", "item_id", "item_at")
-    return counted.join(counted.groupBy("item_id").agg(F.count(F.lit(1)).alias("in_item")), "item_id")
+    counted = rows.where(inside >= MIN_REAL_WORDS).select("hash", "template", "item_at")
+    return counted.join(counted.groupBy("template").agg(F.count(F.lit(1)).alias("in_item")), "template")
 
 
 def _alignments(found: DataFrame) -> DataFrame:
@@ -91,14 +91,14 @@ def _alignments(found: DataFrame) -> DataFrame:
     Each shift counts alone and with those near it, which add the windows that it lacks.
     """
     part = F.struct("shift", "windows")
-    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
+    near = Window.partitionBy("doc_id", "template").orderBy("shift").rangeBetween(-MAX_DRIFT, MAX_DRIFT)
     by_distance = F.array_sort(F.transform("near", lambda p: F.struct(
         F.abs(p["shift"] - F.col("shift")).alias("far"), p["shift"].alias("shift"), p["windows"].alias("windows"))))
     joined = F.aggregate(by_distance, F.array().cast("array<struct<shift:int,windows:array<int>>>"), lambda parts, p: F.concat(
         parts, F.array(F.struct(p["shift"].alias("shift"), F.array_except(p["windows"], F.flatten(parts["windows"])).alias("windows")))))
     ways = F.array(F.array(part), F.filter(joined, lambda p: F.size(p["windows"]) > 0))
     return (found.withColumn("near", F.collect_list(part).over(near))
-            .select("doc_id", "item_id", "in_item", "shift", F.explode(F.array_distinct(ways)).alias("parts"))
+            .select("doc_id", "template", "in_item", "shift", F.explode(F.array_distinct(ways)).alias("parts"))
             .withColumn("hits", F.size(F.flatten("parts.windows")))
             .where(F.col("hits") >= MIN_COVER * F.col("in_item")))
 
@@ -128,26 +128,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `at_word` is where the item would start, `cover` the share of its windows found, and
     `same_values` tells a plain copy from one with other numbers or names.  Items with
-    equal templates are searched as the one of the lowest id.  Null and empty texts,
+    equal templates are searched once, and the values of each are compared.  Null and empty texts,
     documents without doc_id and items without item_id match nothing; repeated rows give one result.
     """
-    items = (benchmark.where("item_id IS NOT NULL").select("item_id", template_words(F.col("text")).alias("words"))
-             .groupBy(F.transform("words", without_value).alias("template"))
-             .agg(F.min_by("words", "item_id").alias("words"), F.min("item_id").alias("item_id")))
-    items = stored(items.select("item_id", "words"), "benchmark-items")
-    known = stored(_item_windows(items), "benchmark-windows")
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", template_words(F.col("text")).alias("words"))
+    items = stored(items.withColumn("template", F.xxhash64(F.transform("words", without_value))), "benchmark-items")
+    known = stored(_item_windows(items.groupBy("template").agg(F.first("words").alias("words"))), "benchmark-windows")
 
     given = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     windows = (template_windows(given.select("doc_id", template_words(F.col("text")).alias("words")))
                .select("doc_id", F.posexplode_outer("windows").alias("at", "hash")))
     found = (windows.join(known, "hash")
-             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+             .groupBy("doc_id", "template", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("item_at").alias("windows"), F.first("in_item").alias("in_item")))
     likely = stored(_alignments(found), "leak-candidates")
 
     texts = given.join(shipped(likely), "doc_id").select(
-        "doc_id", "item_id", "shift", "parts", "hits", "in_item", template_words(F.col("text")).alias("said"))
-    checked = (texts.join(items, "item_id").withColumn("values", _value_pairs())
+        "doc_id", "template", "shift", "parts", "hits", "in_item", template_words(F.col("text")).alias("said"))
+    checked = (texts.join(items, "template").withColumn("values", _value_pairs())
                .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"])))))
     return (checked.groupBy("doc_id", "item_id")
             .agg(F.min("shift").alias("at_word"), F.max(F.col("hits") / F.col("in_item")).alias("cover"),
