@@ -222,6 +222,17 @@ def test_rules_keep_prose_and_drop_symbols(spark):
     assert tuple(rows[13][m] for m in quality_rules.MEASURES) == (4, 10, 1, 1, 0)
 
 
+def test_rules_keep_prose_in_every_language_of_the_corpus(spark):
+    rng = random.Random(5)
+    english, russian = "the of and to a river house walks over green hills slowly", "и в не на что река дом идёт через зелёные холмы медленно"
+    texts = [" ".join(rng.choice(words.split()) for _ in range(150)) for words in [english] * 8 + [russian] * 8]
+    texts += ["".join(rng.choices("的一是不了人我在有他这为之大来以个中上们", k=400)) for _ in range(8)]
+    texts += [" ".join(f"%%{rng.randrange(9**6)}##|" for _ in range(150))]
+    langs = ["en"] * 8 + ["ru"] * 8 + ["zh"] * 8 + ["ru"]
+    docs = spark.createDataFrame(list(zip(range(25), langs, texts, strict=True)), "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality_rules.apply_rules(docs).collect() if r.kept} == set(range(24))
+
+
 def test_shards_have_gapless_slots_and_growth_moves_rows_only_to_the_new_shard(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 9 = 0, NULL, repeat('é', id % 7)) AS text")
     rows = sharding.assign_shards(docs.union(docs.limit(5)), 16).collect()

@@ -2,18 +2,20 @@
 
 First come base rules on length and repetition.  A text that passes them is compared
 with references, one for each language, which are the median shares of character
-classes and of common words over all the corpus's texts that pass the base rules.  The Jensen-Shannon distance to the closest reference decides.  Short texts have
+classes and of common words over all the corpus's texts that pass the base rules.  For languages
+without a list of common words, the corpus's own most frequent ones serve.  The Jensen-Shannon distance to the closest reference decides.  Short texts have
 uneven word counts, so the word distance only counts from a minimum length on.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.scratch import stored
@@ -32,6 +34,11 @@ CHAR_CLASSES = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"
 WHITE_SPACE, SYMBOLS = CHAR_CLASSES[3], CHAR_CLASSES[5]
 _COLUMN = {w: i for i, w in enumerate(sorted({w for ws in COMMON_WORDS.values() for w in ws.split()}))}
 
+#: So many frequent words stand for a language that has no list.
+N_FREQUENT = 25
+#: Scripts without spaces: about a word of Chinese or Japanese, and of Thai, Lao, Burmese or Khmer.
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff]{1,2}|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,4}")
+
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 #: From this many words on, the spread of common words counts.
 MIN_WORDS_FOR_SPREAD = 120
@@ -55,19 +62,30 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def spaced(text: str) -> str:
+    """The text with spaces between words, also in scripts that have none."""
+    return text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)
+
+
+def shares(words: Iterable[str], column: Mapping[str, int], size: int) -> np.ndarray:
+    """The share of each word that has a column, and last that of all others."""
+    found = np.zeros(size + 1)
+    for at, n in Counter(map(column.get, words)).items():
+        found[-1 if at is None else at] = n
+    return found / max(1, found.sum())
+
+
 def measure(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
     """The base measures, the share of each character class and of each common word."""
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     counts = [len(raw) - len(raw.translate(None, kind)) for kind in CHAR_CLASSES]
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    words = raw.split()
+    apart = spaced(text)
+    words = raw.split() if apart is text else apart.encode("utf-8", "surrogatepass").split()
     measures = [len(words), len(text) - counts[3], counts[5], len(lines) - len(set(lines)), repeated_words(words)]
     chars = np.array([*counts, len(text) - sum(counts)], dtype=np.float64)
-    common = np.zeros(len(_COLUMN) + 1)
-    for column, n in Counter(map(_COLUMN.get, text.lower().split())).items():
-        common[-1 if column is None else column] = n
-    return measures, chars / max(1, chars.sum()), common / max(1, common.sum())
+    return measures, chars / max(1, chars.sum()), shares(apart.lower().split(), _COLUMN, len(_COLUMN))
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -80,36 +98,62 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (divergence(p) + divergence(np.broadcast_to(q, p.shape))) / 2))
 
 
+def frequent_words(docs: DataFrame) -> dict[str, dict[str, int]]:
+    """The words that most texts have, for each language without a list of common words."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter((lang, word) for lang, text in zip(batch["lang"], batch["text"], strict=True)
+                            for word in set(spaced(text).lower().split()))
+            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "word", "n"])
+
+    others = docs.where(~F.col("lang").isin(*COMMON_WORDS) & F.col("text").isNotNull())
+    counts = (others.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+              .mapInPandas(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    words: dict[str, dict[str, int]] = {}
+    for row in counts.withColumn("place", place).where(F.col("place") <= N_FREQUENT).collect():
+        words.setdefault(row["lang"], {})[row["word"]] = row["place"] - 1
+    return words
+
+
 def with_measures(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, the base measures and both distributions, one row per document."""
+    """doc_id, lang, the base measures and the distributions, one row per document.
+
+    `own` has the shares of frequent words where the language has no list of common words.
+    """
+    frequent = frequent_words(docs)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [measure(text) for text in batch["text"]]
             out = pd.DataFrame([m for m, _, _ in rows], columns=list(MEASURES), dtype="int64")
             out["chars"] = [c.astype(np.float32) for _, c, _ in rows]
             out["common"] = [c.astype(np.float32) for _, _, c in rows]
+            out["own"] = pd.Series([
+                shares(spaced(text or "").lower().split(), frequent[lang], N_FREQUENT).astype(np.float32)
+                if lang in frequent else None for lang, text in zip(batch["lang"], batch["text"], strict=True)], dtype=object)
             yield pd.concat([batch[["doc_id", "lang"]].reset_index(drop=True), out], axis=1)
 
     fields = ", ".join(f"{name} long" for name in MEASURES)
     given = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    return given.mapInPandas(run, f"doc_id long, lang string, {fields}, chars array<float>, common array<float>")
+    return given.mapInPandas(run, f"doc_id long, lang string, {fields}, chars array<float>, common array<float>, own array<float>")
 
 
 def references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Typical distributions of the texts of each known language that pass the base rules."""
+    """Typical distributions of the texts of each language that pass the base rules."""
     middle = [F.array(*[F.percentile_approx(F.get(name, F.lit(i)), 0.5, 1000) for i in range(size)]).alias(name)
-              for name, size in (("chars", len(CHAR_CLASSES) + 1), ("common", len(_COLUMN) + 1))]
-    rows = (measured.where(~F.col("base_failed") & F.col("lang").isin(*COMMON_WORDS))
-            .groupBy("lang").agg(*middle).collect())
-    return {r["lang"]: tuple(np.array(r[x]) / max(sum(r[x]), 1e-9) for x in ("chars", "common")) for r in rows}
+              for name, size in (("chars", len(CHAR_CLASSES) + 1), ("common", len(_COLUMN) + 1), ("own", N_FREQUENT + 1))]
+    rows = measured.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*middle).collect()
+    return {r["lang"]: tuple(np.array(r[x]) / max(sum(r[x]), 1e-9)
+                             for x in ("chars", "common" if r["lang"] in COMMON_WORDS else "own")) for r in rows}
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:
     """One row per document: its base measures, both distances and whether it is kept.
 
     Empty and null texts have no words and fail the base rules.  Distances are to
-    the closest language, whatever `lang` says, and null where the corpus has no text to
-    build a reference from; then only the base rules count.  Repeated rows are judged each.
+    the closest of the languages with a list of common words and the document's own.  They are null
+    where the corpus has no text to build a reference for that language from; then only the base rules count.  Repeated rows are judged each.
     """
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
@@ -128,11 +172,18 @@ def _judge(known: Mapping[str, tuple[np.ndarray, np.ndarray]]):
         for batch in batches:
             out = batch[["doc_id", *MEASURES, "base_failed"]].copy()
             out["char_distance"] = out["word_distance"] = np.nan
-            if known and len(batch):
-                chars, common = (np.stack(batch[name].to_list()).astype(np.float64) for name in ("chars", "common"))
-                far = np.array([[distance(chars, c), distance(common, w)] for c, w in known.values()])
+            langs = batch["lang"].to_numpy(dtype=object)
+            for lang in set(langs):
+                at = np.flatnonzero([x == lang if lang is not None else x is None for x in langs])
+                near = {x: r for x, r in known.items() if x == lang or x in COMMON_WORDS}
+                if not near or lang is not None and lang not in known:
+                    continue
+                chars, common = (np.stack(batch[name].iloc[at].to_list()).astype(np.float64) for name in ("chars", "common"))
+                own = common if lang is None or lang in COMMON_WORDS else np.stack(batch["own"].iloc[at].to_list()).astype(np.float64)
+                far = np.array([[distance(chars, c), distance(common if x in COMMON_WORDS else own, w)]
+                                for x, (c, w) in near.items()])
                 best = far.sum(axis=1).argmin(axis=0)
-                out["char_distance"], out["word_distance"] = far[best, :, np.arange(len(batch))].T
+                out.iloc[at, -2:] = far[best, :, np.arange(len(at))]
             yield out.astype({"char_distance": "Float64", "word_distance": "Float64"})
 
     return run
