@@ -29,6 +29,14 @@ def test_main_text_is_the_whole_article_and_nothing_else():
         "Short.\nLast paragraph here, also long enough to be content by itself.")
 
 
+@pytest.mark.parametrize("page", [
+    "<body><h1>{}</h1><p>{}</p><p>{}</p></body>", "<body><h1>{}</h1><div>{}</div><div>{}</div></body>",
+    "<body><div><h1>{}</h1><div><p>{}</p></div><div><p>{}</p></div></div><div class='footer'>Imprint</div></body>"])
+def test_pages_without_an_article_keep_all_blocks(page):
+    blocks = ["Title", "a long first part " * 70, "a shorter second part " * 14]
+    assert html_extraction.main_text(page.format(*blocks)) == "\n".join(b.strip() for b in blocks)
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", ""), (3, "u", "<nav>menu</nav>"), (4, "u", "plain"),
                                    (5, "u", "<p>" * 3000 + "deep")], "page_id long, url string, html string")

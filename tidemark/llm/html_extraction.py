@@ -2,8 +2,8 @@
 
 The standard library's parser streams a page's events into lines, one per block
 element.  Each line has a text-to-tag ratio.  The ratios are smoothed with a Gaussian
-and the lines above a threshold are content.  The element that holds most of the content
-is the region kept, whole, so short paragraphs and headings between long ones stay.
+and the lines above a threshold are content.  An article with most of the content, or
+else the smallest container of all content, is the region kept, whole, so short paragraphs and headings between long ones stay.
 Elements that announce themselves as menus, adverts, forms or comments never count.
 """
 
@@ -45,7 +45,7 @@ _ABOUT_LAYOUT = re.compile(r"(?:has|with|no|without|is)[-_]")
 SMOOTHING = 1.0
 #: Content lines reach this share of the page's mean ratio.
 THRESHOLD = 0.5
-#: The region holds at least this share of the content's characters.
+#: An article that holds at least this share of the content's characters is the region.
 MOST = 2 / 3
 
 
@@ -154,8 +154,10 @@ def main_text(html: str | None) -> str:
         while element >= 0:
             held[element] = held.get(element, 0) + size
             element = page.parents[element]
-    region = max(e for e, size in held.items() if size >= MOST * content.sum())
-    above = region
+    region = max(e for e, size in held.items() if size >= content.sum())
+    if region in {element for _, _, element, _ in lines}:  # a block of text, not what contains it
+        region = max(0, page.parents[region])
+    above = max(e for e, size in held.items() if size >= MOST * content.sum())
     while above >= 0:
         if page.names[above] in ("article", "main"):
             region = above
