@@ -184,6 +184,12 @@ def test_classifier_on_held_out_labels(spark):
     assert np.mean([r.predicted == 0 for r in held if r.quality == 0]) > 0.8
 
 
+def test_training_texts_stay_in_spark_tasks(spark, monkeypatch):
+    docs = documents(spark, [f"text {i} {'good' if i % 2 else 'bad'}" for i in range(30)])
+    monkeypatch.setattr(quality_classifier, "features", None)  # only here, not in the tasks
+    assert quality_classifier.fit_on_labels(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality")).word_weights.any()
+
+
 def test_scores_by_squares_equal_scores_by_pairs():
     model = quality_classifier.fit(["good words here", "bad ### ###", "fine text", "### bad"], [1, 0, 1, 0])
     buckets, starts, figures = quality_classifier.features(["some words ### here"])

@@ -94,10 +94,15 @@ class FactorisationMachine:
 
 
 def fit(texts: Sequence[str | None], labels: Sequence[int]) -> FactorisationMachine:
-    """Fit by gradient steps with per-weight rates.  Without both labels, every score is 0.5."""
+    """Fit on texts at hand."""
+    return fit_features(features(texts), labels)
+
+
+def fit_features(given: tuple[np.ndarray, np.ndarray, np.ndarray], labels: Sequence[int]) -> FactorisationMachine:
+    """Fit on what `features` gives, by gradient steps with per-weight rates.  Without both labels, every score is 0.5."""
     rng = np.random.default_rng(7)
     y = np.asarray(labels, dtype=float)
-    buckets, starts, figures = features(texts)
+    buckets, starts, figures = given
     model = FactorisationMachine(
         0.0, np.zeros(WORD_BUCKETS), np.zeros((WORD_BUCKETS, FACTORS)), np.zeros(N_FIGURES),
         np.zeros((N_FIGURES, FACTORS)), np.zeros(N_FIGURES), np.ones(N_FIGURES))
@@ -141,6 +146,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _feature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text's features in place of the text, which can be of any length."""
+    for batch in freed(batches):
+        buckets, starts, figures = features(batch["text"].to_list())
+        yield pd.DataFrame({"place": batch["place"], "quality": batch["quality"], "figures": list(figures),
+                            "buckets": [buckets[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]})
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MAX_FITTED) -> FactorisationMachine:
     """Fit on at most `most` labelled documents outside the held-out third.
 
@@ -151,8 +164,13 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = MAX_FITTED) ->
              .groupBy("doc_id").agg(F.min("quality").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text", "quality").toPandas())
-    return fit(rows["text"].to_list(), rows["quality"].to_list())
+            .select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int"), F.col("text").cast("string"))
+            .mapInPandas(_feature_rows, "place long, quality int, figures array<double>, buckets array<int>")
+            .orderBy("place").limit(most).toPandas())
+    buckets = [np.asarray(b, np.int64) for b in rows["buckets"]]
+    figures = np.array([np.asarray(f, float) for f in rows["figures"]]).reshape(-1, N_FIGURES)
+    return fit_features((np.concatenate([*buckets, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, buckets)]), figures),
+               rows["quality"].to_list())
 
 
 def quality_score(model: FactorisationMachine, text: Column) -> Column:
