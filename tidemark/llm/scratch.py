@@ -23,6 +23,13 @@ def freed(batches: Iterator[Batch]) -> Iterator[Batch]:
     pa.default_memory_pool().release_unused()
 
 
+def written(df: DataFrame, label: str) -> str:
+    """Write `df` as Parquet into a new folder under the shared one; the folder's path."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return path
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet under the shared folder and read it back.
 
@@ -30,9 +37,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     gives the planner the table's true size, so a later join broadcasts it
     exactly when it is small.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, label))
 
 
 #: Rows of a few numbers each that every executor can hold.
