@@ -43,9 +43,9 @@ JOINS = {LETTER: {WORD, BLANK, PAIR}, SHORT: {WORD, BLANK, PAIR, QUOTE}, LONG: {
          INNER: {SPACE}, OUTER: set(), OUTER_BLANK: set()}
 
 #: Characters of one scan block, and of the texts encoded together.
-BLOCK, AT_ONCE = 256, 2_000_000
+BLOCK, AT_ONCE = 256, 1_000_000
 #: Bytes of words that a task remembers; with more, it forgets them all before the next texts.
-REMEMBERED = 150_000_000
+REMEMBERED = 80_000_000
 #: Words of more bytes than this are merged by a heap.
 SHORT_WORD = 64
 #: The rank of a pair that is no token.
@@ -263,8 +263,8 @@ def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
 def encoded(text: Column, vocabulary: bytes) -> Column:
     """struct(token_ids, offsets, decoded) of a text.  A null text counts as empty.
 
-    `token_ids` and `offsets` are packed little-endian 32-bit and 64-bit integers, as readers of
-    training data map them into memory.  A token's offset is the byte of the text where it starts, so
+    `token_ids` and `offsets` are packed little-endian 32-bit integers, as readers of training data map
+    them into memory.  A token's offset is the byte of the text where it starts, so
     a part of the tokens can be traced to its place.  `decoded` are the bytes that the ids stand for.
     """
     @F.arrow_udf("struct<token_ids:binary,offsets:binary,decoded:binary>")
@@ -276,7 +276,7 @@ def encoded(text: Column, vocabulary: bytes) -> Column:
                 for packed in encoder.encode(group):
                     ids = np.frombuffer(packed, "<u4")
                     offsets = encoder.offsets(ids)
-                    rows.append((packed, offsets.astype("<i8").tobytes(), encoder.decode(ids, offsets)))
+                    rows.append((packed, offsets.astype("<u4").tobytes(), encoder.decode(ids, offsets)))
             yield pa.StructArray.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in range(3)],
                                              names=["token_ids", "offsets", "decoded"])
 
