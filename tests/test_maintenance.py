@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tidemark import schemas
 from tidemark.operators import incremental as inc
-from tidemark.plans import company
+from tidemark.plans import company, incremental
 from tidemark.plans.incremental import PRICES, READINGS, extend, first_run_table, repair, replay_incremental_readings
 from tidemark.sources.fact_store import FactTable
 from tidemark.streaming import jobs
@@ -98,3 +99,18 @@ def test_stored_company_history_keeps_what_one_refresh_saw(spark, tmp_path):
     assert [(r.symbol, r.sector, r.valid_from, r.valid_to) for r in versions] == [
         ("AAA", "Energy", days[0], days[1]), ("AAA", "Tech", days[1], days[2]), ("AAA", "Energy", days[2], None),
         ("BBB", None, days[0], None)]
+
+
+def test_an_undated_bar_does_not_move_the_first_runs_mark(spark, tmp_path):
+    cut = START + dt.timedelta(weeks=9)
+    raw = weekly_bars(spark, 12)  # two bars come with later extracts, and one with none
+    late = raw.where(F.col("date") == F.lit(START + dt.timedelta(weeks=11)))
+    raw = raw.unionByName(late.withColumns({"extract_date": F.lit(None).cast("date"), "date": F.date_add("date", 7)}))
+    raw.write.parquet(str(tmp_path / "stock_prices.parquet"))
+    weekly = monthly_readings(spark, 3)
+    weekly.write.parquet(str(tmp_path / "econ_indicators.parquet"))
+    marks = {r.fact: r.mark for r in incremental.high_water_mark(spark, str(tmp_path), cut).collect()}
+    assert marks["fct_daily_prices"] == cut
+    fact = incremental.fct_daily_prices_incremental(spark, str(tmp_path), cut)
+    assert fact.count() == 13
+    assert incremental.late_rows_dropped(spark, str(tmp_path), cut).count() == 0

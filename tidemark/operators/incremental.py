@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_run_rows(raw: DataFrame, cut: dt.date) -> DataFrame:
-    """The raw rows a run at `cut` saw: extract_date <= cut, or no extract date."""
-    return raw.where(F.col("extract_date").isNull() | (F.col("extract_date") <= F.lit(cut)))
+def first_run_rows(raw: DataFrame, cut: dt.date, undated: bool = True) -> DataFrame:
+    """The raw rows a run at `cut` saw: extract_date <= cut and, with `undated`, those without one.
+
+    Undated rows may be newer than the cut, and one of them is enough to move the mark to its date.
+    """
+    seen = F.col("extract_date") <= F.lit(cut)
+    return raw.where(seen | F.col("extract_date").isNull() if undated else seen)
 
 
 def high_water_mark(target: DataFrame, date_col: str):

@@ -1,8 +1,10 @@
 """Incremental runs of the fact tables, their diagnostics and their repair.
 
-A "first run" sees the raw rows extracted up to a cut date (and rows without an
-extract date); the second run sees everything.  The first run's fact is
-written to a fact table; the second run extends, merges into or repairs it.
+A "first run" sees the raw rows extracted up to a cut date; the second run sees
+everything.  The first run's fact is written to a fact table; the second run
+extends, merges into or repairs it.  Bars without an extract date reach up to the
+newest trade date, so runs that extend the price fact past its mark leave them to
+the second run.  Merges, repairs and the indicator runs see them from the first.
 """
 
 from __future__ import annotations
@@ -86,9 +88,9 @@ def extend(table: FactTable, staged: DataFrame, spec: FactSpec) -> None:
 
 
 def first_run_table(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
-                    folder: str | None = None) -> FactTable:
+                    folder: str | None = None, undated: bool = True) -> FactTable:
     table = spec.table(spark, f"{folder or new_run_dir(spark, spec.name)}/{spec.name}")
-    extend(table, spec.stage(inc.first_run_rows(spec.raw(spark, root), cut)), spec)
+    extend(table, spec.stage(inc.first_run_rows(spec.raw(spark, root), cut, undated)), spec)
     return table
 
 
@@ -97,8 +99,8 @@ def staged_all(spark: SparkSession, root: str, spec: FactSpec) -> DataFrame:
 
 
 def second_run(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
-               folder: str | None = None) -> FactTable:
-    table = first_run_table(spark, root, spec, cut, folder)
+               folder: str | None = None, undated: bool = True) -> FactTable:
+    table = first_run_table(spark, root, spec, cut, folder, undated)
     extend(table, staged_all(spark, root, spec), spec)
     return table
 
@@ -108,7 +110,7 @@ def second_run(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,
 
 def fct_daily_prices_incremental(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT,
                                  folder: str | None = None) -> DataFrame:
-    return second_run(spark, root, PRICES, cut, folder).read()
+    return second_run(spark, root, PRICES, cut, folder, undated=False).read()
 
 
 def fct_econ_readings_incremental(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT,
@@ -120,7 +122,7 @@ def fct_daily_prices_incremental_by_symbol(spark: SparkSession, root: str,
                                            cut: dt.date = DEFAULT_CUT,
                                            folder: str | None = None) -> DataFrame:
     """Second run with one mark per symbol: each symbol appends its own rows past its latest date."""
-    table = first_run_table(spark, root, PRICES, cut, folder)
+    table = first_run_table(spark, root, PRICES, cut, folder, undated=False)
     delta = inc.per_entity_delta(staged_all(spark, root, PRICES), table.read(), PRICES.entity,
                                  PRICES.date_col, PRICES.lookback_days, PRICES.metrics)
     table.append(delta, key="bysymbol")
@@ -129,16 +131,16 @@ def fct_daily_prices_incremental_by_symbol(spark: SparkSession, root: str,
 
 def high_water_mark(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT) -> DataFrame:
     """The mark of each first-run fact: its greatest date over the whole table."""
-    def mark(spec: FactSpec) -> DataFrame:
+    def mark(spec: FactSpec, undated: bool) -> DataFrame:
         # staging keeps one row of every date, so the raw rows have the fact's greatest date
-        return inc.first_run_rows(spec.raw(spark, root), cut).agg(
+        return inc.first_run_rows(spec.raw(spark, root), cut, undated).agg(
             F.lit(spec.name).alias("fact"), F.max(spec.raw_date).alias("mark"))
-    return mark(PRICES).unionByName(mark(READINGS))
+    return mark(PRICES, undated=False).unionByName(mark(READINGS, undated=True))
 
 
 def lookback_context(spark: SparkSession, root: str, cut: dt.date = DEFAULT_CUT,
                      days: int = PRICES.lookback_days) -> DataFrame:
-    mark = inc.high_water_mark(inc.first_run_rows(PRICES.raw(spark, root), cut), PRICES.raw_date)
+    mark = inc.high_water_mark(inc.first_run_rows(PRICES.raw(spark, root), cut, undated=False), PRICES.raw_date)
     staged = staged_all(spark, root, PRICES)
     return staged if mark is None else inc.lookback(staged, PRICES.date_col, mark, days)
 

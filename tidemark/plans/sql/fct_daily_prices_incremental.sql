@@ -1,6 +1,6 @@
 -- Second scheduled run of the price fact: target over the first run's rows plus rows past
 -- its one global mark, metrics computed over a 30-day lookback context only.
-WITH first_rows AS (SELECT * FROM stock_prices WHERE extract_date IS NULL OR extract_date <= DATE '2026-10-30'),
+WITH first_rows AS (SELECT * FROM stock_prices WHERE extract_date <= DATE '2026-10-30'),
 stg1 AS (
   SELECT symbol, date AS trade_date, open_price, high_price, low_price, close_price, volume, loaded_at
   FROM (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY loaded_at DESC NULLS LAST, extract_date DESC NULLS LAST, close_price DESC NULLS LAST, open_price DESC NULLS LAST, high_price DESC NULLS LAST, low_price DESC NULLS LAST, volume DESC NULLS LAST) AS rn FROM first_rows)

@@ -5,4 +5,4 @@ WITH stg AS (
   WHERE rn = 1
 )
 SELECT * FROM stg WHERE trade_date >= (
-  SELECT max(date) FROM stock_prices WHERE extract_date IS NULL OR extract_date <= DATE '2026-10-30') - INTERVAL 30 DAY
+  SELECT max(date) FROM stock_prices WHERE extract_date <= DATE '2026-10-30') - INTERVAL 30 DAY
