@@ -86,13 +86,19 @@ def apply_seed(history: DataFrame, seed: DataFrame, as_of: dt.datetime) -> tuple
     return scd2.snapshot(history, state.drop("run_at"), as_of), skipped_now
 
 
-def extend_history(stored: FactTable, seed: DataFrame, as_of: dt.datetime) -> None:
+def extend_history(stored: FactTable, seed: DataFrame, as_of: dt.datetime, seed_runs: DataFrame | None = None) -> None:
     """Carry a stored history on by one seed, so a change that only one refresh saw stays in it.
 
-    The symbols skipped for differing lines are reported next to the table, by time.
+    The first refresh starts from the past `seed_runs`, if given.  One that is repeated starts from the
+    history that it found the first time.  The symbols skipped for differing lines are reported next
+    to the table, by time.
     """
-    run = as_of.strftime("%Y%m%dT%H%M%S")
-    history, skipped = apply_seed(stored.read(), seed, as_of)
+    run = as_of.strftime("%Y%m%dT%H%M%S%f")
+    before = stored.before(run)
+    if before is None and seed_runs is not None:
+        history, skipped = history_with_seed(seed_runs, seed, as_of)
+    else:
+        history, skipped = apply_seed(stored.nothing() if before is None else before, seed, as_of)
     skipped.write.mode("overwrite").parquet(f"{stored.path}_skipped/{run}")
     stored.write_base(history, key=run)
 

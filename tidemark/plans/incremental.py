@@ -52,9 +52,9 @@ class FactSpec:
     def keys(self) -> list[str]:
         return [self.entity, self.date_col]
 
-    def table(self, spark: SparkSession, path: str) -> FactTable:
+    def table(self, spark: SparkSession, path: str, name: str | None = None) -> FactTable:
         """The fact's stored table, partitioned by periods of its date."""
-        return FactTable(spark, path, self.schema, self.date_col, self.period_years)
+        return FactTable(spark, path, self.schema, self.date_col, self.period_years, name)
 
 
 PRICES = FactSpec("fct_daily_prices", schemas.FCT_DAILY_PRICES, tables.stock_prices,

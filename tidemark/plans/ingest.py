@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -101,6 +101,26 @@ def _not_null_keys(df: DataFrame, cols: list[str]) -> None:
         raise ValueError(f"refusing to publish rows with NULL {broken}")
 
 
+#: What a load did with each file.
+FILE_COLUMNS = ["file_path", "feed", "extract_date", "entity", "status", "n_rows"]
+
+
+def _file_report(parsed: DataFrame, invalid: Column, rows: Column) -> DataFrame:
+    """One row per payload: its status, `invalid` for refused contents, and the raw rows it gives."""
+    status = F.when((F.col("status") == "ok") & invalid, "invalid").otherwise(F.col("status"))
+    given = F.when(F.col("status") == "ok", rows).otherwise(0).cast("bigint")
+    return parsed.withColumn("status", status).withColumn("n_rows", given).select(FILE_COLUMNS)
+
+
+def price_file_report(parsed: DataFrame) -> DataFrame:
+    return _file_report(parsed, P.price_body_invalid(F.col("bars")), F.size("bars"))
+
+
+def indicator_file_report(parsed: DataFrame) -> DataFrame:
+    kept = F.filter("obs", lambda o: ~o["value"].eqNullSafe("."))
+    return _file_report(parsed, P.observation_body_invalid(F.col("obs")), F.size(kept))
+
+
 def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed: str,
              raw: FactTable, quarantine_path: str, keys: list[str]) -> LoadResult:
     """Write quarantined payloads, then replace the raw table in full (validated before commit)."""
@@ -115,20 +135,26 @@ def _parsed_once(parsed: DataFrame) -> DataFrame:
     return parsed.drop("body").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def load_price_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
-                       quarantine_path: str, as_of: dt.datetime = DEFAULT_AS_OF) -> LoadResult:
+def load_price_landing(spark: SparkSession, landing: DataFrame, raw: FactTable, quarantine_path: str,
+                       as_of: dt.datetime = DEFAULT_AS_OF, files_path: str | None = None) -> LoadResult:
+    """Load the price feed; with `files_path`, also write there what became of every file."""
     parsed = _parsed_once(P.parse_prices(price_payloads(landing, require_prefix=True)))
     try:
+        if files_path:
+            price_file_report(parsed).write.mode("overwrite").parquet(files_path)
         return load_raw(spark, raw_price_rows(parsed, as_of), price_quarantine(parsed),
                         L.PRICE_FEED, raw, quarantine_path, ["symbol", "date", "loaded_at"])
     finally:
         parsed.unpersist()
 
 
-def load_indicator_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
-                           quarantine_path: str, as_of: dt.datetime = DEFAULT_AS_OF) -> LoadResult:
+def load_indicator_landing(spark: SparkSession, landing: DataFrame, raw: FactTable, quarantine_path: str,
+                           as_of: dt.datetime = DEFAULT_AS_OF, files_path: str | None = None) -> LoadResult:
+    """Load the indicator feed; with `files_path`, also write there what became of every file."""
     parsed = _parsed_once(P.parse_observations(indicator_payloads(landing, require_prefix=True)))
     try:
+        if files_path:
+            indicator_file_report(parsed).write.mode("overwrite").parquet(files_path)
         return load_raw(spark, raw_indicator_rows(parsed, as_of), indicator_quarantine(parsed),
                         L.INDICATOR_FEED, raw, quarantine_path, ["series_id", "date", "loaded_at"])
     finally:
@@ -221,6 +247,23 @@ def ingest_indicator_landing(spark: SparkSession, root: str, as_of: dt.datetime
     return raw.read()
 
 
+def load_landing_folder(spark: SparkSession, landed: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        warehouse: str | None = None) -> DataFrame:
+    """Replace both raw tables from a folder of landed JSON files; return one row per file.
+
+    The row says whether the file was loaded, had nothing to load or was refused.  Refused files are
+    also quarantined with their reason, and the load report marks the load failed.
+    """
+    base = warehouse or new_run_dir(spark, "ingest_folder")
+    landing = L.read_landing_folder(spark, landed)
+    for load, feed, table, schema in ((load_price_landing, L.PRICE_FEED, "stock_prices", schemas.STOCK_PRICES),
+                                      (load_indicator_landing, L.INDICATOR_FEED, "econ_indicators", schemas.ECON_INDICATORS)):
+        raw = FactTable(spark, f"{base}/{table}", schema)
+        result = load(spark, landing, raw, f"{base}/quarantine/{feed}", as_of, f"{base}/files/{feed}")
+        write_load_report(spark, result, f"{base}/load_report/{feed}")
+    return spark.read.parquet(f"{base}/files/{L.PRICE_FEED}", f"{base}/files/{L.INDICATOR_FEED}").select(FILE_COLUMNS)
+
+
 # ---------------------------------------------------------------- landing folder sink
 
 LANDED_SCHEMA = "body string, feed string, extract_date date, entity string"

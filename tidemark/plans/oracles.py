@@ -91,6 +91,10 @@ def oracle_queries() -> dict[str, str]:
     # the refresh checks raw tables loaded from the landing tables
     sql["warehouse_refresh"] = over_models("quality_report.sql", stock_prices="ingest_price_landing.sql",
                                            econ_indicators="ingest_indicator_landing.sql")
+    sql["publish_named_tables"] = over_models(
+        "publish_named_tables.sql", stock_prices="ingest_price_landing.sql", econ_indicators="ingest_indicator_landing.sql",
+        stg_stock_prices="stg_stock_prices.sql", stg_econ_indicators="stg_econ_indicators.sql",
+        snap_company="company_snapshot_scd2.sql")
     sql["max_drawdown_by_symbol"] = over_models("max_drawdown_by_symbol.sql", stg_stock_prices="stg_stock_prices.sql")
     sql["indicators_known_at_trade_date"] = over_models("indicators_known_at_trade_date.sql",
                                                         stg_econ_indicators="stg_econ_indicators.sql")

@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import ingest, models
-from tidemark.plans.warehouse import WRITTEN_TABLES, Warehouse, build_and_check, write_run_status
+from tidemark.plans.incremental import PRICES, READINGS
+from tidemark.plans.warehouse import WRITTEN_TABLES, Warehouse, build_and_check, full_name, write_run, write_run_status
 from tidemark.session import new_run_dir
-from tidemark.sources import tables
+from tidemark.sources import catalog, tables
 
 DEFAULT_AS_OF = ingest.DEFAULT_AS_OF
 
@@ -48,13 +51,15 @@ class RefreshFailed(RuntimeError):
 
 def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: DataFrame,
             seed: DataFrame, seed_runs: DataFrame, universe: DataFrame, warehouse: str,
-            as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
+            as_of: dt.datetime = DEFAULT_AS_OF, named: bool = False) -> RefreshResult:
     """One scheduled run: load both raw tables, then build and check the models.
 
     Each feed's branch loads its raw table and extends its fact; the branches and
     the company history run as concurrent Spark jobs (see `warehouse.build_and_check`).
+    Facts and company history go on from what the last run left.  Every run adds a report
+    to `run_history`, also one that breaks off.  With `named`, all tables can be read by name.
     """
-    wh = Warehouse(spark, warehouse)
+    wh = Warehouse(spark, warehouse, named)
 
     def prices():
         load = ingest.load_price_landing(spark, price_landing, wh.table("stock_prices"),
@@ -66,7 +71,14 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
                                              f"{wh.path}/quarantine/econ", as_of)
         return load, models.stg_econ_indicators(wh.table("econ_indicators").read())
 
-    built = build_and_check(spark, wh, prices, readings, seed, seed_runs, universe, as_of)
+    try:
+        if named:
+            wh.create_names()
+        built = build_and_check(spark, wh, prices, readings, seed, seed_runs, universe, as_of)
+    except Exception:
+        write_run(wh, as_of)
+        raise
+    write_run(wh, as_of, built.loads, built.failed_checks)
     for load in built.loads:
         ingest.write_load_report(spark, load, f"{wh.path}/load_report/{load.feed}")
     result = RefreshResult(built.loads, built.report, built.failed_checks)
@@ -76,10 +88,31 @@ def refresh(spark: SparkSession, price_landing: DataFrame, indicator_landing: Da
 
 
 def refresh_from_root(spark: SparkSession, root: str, warehouse: str,
-                      as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
+                      as_of: dt.datetime = DEFAULT_AS_OF, named: bool = False) -> RefreshResult:
     return refresh(spark, tables.price_landing(spark, root), tables.indicator_landing(spark, root),
                    tables.companies(spark, root), tables.company_seed_runs(spark, root),
-                   tables.tracked_universe(spark, root), warehouse, as_of)
+                   tables.tracked_universe(spark, root), warehouse, as_of, named)
+
+
+PUBLISHED = (*catalog.RAW_TABLES, "companies", "stg_stock_prices", "stg_econ_indicators", "snap_company",
+             "dim_company", "dim_time", PRICES.name, READINGS.name)
+
+
+def named_tables(spark: SparkSession) -> DataFrame:
+    """What each published name holds: namespace, table_name, kind (table or view) and n_rows."""
+    def held(table: str) -> DataFrame:
+        name = full_name(table)
+        kind = "view" if spark.catalog.getTable(name).tableType == "VIEW" else "table"
+        return spark.table(name).agg(F.lit(name.split(".")[0]).alias("namespace"), F.lit(table).alias("table_name"),
+                                     F.lit(kind).alias("kind"), F.count(F.lit(1)).alias("n_rows"))
+    return reduce(DataFrame.unionByName, map(held, PUBLISHED))
+
+
+def publish_named_tables(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         warehouse: str | None = None) -> DataFrame:
+    """Run one refresh whose tables are readable by name, and report what each name holds."""
+    refresh_from_root(spark, root, warehouse or new_run_dir(spark, "warehouse"), as_of, named=True)
+    return named_tables(spark)
 
 
 def warehouse_refresh(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,

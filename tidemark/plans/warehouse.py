@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import calendar, scd2
+from tidemark.operators.dedup import PRICE_ORDER, READING_ORDER
 from tidemark.operators.joins import configured_ids
 from tidemark.operators.quality import ModelChecks, run_checks
 from tidemark.plans import company
 from tidemark.plans.incremental import PRICES, READINGS, FactSpec, extend
+from tidemark.sources import catalog
 from tidemark.sources.fact_store import FactTable
 
 WRITTEN_TABLES = ("stock_prices", "econ_indicators", "fct_daily_prices", "fct_econ_readings",
@@ -30,11 +32,16 @@ WRITTEN_TABLES = ("stock_prices", "econ_indicators", "fct_daily_prices", "fct_ec
 
 
 class Warehouse:
-    """The tables a run writes, under one folder."""
+    """The tables a run writes, under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    With `named`, analysts read them by name: the raw tables in the namespace `staging`, the company
+    seed, the staging views, the facts, the company history and both dimensions in `analytics`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, named: bool = False):
+        self.spark, self.path, self.named = spark, path.rstrip("/"), named
         self.tables = {
+            "companies": schemas.COMPANIES,
             "stock_prices": schemas.STOCK_PRICES, "econ_indicators": schemas.ECON_INDICATORS,
             "fct_daily_prices": schemas.FCT_DAILY_PRICES,
             "fct_econ_readings": schemas.FCT_ECON_READINGS,
@@ -43,11 +50,27 @@ class Warehouse:
         }
 
     def table(self, name: str) -> FactTable:
-        if name == PRICES.name:
-            return PRICES.table(self.spark, f"{self.path}/{name}")
-        if name == READINGS.name:
-            return READINGS.table(self.spark, f"{self.path}/{name}")
-        return FactTable(self.spark, f"{self.path}/{name}", self.tables[name])
+        path, shown = f"{self.path}/{name}", full_name(name) if self.named else None
+        for spec in (PRICES, READINGS):
+            if name == spec.name:
+                return spec.table(self.spark, path, shown)
+        return FactTable(self.spark, path, self.tables[name], name=shown)
+
+    def create_names(self) -> None:
+        """Create both namespaces, the raw tables and the staging views, where they are absent."""
+        catalog.create_raw_tables(self.spark, catalog.RAW, self.path)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.MODELS}")
+        for view, raw, keys, order, renamed in (
+                ("stg_stock_prices", "stock_prices", ["symbol", "date"], PRICE_ORDER, {"date": "trade_date"}),
+                ("stg_econ_indicators", "econ_indicators", ["series_id", "date"], READING_ORDER,
+                 {"date": "observation_date", "value": "observation_value"})):
+            columns = {c: renamed.get(c, c) for c in schemas.columns(self.tables[raw]) if c != "extract_date"}
+            catalog.create_latest_view(self.spark, full_name(view), full_name(raw), keys, order, columns)
+
+
+def full_name(table: str) -> str:
+    """The name of a table or view with its namespace."""
+    return f"{catalog.RAW if table in catalog.RAW_TABLES else catalog.MODELS}.{table}"
 
 
 def warehouse_checks(stg_prices: DataFrame, stg_readings: DataFrame, fct_prices: DataFrame,
@@ -83,10 +106,10 @@ def _fact_branch(wh: Warehouse, spec: FactSpec, source: Callable[[], tuple[objec
 
 def _company_branch(spark: SparkSession, wh: Warehouse, seed: DataFrame, seed_runs: DataFrame,
                     as_of: dt.datetime) -> None:
-    history, skipped = company.history_with_seed(seed_runs, seed, as_of)
+    """Carry the stored history on by this run's seed; the first run replays the past seeds before it."""
+    wh.table("companies").write_base(seed)
     snap = wh.table("snap_company")
-    snap.write_base(history, key="snapshot")
-    skipped.write.mode("overwrite").parquet(f"{wh.path}/snap_company_skipped")
+    company.extend_history(snap, seed, as_of, seed_runs)
     wh.table("dim_company").write_base(scd2.dimension(snap.read()))
     wh.table("dim_time").write_base(calendar.dim_time(spark))
 
@@ -119,6 +142,25 @@ def build_and_check(spark: SparkSession, wh: Warehouse,
     return Built(loads, report, failed)
 
 
+#: What a run leaves about itself.  A run that broke off has no figures.
+RUN = "as_of timestamp_ntz, price_rows long, indicator_rows long, quarantined long, failed_checks long, failed boolean"
+
+
+def write_run(wh: Warehouse, as_of: dt.datetime, loads: list | None = None, failed_checks: int | None = None) -> None:
+    """Store one run's report beside those of earlier runs; only a rerun of the same time replaces its own."""
+    rows = {load.feed: load.rows for load in loads or []}
+    quarantined = None if loads is None else sum(load.quarantined for load in loads)
+    row = (as_of, rows.get("stocks"), rows.get("econ"), quarantined, failed_checks,
+           loads is None or quarantined > 0 or failed_checks > 0)
+    (wh.spark.createDataFrame([row], RUN).coalesce(1).write.mode("overwrite")
+     .parquet(f"{wh.path}/runs/{as_of:%Y%m%dT%H%M%S%f}"))
+
+
+def run_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row per run of a warehouse, from the reports that the runs wrote."""
+    return spark.read.schema(RUN).option("recursiveFileLookup", "true").parquet(f"{warehouse.rstrip('/')}/runs")
+
+
 def write_run_status(spark: SparkSession, path: str, failed: bool, failed_checks: int,
                      quarantined: int) -> None:
     """One row that says whether the run failed, and what by."""

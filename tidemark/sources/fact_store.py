@@ -16,7 +16,8 @@ A table given a date column is stored partitioned by that date's calendar year,
 or by periods of several years for sparse data (`year=YYYY` folders hold the
 period starting in YYYY).  A keyed upsert or repair then rewrites only the years
 that hold changed rows, as a patch, and the greatest date is read from the
-latest year alone.  A restart computes the same sequence
+latest year alone.  A table given a catalog name is readable by it, see
+`sources/catalog.py`.  A restart computes the same sequence
 number and key, overwrites the unfinished folder and commits it.  Markers are
 single small files, which object stores and HDFS both create atomically.
 A table has one writer at a time (the scheduled run); readers may run alongside.
@@ -30,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.catalog import point_to
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -51,12 +54,13 @@ class FactTable:
     part = "year"
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 date_col: str | None = None, period_years: int = 1):
+                 date_col: str | None = None, period_years: int = 1, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.date_col = date_col
         self.period_years = period_years
+        self.name = name
 
     def period_of(self, date: Column) -> Column:
         """The partition value of a date: the first calendar year of its period."""
@@ -109,6 +113,21 @@ class FactTable:
                     out.setdefault(part, []).append(leaf)
         return out
 
+    def nothing(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        return self.spark.createDataFrame([], self.schema)
+
+    def before(self, key: str) -> DataFrame | None:
+        """The rows of the latest base, leaving out newest ones written under `key`; None without any.
+
+        A run that builds on the table's last state can so be repeated: it starts from what it found.
+        Only for tables without a date column.
+        """
+        bases = [c for c in self.commits() if c.kind == "base"]
+        while bases and bases[-1].key == key:
+            bases.pop()
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{bases[-1].folder}") if bases else None
+
     def years(self) -> list[int]:
         """Stored partition values (first years of their periods), ascending."""
         return sorted(int(k.split("=", 1)[1]) for k in self.layout() if k)
@@ -121,7 +140,7 @@ class FactTable:
             lay = {k: v for k, v in lay.items() if k in wanted}
         paths = [p for v in lay.values() for p in v]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return self.nothing()
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def latest_year_rows(self) -> DataFrame:
@@ -149,6 +168,9 @@ class FactTable:
                      .parquet(folder))
         p, fs = self._fs_path(f"_commits/{commit.name}")
         fs.create(p, True).close()
+        if self.name:
+            shown = [leaf.removeprefix(f"{self.path}/data/") for leaves in self.layout().values() for leaf in leaves]
+            point_to(self.spark, self.name, self.schema, f"{self.path}/data", shown or [commit.folder])
         return commit
 
     def write_base(self, df: DataFrame, key: str = "base", validate=None) -> Commit:

@@ -2,11 +2,13 @@
 
 Two physical sources give the same payload shape `(feed, extract_date, entity,
 body, landed_at)`: a landing table of (file_path, body, landed_at), and a folder
-of raw JSON files read whole with `read.text(wholetext=True)`.
+of raw JSON files, each read whole as one row.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,20 +53,26 @@ def scan_landing(price_landing: DataFrame, indicator_landing: DataFrame) -> Data
             .unionByName(payloads(indicator_landing, INDICATOR_FEED).select(cols)))
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's full path with its scheme, as Spark reports the paths of files in it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A landing folder of raw `.json` objects as a landing table (file_path, body, landed_at).
 
-    `file_path` is made relative to `root`, so `raw/<feed>/<date>/<entity>.json`
-    keeps its meaning whatever the storage prefix.  Empty files give no row.
+    `file_path` is the path below `root`, so `raw/<feed>/<date>/<entity>.json` keeps its
+    meaning wherever the folder lies.  Spark reads no row from an empty file, so those are taken from
+    the listing, which it keeps on the driver: they have an empty body and no `landed_at`.
     """
-    base = root.rstrip("/") + "/"
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.json")
-          .text(base, wholetext=True))
-    # the path is percent-encoded; a plus sign in a name stands for itself
-    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return df.select(
-        F.substring_index(full, base.split("://")[-1], -1).alias("file_path"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.json").load(root))
+    names = [unquote(name).replace(":///", ":/", 1) for name in files.inputFiles()]  # as in the column `path`
+    listed = spark.createDataFrame([(name,) for name in names], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti")
+    start = len(_qualified(spark, root).rstrip("/")) + 2
+    read = files.select("path", F.col("content").cast("string").alias("body"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+    return (read.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+            .select(F.substring("path", start, 1 << 30).alias("file_path"), "body", "landed_at"))
