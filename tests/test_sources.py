@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from tidemark import schemas
 from tidemark.plans import company
 from tidemark.sources import catalog
@@ -21,22 +23,36 @@ def test_landing_folder_reads_whole_json_objects(spark, tmp_path):
     assert [(r.entity, r.extract_date.isoformat()) for r in ids] == [("BRK.B", "2026-05-01")]
 
 
-def test_seed_csv_keeps_values_as_written(spark, tmp_path):
-    # company lines made up for the test; blanks, repeats and a lower-case tier are deliberate
+HEADER = "symbol,company_name,sector,industry,market_cap_tier\n"
+
+
+def test_seed_file_keeps_values_and_reports_broken_records(spark, tmp_path):
+    # company lines made up for the test; blanks, repeats, a lower-case tier and missing fields are deliberate
     path = tmp_path / "companies.csv"
-    path.write_text("symbol,company_name,sector,industry,market_cap_tier\n"
-                    "AAA, Alpha Corp ,Tech,,large cap\n"
-                    "AAA, Alpha Corp ,Tech,,large cap\n"
-                    "BBB,Beta,Energy,Oil,Mid Cap\n")
-    seed = company.read_seed_csv(spark, str(path))
+    path.write_text(HEADER + "AAA, Alpha Corp ,Tech,,large cap\n" * 2
+                    + 'BBB,"Be""ta, \\ Sons\r\nÜ","",Oil,Mid Cap\n'
+                    + 'CCC,"Gamma, ""G"", Inc",Energy,Small Cap\nDDD,a,b,c,d,e\nEEE\n', newline="")
+    report = company.load_company_seed_file(spark, str(path), str(tmp_path / "seed"))
+    assert [tuple(r)[5:] for r in report.collect()] == [(5, True)] * 3 + [(4, False), (6, False), (1, False)]
+    seed = spark.read.parquet(str(tmp_path / "seed/companies"))
     assert seed.schema == schemas.COMPANIES
-    rows = seed.collect()
-    assert rows[0].company_name == " Alpha Corp " and rows[0].industry is None
-    assert rows[0].market_cap_tier == "large cap" and len(rows) == 3
+    alpha = ("AAA", " Alpha Corp ", "Tech", None, "large cap")
+    assert sorted(map(tuple, seed.collect()), key=str) == [
+        alpha, alpha, ("BBB", 'Be"ta, \\ Sons\r\nÜ', "", "Oil", "Mid Cap")]
+    refused = spark.read.parquet(str(tmp_path / "seed/companies_refused")).collect()
+    assert {(r.symbol, r.record) for r in refused} == {
+        ("CCC", 'CCC,"Gamma, ""G"", Inc",Energy,Small Cap'), ("DDD", "DDD,a,b,c,d,e"), ("EEE", "EEE")}
     dup = company.duplicate_symbols(seed).collect()
     assert [(r.symbol, r.n_lines, r.n_distinct) for r in dup] == [("AAA", 2, 1)]
 
 
+@pytest.mark.parametrize("header", ["Symbol" + HEADER[6:], "company_name,symbol" + HEADER[19:], HEADER[:-1] + ",notes\n"])
+def test_seed_file_with_another_header_is_refused(spark, tmp_path, header):
+    (tmp_path / "companies.csv").write_text(header + "a,b,c,d,e\n")
+    with pytest.raises(ValueError, match="header"):
+        company.load_company_seed_file(spark, str(tmp_path / "companies.csv"), str(tmp_path / "seed"))
+
+
 def test_raw_tables_created_once(spark, tmp_path):
     names = catalog.create_raw_tables(spark, "tidemark_test_staging", str(tmp_path / "raw"))
     again = catalog.create_raw_tables(spark, "tidemark_test_staging", str(tmp_path / "raw"))

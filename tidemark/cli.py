@@ -2,10 +2,11 @@
 
     python -m tidemark.cli --input <folder of input tables> --warehouse <folder> \\
         [--landing-folder <folder with raw/stocks/... and raw/econ/... JSON objects>] \\
-        [--as-of 2027-01-04T18:30:00]
+        [--seed-file companies.csv] [--as-of 2027-01-04T18:30:00] [--named]
 
 Without --landing-folder the landed payloads come from the input folder's
-price_landing and indicator_landing tables.
+price_landing and indicator_landing tables.  Without --seed-file the company seed is its companies table.
+With --named, the catalog's namespaces staging and analytics show every table and model of the last run.
 
 Exits with status 1 when a load quarantined payloads or a check failed; the
 tables are written either way.
@@ -19,7 +20,9 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.refresh import refresh, refresh_from_root
+from tidemark import schemas
+from tidemark.plans.company import load_company_seed_file
+from tidemark.plans.refresh import refresh
 from tidemark.session import build_session
 from tidemark.sources import tables
 from tidemark.sources.landing import read_landing_folder
@@ -33,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
                     help="run time stamped on loaded rows (default: now, to the second)")
     ap.add_argument("--landing-folder", default=None,
                     help="read landed .json objects from this folder instead of landing tables")
+    ap.add_argument("--seed-file", default=None, help="read the company seed from this CSV file")
+    ap.add_argument("--named", action="store_true", help="make the tables readable by name")
     ap.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     spark = build_session(args.master)
@@ -40,13 +45,19 @@ def main(argv: list[str] | None = None) -> int:
              else dt.datetime.now().replace(microsecond=0))
     if args.landing_folder:
         landed = read_landing_folder(spark, args.landing_folder)
-        result = refresh(spark, landed.where(F.col("file_path").startswith("raw/stocks/")),
-                         landed.where(F.col("file_path").startswith("raw/econ/")),
-                         tables.companies(spark, args.input),
-                         tables.company_seed_runs(spark, args.input),
-                         tables.tracked_universe(spark, args.input), args.warehouse, as_of)
+        prices = landed.where(F.col("file_path").startswith("raw/stocks/"))
+        readings = landed.where(F.col("file_path").startswith("raw/econ/"))
     else:
-        result = refresh_from_root(spark, args.input, args.warehouse, as_of)
+        prices, readings = tables.price_landing(spark, args.input), tables.indicator_landing(spark, args.input)
+    if args.seed_file:
+        folder = f"{args.warehouse.rstrip('/')}/seed_file"
+        refused = load_company_seed_file(spark, args.seed_file, folder).where("NOT loaded").count()
+        print(f"companies: {refused} records refused")
+        seed = spark.read.schema(schemas.COMPANIES).parquet(f"{folder}/companies")
+    else:
+        seed = tables.companies(spark, args.input)
+    result = refresh(spark, prices, readings, seed, tables.company_seed_runs(spark, args.input),
+                     tables.tracked_universe(spark, args.input), args.warehouse, as_of, args.named)
     result.report.orderBy("model", "column_name", "check").show(100, truncate=False)
     for load in result.loads:
         print(f"{load.feed}: {load.rows} rows loaded, {load.quarantined} payloads quarantined")

@@ -23,11 +23,39 @@ SEED_COLUMNS = schemas.columns(schemas.COMPANIES)
 # ---------------------------------------------------------------- seed
 
 
-def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered seed CSV with the declared schema: values as written, blanks kept."""
-    return (spark.read.schema(schemas.COMPANIES).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+def read_seed_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a seed CSV: the seed's columns, `n_fields`, `loaded` and, if refused, its text as `record`.
+
+    A record with another number of fields than the header is refused, since nobody can tell which field is
+    missing: only its symbol is kept.  Text stays as written; an empty field is NULL, a quoted empty one isn't.
+    People edit the file by hand, so it is small enough for one task.
+    """
+    quoted_empty = "\0"  # read as something else than "", which would become NULL
+    reader = (spark.read.option("emptyValue", quoted_empty).option("header", True)
+              .option("multiLine", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    header = reader.csv(path).columns
+    if header != SEED_COLUMNS:
+        raise ValueError(f"the seed file's header is {header} instead of {SEED_COLUMNS}")
+    records = (reader.schema(", ".join(f"{c} string" for c in [*SEED_COLUMNS, "record"]))
+               .option("columnNameOfCorruptRecord", "record").csv(path))
+    loaded = F.col("record").isNull()
+    unquoted = F.regexp_replace("record", '"([^"]|"")*"', "")
+    return records.select(
+        *[F.when(F.col(c) == quoted_empty, "").when(loaded | F.lit(c == "symbol"), F.col(c)).alias(c) for c in SEED_COLUMNS],
+        F.when(loaded, len(SEED_COLUMNS)).otherwise(F.size(F.split(unquoted, ","))).alias("n_fields"),
+        loaded.alias("loaded"), "record")
+
+
+def load_company_seed_file(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Write the seed table from a CSV file and the refused records next to it; return one row per record."""
+    folder = folder or new_run_dir(spark, "seed")
+    read_seed_records(spark, path).write.mode("overwrite").parquet(f"{folder}/companies_records")
+    records = spark.read.parquet(f"{folder}/companies_records")
+    records.where("loaded").select(SEED_COLUMNS).write.mode("overwrite").parquet(f"{folder}/companies")
+    records.where("NOT loaded").select("symbol", "n_fields", "record").write.mode("overwrite").parquet(
+        f"{folder}/companies_refused")
+    return records.drop("record")
 
 
 def duplicate_symbols(lines: DataFrame, group: list[str] | None = None) -> DataFrame:
