@@ -3,14 +3,16 @@
 The standard library's parser streams a page's events into lines, one per block
 element.  Each line has a text-to-tag ratio.  The ratios are smoothed with a Gaussian
 and the lines above a threshold are content.  An article with most of the content, or
-else the smallest container of all content, is the region kept, whole, so short paragraphs and headings between long ones stay.
-Elements that announce themselves as menus, adverts, forms or comments never count.
+else the smallest container of all content, is the region kept, whole, so short paragraphs and headings
+between long ones stay.  Elements that announce themselves as menus, adverts, forms or comments don't count,
+unless hardly any text is left without them.  Where only a part of a name says so, the ratios decide.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -32,32 +34,44 @@ ASIDES = frozenset(
 #: Words in a class, id or role that mark an element without main text.
 ASIDE_WORDS = frozenset(
     "ad ads adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr menu modal nav "
+    "comments complementary consent contentinfo cookie cookies disqus footer gdpr menu modal nav "
     "navbar navigation newsletter notice notices pagination popup promo promoted promotion recommended "
     "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: The same, but only outside an article, whose own header holds its title.
 HEADER_WORDS = frozenset("header masthead".split())
-#: Elements that these words in a class don't rule out.
-ROOTS = frozenset("html body main article".split())
+#: Words about place and shape.  A name of these and the words above says what the element is.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container global group icons inner item left links list "
+    "main outer page panel posts primary right row secondary section signup site slot stories thread top "
+    "unit wrap wrapper".split())
+#: Elements that names don't rule out.
+ROOTS = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 _NAMES = re.compile(r"[a-z]+")
-_ABOUT_LAYOUT = re.compile(r"(?:has|with|no|without|is)[-_]")
+
+#: How sure it is that an element has no main text: a part of its name says so, its whole name, or its tag.
+PLAIN, DOUBTFUL, NAMED, TAGGED = range(4)
 
 SMOOTHING = 1.0
 #: Content lines reach this share of the page's mean ratio.
 THRESHOLD = 0.5
+#: Names can't rule out all but this share of a page's text.
+LEAST = 0.1
 #: An article that holds at least this share of the content's characters is the region.
 MOST = 2 / 3
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, element, aside) for each block of a page."""
+    """Collects (text, tags, element) for each block of a page, and each element's parent, tag and grade."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.parents: list[int] = [-1]
         self.names: list[str] = ["page"]
-        self.open: list[tuple[int, bool]] = [(0, False)]
+        self.grades: list[int] = [PLAIN]
+        self.in_article: list[bool] = [False]
+        self.open: list[int] = [0]
+        self.times_open = Counter[str]()
         self.text: list[str] = []
         self.tags = 0
 
@@ -69,24 +83,28 @@ class _Lines(HTMLParser):
         if not self.text:
             return
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, *self.open[-1]))
+            self.lines.append((text, self.tags, self.open[-1]))
             self.tags = 0
         self.text.clear()
 
-    def is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def grade(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in ASIDES:
-            return True
+            return TAGGED
         if tag in ROOTS:
-            return False
-        words = {tag} & HEADER_WORDS
+            return PLAIN
+        telling = ASIDE_WORDS if self.in_article[self.open[-1]] else ASIDE_WORDS | HEADER_WORDS
+        if tag in telling:
+            return NAMED
+        found = PLAIN
         for name, value in attrs:
             if value and name in ("class", "id", "role"):
-                for one in value.lower().split():
-                    if not _ABOUT_LAYOUT.match(one):
-                        words.update(_NAMES.findall(one))
-        if words & ASIDE_WORDS:
-            return True
-        return bool(words & HEADER_WORDS) and all(self.names[e] not in ("article", "main") for e, _ in self.open)
+                for words in map(set, map(_NAMES.findall, value.lower().split())):
+                    if words & telling:
+                        if words <= telling | LAYOUT_WORDS:
+                            return NAMED
+                        if name != "id":  # ids of headings and sections repeat words of the text
+                            found = DOUBTFUL
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -97,19 +115,26 @@ class _Lines(HTMLParser):
             self.close_paragraph(tag)
         if tag in VOID:
             return
-        aside = self.open[-1][1] or self.is_aside(tag, attrs)
-        if aside and not self.open[-1][1]:
+        grade = self.grade(tag, attrs)
+        if grade >= NAMED:
             self.end_line()
+        self.parents.append(self.open[-1])
+        self.in_article.append(self.in_article[self.open[-1]] or tag in ("article", "main"))
         self.names.append(tag)
-        self.parents.append(self.open[-1][0])
-        self.open.append((len(self.names) - 1, aside))
+        self.grades.append(grade)
+        self.times_open[tag] += 1
+        self.open.append(len(self.names) - 1)
+
+    def close_from(self, depth: int) -> None:
+        self.times_open.subtract(self.names[element] for element in self.open[depth:])
+        del self.open[depth:]
 
     def close_paragraph(self, tag: str) -> None:
         """A block ends an open paragraph, and an item or cell the one before it."""
         for depth in range(len(self.open) - 1, 0, -1):
-            name = self.names[self.open[depth][0]]
+            name = self.names[self.open[depth]]
             if name == "p" or name == tag and tag in ("li", "td", "th", "tr", "dt", "dd"):
-                del self.open[depth:]
+                self.close_from(depth)
                 return
             if name in BLOCKS:
                 return
@@ -118,11 +143,13 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+        if self.times_open[tag] <= 0:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.names[self.open[depth][0]] == tag:
-                if self.open[depth][1] and not self.open[depth - 1][1]:
+            if self.names[self.open[depth]] == tag:
+                if self.grades[self.open[depth]] >= NAMED:
                     self.end_line()
-                del self.open[depth:]
+                self.close_from(depth)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -136,39 +163,61 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return np.convolve(ratios, bell)[reach:reach + len(ratios)] / weights
 
 
+def _held(page: _Lines, sizes: Iterable[tuple[int, float]]) -> np.ndarray:
+    """The size of what each element holds, from the (element, size) of its own lines."""
+    held = [0.0] * len(page.parents)
+    for element, size in sizes:
+        held[element] += size
+    for element in range(len(held) - 1, 0, -1):  # children come after their parents
+        held[page.parents[element]] += held[element]
+    return np.array(held)
+
+
+def _below(page: _Lines, roots: np.ndarray) -> np.ndarray:
+    """Which elements are one of `roots` or lie in one."""
+    inside = roots.tolist()
+    for element in range(1, len(inside)):
+        inside[element] = inside[element] or inside[page.parents[element]]
+    return np.array(inside)
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by line breaks; empty if there is none."""
     page = _Lines()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if not x[3]]
+    grades = np.array(page.grades)
+    aside = _below(page, grades == TAGGED)
+    shown = [line for line in page.lines if not aside[line[2]]]
+    named = _below(page, grades == NAMED)
+    lines = [line for line in shown if not named[line[2]]]
+    held = _held(page, ((element, len(text)) for text, _, element in shown))
+    if not any(page.in_article[e] for *_, e in lines) and sum(len(text) for text, *_ in lines) < LEAST * held[0]:
+        # hardly anything is left, so the element with most of the text is no aside, whatever its name says
+        named = _below(page, (grades == NAMED) & (held <= held[0] / 2))
+        lines = [line for line in shown if not named[line[2]]]
     if not lines:
         return ""
     sizes = np.array([len(text) for text, *_ in lines], dtype=float)
-    ratios = smoothed(sizes / np.array([max(1, tags) for _, tags, *_ in lines]))
+    dense = sizes / np.array([max(1, tags) for _, tags, _ in lines])
+    ratios = smoothed(dense)
     content = np.where(ratios >= THRESHOLD * ratios.mean(), sizes, 0)
+    own = _held(page, zip((element for *_, element in lines), dense >= THRESHOLD * dense.mean(), strict=True))
 
-    held: dict[int, float] = {}
-    for (_, _, element, _), size in zip(lines, content, strict=True):
-        while element >= 0:
-            held[element] = held.get(element, 0) + size
-            element = page.parents[element]
-    region = max(e for e, size in held.items() if size >= content.sum())
-    if region in {element for _, _, element, _ in lines}:  # a block of text, not what contains it
+    held = _held(page, zip((element for *_, element in lines), content, strict=True))
+    region = int(np.flatnonzero(held >= content.sum())[-1])
+    if region in {element for *_, element in lines}:  # a block of text, not what contains it
         region = max(0, page.parents[region])
-    above = max(e for e, size in held.items() if size >= MOST * content.sum())
+    above = int(np.flatnonzero(held >= MOST * content.sum())[-1])
     while above >= 0:
         if page.names[above] in ("article", "main"):
             region = above
             break
         above = page.parents[above]
 
-    inside = {region}
-    for element in range(region + 1, len(page.parents)):
-        if page.parents[element] in inside:
-            inside.add(element)
-    return "\n".join(text for text, _, element, _ in lines if element in inside)
+    kept = _below(page, np.arange(len(grades)) == region) & ~_below(page, (grades == DOUBTFUL) & (own == 0))
+    return "\n".join(text for text, _, element in lines if kept[element])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
