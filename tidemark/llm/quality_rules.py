@@ -3,8 +3,10 @@
 First come base rules on length and repetition.  A text that passes them is compared
 with references, one for each language, which are the median shares of character
 classes and of common words over all the corpus's texts that pass the base rules.  For languages
-without a list of common words, the corpus's own most frequent ones serve.  The Jensen-Shannon distance to the closest reference decides.  Short texts have
-uneven word counts, so the word distance only counts from a minimum length on.
+without a list of common words, the corpus's own most frequent ones serve.  Scripts without spaces
+are cut into short pieces for that; the base rules count words between white space in every language.  The
+Jensen-Shannon distance to the closest reference decides.  Short texts have uneven word counts, so the word
+distance only counts from a minimum length on.
 """
 
 from __future__ import annotations
@@ -81,11 +83,10 @@ def measure(text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
     raw = text.encode("utf-8", "surrogatepass")
     counts = [len(raw) - len(raw.translate(None, kind)) for kind in CHAR_CLASSES]
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    apart = spaced(text)
-    words = raw.split() if apart is text else apart.encode("utf-8", "surrogatepass").split()
+    words = raw.split()
     measures = [len(words), len(text) - counts[3], counts[5], len(lines) - len(set(lines)), repeated_words(words)]
     chars = np.array([*counts, len(text) - sum(counts)], dtype=np.float64)
-    return measures, chars / max(1, chars.sum()), shares(apart.lower().split(), _COLUMN, len(_COLUMN))
+    return measures, chars / max(1, chars.sum()), shares(spaced(text).lower().split(), _COLUMN, len(_COLUMN))
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
