@@ -1,6 +1,7 @@
 """Quality, duplicates, benchmark leaks, shards and rules on small documents."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -228,11 +229,23 @@ def test_rules_keep_prose_and_drop_symbols(spark):
     assert tuple(rows[13][m] for m in quality_rules.MEASURES) == (4, 10, 1, 1, 0)
 
 
+def test_words_are_what_white_space_separates():
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choice("ab 中文字ไทยé#\t\n\x0b\u3000\x85\xa0") for _ in range(rng.randrange(60)))
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = Counter(zip(found, found[1:], found[2:], strict=False))
+        repeated = {i + k for i in range(len(found) - 2) for k in range(3) if runs[tuple(found[i:i + 3])] > 1}
+        assert quality_rules.measure(text)[0] == [len(found), sum(map(len, found)), text.count("#"),
+                                                  len(lines) - len(set(lines)), len(repeated)]
+
+
 def test_rules_keep_prose_in_every_language_of_the_corpus(spark):
     rng = random.Random(5)
     english, russian = "the of and to a river house walks over green hills slowly", "и в не на что река дом идёт через зелёные холмы медленно"
     texts = [" ".join(rng.choice(words.split()) for _ in range(150)) for words in [english] * 8 + [russian] * 8]
-    texts += ["".join(rng.choices("的一是不了人我在有他这为之大来以个中上们", k=400)) for _ in range(8)]
+    texts += [" ".join("".join(rng.choices("的一是不了人我在有他这为之大来以个中上们", k=6)) for _ in range(70)) for _ in range(8)]
     texts += [" ".join(f"%%{rng.randrange(9**6)}##|" for _ in range(150))]
     langs = ["en"] * 8 + ["ru"] * 8 + ["zh"] * 8 + ["ru"]
     docs = spark.createDataFrame(list(zip(range(25), langs, texts, strict=True)), "doc_id long, lang string, text string")

@@ -5,9 +5,9 @@ own way into the turn's text: text is escaped, an attachment becomes a
 placeholder.  The nth placeholder of a chat belongs to the nth entry of its
 `attachments`, which tells the reference and how many tokens it expands to.
 
-Every control string starts with `<|`.  Inside texts one backslash is added
-between the `<`, any backslashes after it, and the `|`, so no text can end its
-turn or start another, and taking one backslash away restores it exactly.
+Every control string starts with `<|`.  Inside texts every `<` gets a backslash behind it, so no text can end
+its turn or start another, not even one that is split over several parts.  Taking the backslashes away
+restores it exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ _ATTACHMENTS_TYPE = "array<struct<kind:string,ref:string,tokens:bigint>>"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\|")
+    return F.replace(F.coalesce(text, F.lit("")), F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
+    return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
 def _role_mark(role: Column) -> Column:
