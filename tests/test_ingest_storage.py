@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -314,3 +315,22 @@ def test_per_symbol_marks_carry_trailing_and_new_symbols(spark, tmp_path):
     glob = {(r.symbol, r.trade_date.day) for r in scheduled_delta(
         staged, "trade_date", day + dt.timedelta(days=9), 30, PRICES.metrics).collect()}
     assert glob == {("FAST", 11)}
+
+
+def test_load_counts_rows_while_writing_and_refuses_missing_keys(spark, tmp_path):
+    raw = FactTable(spark, str(tmp_path / "econ"), schemas.ECON_INDICATORS)
+    # readings made up for the test; the second load has one without a date
+    day, at = dt.date(2026, 5, 1), dt.datetime(2026, 5, 2)
+    good = spark.createDataFrame([("A", day, None, at, day)] * 3, schemas.ECON_INDICATORS).repartition(2)
+    bad = spark.createDataFrame([("B", None, None, at, day)], schemas.ECON_INDICATORS)
+    refused = spark.createDataFrame([("x",)] * 2, "file_path string")
+
+    def load(rows, quarantine):
+        return ingest.load_raw(spark, rows, quarantine, "econ", raw, str(tmp_path / "q"), ["series_id", "date"])
+
+    assert load(good, refused) == ingest.LoadResult("econ", 3, 2)
+    with pytest.raises(ValueError, match="date"):
+        load(bad, refused)
+    assert raw.read().count() == 3
+    assert load(good.limit(0), refused.limit(0)) == ingest.LoadResult("econ", 0, 0) and raw.read().count() == 0
+    assert load(spark.createDataFrame([], schemas.ECON_INDICATORS), refused) == ingest.LoadResult("econ", 0, 2)

@@ -114,3 +114,20 @@ def test_an_undated_bar_does_not_move_the_first_runs_mark(spark, tmp_path):
     fact = incremental.fct_daily_prices_incremental(spark, str(tmp_path), cut)
     assert fact.count() == 13
     assert incremental.late_rows_dropped(spark, str(tmp_path), cut).count() == 0
+
+
+def test_repair_computes_only_what_a_change_reaches(spark):
+    staged = PRICES.stage(weekly_bars(spark, 200))
+    fact = PRICES.metrics(staged)
+    day = START + dt.timedelta(weeks=100)
+    revised = staged.withColumn("close_price", F.when(F.col("trade_date") == F.lit(day), 500).otherwise(F.col("close_price"))
+                                .cast("decimal(12,4)"))
+    seen = []
+
+    def metrics(rows):
+        seen.append(rows.count())
+        return PRICES.metrics(rows)
+
+    delta = inc.repair_delta(revised, fact, PRICES.keys, metrics, PRICES.inputs, PRICES.reach)
+    assert rows_of(delta) == rows_of(PRICES.metrics(revised).exceptAll(fact)) and delta.count() == 20
+    assert seen == [39]  # the revised bar, the 19 after it and the 19 before

@@ -7,8 +7,8 @@ appends the rows dated after the mark.  The mark is collected as a literal
 before anything is written, so it reaches the parquet scan as a pushed filter
 and the run's own write cannot move it.
 
-Repair rule: recompute the metrics over the staged history and keep the rows that
-are new or differ from the table.  This carries late rows, revisions and new entities'
+Repair rule: recompute the metrics wherever a new or revised row reaches, and keep the
+rows that are new or differ from the table.  This carries late rows, revisions and new entities'
 history, and corrects averages that a scheduled run's lookback cut short, so the
 table then equals a full rebuild.
 """
@@ -66,17 +66,29 @@ def per_entity_delta(staged: DataFrame, target: DataFrame, entity: str, date_col
 
 
 def repair_delta(staged: DataFrame, target: DataFrame, keys: Sequence[str],
-                 metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                 metrics: Callable[[DataFrame], DataFrame], inputs: Sequence[str], reach: int,
+                 unsure_from: dt.date | None = None) -> DataFrame:
     """Fact rows to upsert so that the table equals a full rebuild over `staged`.
 
-    Unchanged inputs don't prove a stored row right: the run that appended it may have
-    seen too short a history.  So all metrics are recomputed, which takes one shuffle of
-    the staged rows, and only rows that differ (NULL equal to NULL) are returned.
+    A new or revised row changes its own metrics and those of the next `reach` rows of its entity, so
+    metrics are computed for these ranges alone, each with as many rows before it as it needs.  Unchanged
+    inputs don't prove a row right that a scheduled run appended, as the run may have seen too short a
+    history: rows dated `unsure_from` or later count as changed.  Only rows that differ are returned.
     """
-    rebuilt = metrics(staged)
-    values = [c for c in rebuilt.columns if c not in keys]
+    values = [c for c in target.columns if c not in keys]
     old = target.select(*keys, F.struct(*values).alias("_old"))
-    return (rebuilt.join(old, list(keys), "left")
+    changed = F.col("_old").isNull()
+    for c in inputs:
+        changed = changed | ~F.col(c).eqNullSafe(F.col("_old")[c])
+    if unsure_from is not None:
+        changed = changed | (F.col(keys[1]) >= F.lit(unsure_from))
+    in_order = Window.partitionBy(keys[0]).orderBy(keys[1])
+    ranges = (staged.join(old, list(keys), "left")
+              .withColumn("_affected", F.max(changed).over(in_order.rowsBetween(-reach, 0)))
+              .withColumn("_needed", F.max("_affected").over(in_order.rowsBetween(0, reach))).where("_needed"))
+    rebuilt = metrics(ranges.select(staged.columns))
+    affected = ranges.where("_affected").select(*keys, "_old")
+    return (rebuilt.join(affected, list(keys))
             .where(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
             .select(rebuilt.columns))
 

@@ -46,6 +46,8 @@ class FactSpec:
     inputs: Sequence[str]
     raw_schema: T.StructType
     order: Sequence[str]
+    #: So many later rows depend on a row: the longest average, or the change from the row before.
+    reach: int
     period_years: int = 1
 
     @property
@@ -60,12 +62,12 @@ class FactSpec:
 PRICES = FactSpec("fct_daily_prices", schemas.FCT_DAILY_PRICES, tables.stock_prices,
                   stage_stock_prices, price_metrics, "symbol", "date", "trade_date", 30,
                   ("open_price", "high_price", "low_price", "close_price", "volume"),
-                  schemas.STOCK_PRICES, PRICE_ORDER)
+                  schemas.STOCK_PRICES, PRICE_ORDER, reach=19)
 # Readings are sparse (monthly and quarterly series reach back decades): ten-year partitions.
 READINGS = FactSpec("fct_econ_readings", schemas.FCT_ECON_READINGS, tables.econ_indicators,
                     stage_econ_indicators, reading_metrics, "series_id", "date",
                     "observation_date", 7, ("observation_value",), schemas.ECON_INDICATORS,
-                    READING_ORDER, period_years=10)
+                    READING_ORDER, reach=1, period_years=10)
 
 
 # ---------------------------------------------------------------- runs on a stored table
@@ -209,8 +211,9 @@ def keyed_upsert_readings(spark: SparkSession, root: str, cut: dt.date = DEFAULT
 
 def repair(table: FactTable, staged: DataFrame, spec: FactSpec) -> DataFrame:
     """Upsert exactly the fact rows that a full rebuild over `staged` would change or add."""
-    return upsert(table, inc.repair_delta(staged, table.read(), spec.keys, spec.metrics), spec,
-                  key="repair")
+    unsure = table.appended().agg(F.min(spec.date_col)).first()[0]
+    delta = inc.repair_delta(staged, table.read(), spec.keys, spec.metrics, spec.inputs, spec.reach, unsure)
+    return upsert(table, delta, spec, key="repair")
 
 
 def _repair_job(spark: SparkSession, root: str, spec: FactSpec, cut: dt.date,

@@ -12,7 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -94,13 +94,6 @@ def _quarantine(parsed: DataFrame, invalid) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
-def _not_null_keys(df: DataFrame, cols: list[str]) -> None:
-    bad = df.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    broken = [c for c in cols if bad[c]]
-    if broken:
-        raise ValueError(f"refusing to publish rows with NULL {broken}")
-
-
 #: What a load did with each file.
 FILE_COLUMNS = ["file_path", "feed", "extract_date", "entity", "status", "n_rows"]
 
@@ -123,11 +116,22 @@ def indicator_file_report(parsed: DataFrame) -> DataFrame:
 
 def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed: str,
              raw: FactTable, quarantine_path: str, keys: list[str]) -> LoadResult:
-    """Write quarantined payloads, then replace the raw table in full (validated before commit)."""
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    n_quarantined = spark.read.parquet(quarantine_path).count()
-    raw.write_base(rows, key="load", validate=lambda written: _not_null_keys(written, keys))
-    return LoadResult(feed, raw.read().count(), n_quarantined)
+    """Write quarantined payloads, then replace the raw table in full.
+
+    Rows and missing keys are counted while they are written, so nothing is read again.  Rows without a key
+    are refused: the written run then stays uncommitted and the table as it was.
+    """
+    refused, written = Observation(), Observation()
+    quarantine.observe(refused, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(quarantine_path)
+
+    def complete(_: DataFrame) -> None:
+        missing = [c for c in keys if written.get.get(c)]
+        if missing:
+            raise ValueError(f"refusing to publish rows with NULL {missing}")
+
+    counts = [F.count_if(F.col(c).isNull()).alias(c) for c in keys]
+    raw.write_base(rows.observe(written, F.count(F.lit(1)).alias("rows"), *counts), key="load", validate=complete)
+    return LoadResult(feed, written.get.get("rows", 0), refused.get.get("rows", 0))
 
 
 def _parsed_once(parsed: DataFrame) -> DataFrame:

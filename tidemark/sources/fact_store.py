@@ -143,6 +143,12 @@ class FactTable:
             return self.nothing()
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def appended(self) -> DataFrame:
+        """The visible rows that were added since their partition was last written as a whole."""
+        runs = tuple(f"{self.path}/data/{c.folder}" for c in self.visible() if c.kind == "append")
+        leaves = [leaf for leaves in self.layout().values() for leaf in leaves if leaf.startswith(runs)]
+        return self.spark.read.schema(self.schema).parquet(*leaves) if leaves else self.nothing()
+
     def latest_year_rows(self) -> DataFrame:
         """Rows of the latest stored year: enough to find the greatest date."""
         ys = self.years()
