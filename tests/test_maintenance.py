@@ -124,9 +124,9 @@ def test_repair_computes_only_what_a_change_reaches(spark):
                                 .cast("decimal(12,4)"))
     seen = []
 
-    def metrics(rows):
+    def metrics(rows, carry):
         seen.append(rows.count())
-        return PRICES.metrics(rows)
+        return PRICES.metrics(rows, carry=carry)
 
     delta = inc.repair_delta(revised, fact, PRICES.keys, metrics, PRICES.inputs, PRICES.reach)
     assert rows_of(delta) == rows_of(PRICES.metrics(revised).exceptAll(fact)) and delta.count() == 20

@@ -66,7 +66,7 @@ def per_entity_delta(staged: DataFrame, target: DataFrame, entity: str, date_col
 
 
 def repair_delta(staged: DataFrame, target: DataFrame, keys: Sequence[str],
-                 metrics: Callable[[DataFrame], DataFrame], inputs: Sequence[str], reach: int,
+                 metrics: Callable[..., DataFrame], inputs: Sequence[str], reach: int,
                  unsure_from: dt.date | None = None) -> DataFrame:
     """Fact rows to upsert so that the table equals a full rebuild over `staged`.
 
@@ -86,11 +86,9 @@ def repair_delta(staged: DataFrame, target: DataFrame, keys: Sequence[str],
     ranges = (staged.join(old, list(keys), "left")
               .withColumn("_affected", F.max(changed).over(in_order.rowsBetween(-reach, 0)))
               .withColumn("_needed", F.max("_affected").over(in_order.rowsBetween(0, reach))).where("_needed"))
-    rebuilt = metrics(ranges.select(staged.columns))
-    affected = ranges.where("_affected").select(*keys, "_old")
-    return (rebuilt.join(affected, list(keys))
-            .where(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
-            .select(rebuilt.columns))
+    return (metrics(ranges, carry=["_affected", "_old"])
+            .where(F.col("_affected") & (F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old"))))
+            .drop("_affected", "_old"))
 
 
 # ------------------------------------------------------------- replay of scheduled runs

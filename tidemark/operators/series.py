@@ -24,11 +24,12 @@ D12 = T.DecimalType(12, 4)
 
 
 def price_metrics(staged: DataFrame, short: int = 5, long: int = 20,
-                  group: Sequence[str] = ()) -> DataFrame:
+                  group: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Daily change and return, change from the previous bar, short and long moving averages.
 
     `group` adds leading partition columns (kept in the output), e.g. a run id
-    when several versions of the same history are computed side by side.
+    when several versions of the same history are computed side by side.  `carry` keeps
+    more columns of the rows as they are.
     """
     w = Window.partitionBy(*group, "symbol").orderBy("trade_date")
     close, open_ = F.col("close_price"), F.col("open_price")
@@ -40,21 +41,24 @@ def price_metrics(staged: DataFrame, short: int = 5, long: int = 20,
         round_half_away(F.avg(close).over(w.rowsBetween(-(short - 1), 0)), 4, D12)
         .alias(f"moving_avg_{short}d"),
         round_half_away(F.avg(close).over(w.rowsBetween(-(long - 1), 0)), 4, D12)
-        .alias(f"moving_avg_{long}d"),
+        .alias(f"moving_avg_{long}d"), *carry,
     )
 
 
-def reading_metrics(staged: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Previous reading of the series (however old), the change from it and its percentage."""
+def reading_metrics(staged: DataFrame, group: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """Previous reading of the series (however old), the change from it and its percentage.
+
+    `group` and `carry` keep more columns, as in `price_metrics`.
+    """
     w = Window.partitionBy(*group, "series_id").orderBy("observation_date")
     value = F.col("observation_value")
     with_prev = staged.select(*group, "series_id", "observation_date", "observation_value",
-                              F.lag(value).over(w).alias("prev_value"))
+                              F.lag(value).over(w).alias("prev_value"), *carry)
     prev = F.col("prev_value")
     return with_prev.select(
         *group, "series_id", "observation_date", "observation_value", "prev_value",
         (value - prev).cast(T.DecimalType(19, 4)).alias("change_from_prev"),
-        pct_change(value, prev, T.DecimalType(28, 4)).alias("pct_change_from_prev"),
+        pct_change(value, prev, T.DecimalType(28, 4)).alias("pct_change_from_prev"), *carry,
     )
 
 
