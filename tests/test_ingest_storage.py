@@ -334,3 +334,18 @@ def test_load_counts_rows_while_writing_and_refuses_missing_keys(spark, tmp_path
     assert raw.read().count() == 3
     assert load(good.limit(0), refused.limit(0)) == ingest.LoadResult("econ", 0, 0) and raw.read().count() == 0
     assert load(spark.createDataFrame([], schemas.ECON_INDICATORS), refused) == ingest.LoadResult("econ", 0, 2)
+
+
+def test_streamed_report_equals_the_batch_report_after_every_arrival(spark, tmp_path):
+    # payloads made up for the test; the second arrival adds to a date of the first, and one path has no date
+    good, root = json.dumps({"Time Series (Daily)": bars("2026-05-01")}), str(tmp_path / "in")
+    arrivals = [[("raw/stocks/2026-05-01/A.json", good), ("raw/stocks/x/D.json", "{")],
+                [("raw/stocks/2026-05-01/B.json", '{"Note": "slow"}'), ("raw/stocks/2026-05-04/A.json", good)]]
+    universe = spark.createDataFrame([("stocks", e, None, None) for e in "ABC"], schemas.TRACKED_UNIVERSE)
+    universe.write.parquet(f"{root}/tracked_universe.parquet")
+    spark.createDataFrame([], schemas.LANDING).coalesce(1).write.parquet(f"{root}/indicator_landing.parquet")
+    for arrival in arrivals:
+        (spark.createDataFrame([(*x, AT) for x in arrival], schemas.LANDING).coalesce(1)
+         .write.mode("append").parquet(f"{root}/price_landing.parquet"))
+        streamed = S.stream_ingest_report(spark, root, str(tmp_path / "run"))
+        assert rows_of(streamed) == rows_of(ingest.ingest_report(spark, root, str(tmp_path / "batch")), streamed.columns)

@@ -52,9 +52,9 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str) -> None:
+                        checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop (restartable)."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -177,10 +177,6 @@ def stream_fct_econ_readings(spark: SparkSession, root: str, folder: str | None
 # ---------------------------------------------------------------- ingest report
 
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("feed", T.StringType()), T.StructField("extract_date", T.DateType()),
-    T.StructField("entity", T.StringType()), T.StructField("status", T.StringType()),
-])
 REPORT_SCHEMA = "status string, n bigint, entities array<string>, feed string, extract_date date"
 
 
@@ -188,26 +184,24 @@ def maintain_ingest_report(spark: SparkSession, prices: DataFrame, indicators: D
                            universe: DataFrame, path: str, checkpoint: str) -> None:
     """Keep the per-(feed, extract date) status report current as objects land.
 
-    Each batch appends its objects' statuses, then recomputes the report for the
-    (feed, extract_date) slices it touched and replaces just those partitions.
+    Spark's state holds the entities that landed on each date.  A batch gets back the dates that it
+    touched, each with all its entities so far, and replaces just those partitions of the report, so
+    its cost doesn't grow with the batches before it.
     """
-    both = (prices.withColumn("_feed", F.lit(L.PRICE_FEED))
-            .unionByName(indicators.withColumn("_feed", F.lit(L.INDICATOR_FEED))))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        statuses = ingest.landed_statuses(batch.where(F.col("_feed") == L.PRICE_FEED).drop("_feed"),
-                                          batch.where(F.col("_feed") == L.INDICATOR_FEED).drop("_feed"))
-        statuses.write.mode("overwrite").parquet(_batch_folder(f"{path}/statuses", batch_id))
-        seen = read_batches(spark, f"{path}/statuses", STATUS_SCHEMA)
-        touched = statuses.select("feed", "extract_date").distinct()
-        slice_ = seen.join(touched, (seen["feed"] == touched["feed"])
-                           & seen["extract_date"].eqNullSafe(touched["extract_date"]), "left_semi")
-        report = ingest.status_report(slice_, universe).checkpoint(eager=True)
-        (report.select("status", "n", "entities", "feed", "extract_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "extract_date").parquet(f"{path}/report"))
-
-    run_until_caught_up(both, handle, checkpoint)
+    landed = (ingest.landed_statuses(prices, indicators).groupBy("feed", "extract_date")
+              .agg(F.collect_list(F.struct("entity", "status")).alias("landed")))
+
+    def handle(batch: DataFrame, _: int) -> None:
+        batch.persist()  # the report reads it twice, and the state should be updated once
+        try:
+            report = ingest.status_report(batch.select("feed", "extract_date", F.inline("landed")), universe)
+            (report.select("status", "n", "entities", "feed", "extract_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("feed", "extract_date").parquet(f"{path}/report"))
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(landed, handle, checkpoint, "update")
 
 
 def stream_ingest_report(spark: SparkSession, root: str, folder: str | None = None,
