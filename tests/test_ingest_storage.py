@@ -349,3 +349,18 @@ def test_streamed_report_equals_the_batch_report_after_every_arrival(spark, tmp_
          .write.mode("append").parquet(f"{root}/price_landing.parquet"))
         streamed = S.stream_ingest_report(spark, root, str(tmp_path / "run"))
         assert rows_of(streamed) == rows_of(ingest.ingest_report(spark, root, str(tmp_path / "batch")), streamed.columns)
+
+
+def test_expired_loads_are_gone_and_readers_see_no_change(spark, tmp_path):
+    path, day = str(tmp_path / "econ"), dt.date(2026, 5, 1)
+    FactTable(spark, path, schemas.ECON_INDICATORS).write_base(
+        spark.createDataFrame([], schemas.ECON_INDICATORS), key=f"{AT:{ingest.LOAD_KEY}}")
+    raw = FactTable(spark, path, schemas.ECON_INDICATORS)  # didn't write the load above
+    for n in range(1, 5):
+        rows = spark.createDataFrame([("A", day, Decimal(n), AT, day)] * n, schemas.ECON_INDICATORS)
+        raw.write_base(rows, key=f"{AT + dt.timedelta(days=n):{ingest.LOAD_KEY}}")
+    now = rows_of(raw.read())
+    assert len(raw.expire(keep=3)) == 1 and len(raw.expire(keep=2)) == 1 and raw.expire(keep=2) == []
+    assert rows_of(raw.read()) == now and len(now) == 4
+    assert [r.n_rows for r in ingest.stored_loads(raw, "econ").orderBy("loaded_at").collect()] == [0, 3, 4]
+    assert sorted(p.name[:8] for p in (tmp_path / "econ/data").iterdir()) == ["00000001", "00000004", "00000005"]

@@ -21,7 +21,7 @@ from tidemark.operators import payloads as P
 from tidemark.session import new_run_dir
 from tidemark.sources import landing as L
 from tidemark.sources import tables
-from tidemark.sources.fact_store import FactTable
+from tidemark.sources.fact_store import Commit, FactTable
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 4, 18, 30, 0)
 
@@ -94,6 +94,8 @@ def _quarantine(parsed: DataFrame, invalid) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 
+#: A load is stored under its time.
+LOAD_KEY = "%Y%m%dT%H%M%S%f"
 #: What a load did with each file.
 FILE_COLUMNS = ["file_path", "feed", "extract_date", "entity", "status", "n_rows"]
 
@@ -115,7 +117,7 @@ def indicator_file_report(parsed: DataFrame) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed: str,
-             raw: FactTable, quarantine_path: str, keys: list[str]) -> LoadResult:
+             raw: FactTable, quarantine_path: str, keys: list[str], as_of: dt.datetime = DEFAULT_AS_OF) -> LoadResult:
     """Write quarantined payloads, then replace the raw table in full.
 
     Rows and missing keys are counted while they are written, so nothing is read again.  Rows without a key
@@ -130,10 +132,19 @@ def load_raw(spark: SparkSession, rows: DataFrame, quarantine: DataFrame, feed:
             raise ValueError(f"refusing to publish rows with NULL {missing}")
 
     counts = [F.count_if(F.col(c).isNull()).alias(c) for c in keys]
-    raw.write_base(rows.observe(written, F.count(F.lit(1)).alias("rows"), *counts), key="load", validate=complete)
+    raw.write_base(rows.observe(written, F.count(F.lit(1)).alias("rows"), *counts), key=f"{as_of:{LOAD_KEY}}",
+                   validate=complete)
     return LoadResult(feed, written.get.get("rows", 0), refused.get.get("rows", 0))
 
 
+def stored_loads(raw: FactTable, name: str) -> DataFrame:
+    """One row per load of a raw table that is still stored: table_name, loaded_at and n_rows."""
+    def rows(load: Commit) -> int:
+        return raw.spark.read.schema(raw.schema).parquet(f"{raw.path}/data/{load.folder}").count()
+    loads = [(name, dt.datetime.strptime(load.key, LOAD_KEY), rows(load)) for load in raw.commits()]
+    return raw.spark.createDataFrame(loads, "table_name string, loaded_at timestamp_ntz, n_rows bigint")
+
+
 def _parsed_once(parsed: DataFrame) -> DataFrame:
     """Keep the parsed payloads, without their text, for the load's two writes (rows and quarantine)."""
     return parsed.drop("body").persist(StorageLevel.MEMORY_AND_DISK)
@@ -147,7 +158,7 @@ def load_price_landing(spark: SparkSession, landing: DataFrame, raw: FactTable,
         if files_path:
             price_file_report(parsed).write.mode("overwrite").parquet(files_path)
         return load_raw(spark, raw_price_rows(parsed, as_of), price_quarantine(parsed),
-                        L.PRICE_FEED, raw, quarantine_path, ["symbol", "date", "loaded_at"])
+                        L.PRICE_FEED, raw, quarantine_path, ["symbol", "date", "loaded_at"], as_of)
     finally:
         parsed.unpersist()
 
@@ -160,7 +171,7 @@ def load_indicator_landing(spark: SparkSession, landing: DataFrame, raw: FactTab
         if files_path:
             indicator_file_report(parsed).write.mode("overwrite").parquet(files_path)
         return load_raw(spark, raw_indicator_rows(parsed, as_of), indicator_quarantine(parsed),
-                        L.INDICATOR_FEED, raw, quarantine_path, ["series_id", "date", "loaded_at"])
+                        L.INDICATOR_FEED, raw, quarantine_path, ["series_id", "date", "loaded_at"], as_of)
     finally:
         parsed.unpersist()
 

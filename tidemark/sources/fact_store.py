@@ -61,6 +61,7 @@ class FactTable:
         self.date_col = date_col
         self.period_years = period_years
         self.name = name
+        self._made: set[Commit] = set()
 
     def period_of(self, date: Column) -> Column:
         """The partition value of a date: the first calendar year of its period."""
@@ -158,6 +159,7 @@ class FactTable:
         commits = self.commits()
         commit = Commit((commits[-1].seq + 1) if commits else 1, kind, key)
         folder = f"{self.path}/data/{commit.folder}"
+        self._made.add(commit)
         rows = df.select([f.name for f in self.schema.fields])
         # Static overwrite replaces the run folder as a whole, so a restart never keeps
         # partitions left by an interrupted attempt, whatever the session's default mode.
@@ -205,6 +207,26 @@ class FactTable:
         """
         return self._write(self.read(), "base", "compact")
 
+    def expire(self, keep: int = 1) -> list[Commit]:
+        """Remove the runs that the newest `keep` bases have replaced; returns what was removed.
+
+        Only runs that this object wrote itself are ever removed.  A run's marker goes before its data, and
+        readers need neither, so a cleanup that stops halfway does no harm and can be repeated.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1")
+        bases = [c for c in self.commits() if c.kind == "base"]
+        if not bases:
+            return []
+        oldest = bases[-keep:][0]
+        replaced = sorted((c for c in self._made if c.seq < oldest.seq), key=lambda c: c.seq)
+        for commit in replaced:
+            for sub in (f"_commits/{commit.name}", f"data/{commit.folder}"):
+                p, fs = self._fs_path(sub)
+                fs.delete(p, True)
+            self._made.discard(commit)
+        return replaced
+
     def uncommitted_folders(self) -> list[str]:
         """Run folders without a commit marker (left by a stopped run)."""
         p, fs = self._fs_path("data")
