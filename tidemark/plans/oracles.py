@@ -73,6 +73,9 @@ ORACLE_FILES = {
     "close_to_close_returns": "close_to_close_returns.sql",
     "indicator_yoy_change": "indicator_yoy_change.sql",
     "revision_impact_by_series": "revision_impact_by_series.sql",
+    "split_adjusted_prices": "split_adjusted_prices.sql",
+    "price_revision_causes": "price_revision_causes.sql",
+    "plan_price_backfill": "plan_price_backfill.sql",
 }
 
 
@@ -101,4 +104,8 @@ def oracle_queries() -> dict[str, str]:
     sql["sector_indicator_correlation"] = over_models(
         "sector_indicator_correlation.sql", fct_daily_prices="fct_daily_prices.sql",
         fct_econ_readings="fct_econ_readings.sql", dim_company="dim_company.sql")
+    sql["momentum_backtest"] = over_models("momentum_backtest.sql", split_adjusted_prices="split_adjusted_prices.sql")
+    for name in ("market_risk_by_symbol", "closest_peers_by_symbol"):
+        sql[name] = over_models(f"{name}.sql", split_adjusted_prices="split_adjusted_prices.sql",
+                                close_returns="close_returns.sql")
     return sql

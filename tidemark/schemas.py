@@ -27,6 +27,13 @@ STOCK_PRICES = T.StructType([
     T.StructField("extract_date", T.DateType()),
 ])
 
+STOCK_SPLITS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("new_shares", T.LongType()),
+    T.StructField("old_shares", T.LongType()),
+])
+
 ECON_INDICATORS = T.StructType([
     T.StructField("series_id", T.StringType()),
     T.StructField("date", T.DateType()),

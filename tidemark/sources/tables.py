@@ -17,6 +17,7 @@ DECLARED = {
     "price_landing": schemas.LANDING,
     "indicator_landing": schemas.LANDING,
     "stock_prices": schemas.STOCK_PRICES,
+    "stock_splits": schemas.STOCK_SPLITS,
     "econ_indicators": schemas.ECON_INDICATORS,
     "companies": schemas.COMPANIES,
     "company_seed_runs": schemas.COMPANY_SEED_RUNS,
@@ -43,6 +44,10 @@ def stock_prices(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stock_prices")
 
 
+def stock_splits(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stock_splits")
+
+
 def econ_indicators(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "econ_indicators")
 
