@@ -126,6 +126,15 @@ def test_pieces_equal_the_models_own_encoder(model):
     assert all(encoder.decode(x) == t for x, t in zip(ids, texts, strict=True) if "▁" not in t)
 
 
+def test_very_long_words_encode_in_seconds(model):
+    own, rng = sentencepiece.SentencePieceProcessor(model_proto=model), random.Random(7)
+    texts = ["".join(rng.choices("etaoinshrdlu/+=é日😀", k=n)) for n in (101, 5_000, 1_000_000)] + ["ab" * 300_000]
+    start = time.perf_counter()
+    ids = [np.frombuffer(x, np.int32).tolist() for x in piece_encoding.PieceEncoder(model).encode(texts)]
+    assert time.perf_counter() - start < 60
+    assert ids == own.encode(texts)
+
+
 def test_encoding_documents(spark, model):
     ids = piece_encoding.encode_texts(documents(spark, [None, "", "Hello world", "Hello world", "▁"]), model)
     rows = {r.doc_id: r for r in ids.collect()}

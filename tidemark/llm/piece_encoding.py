@@ -5,7 +5,8 @@ task remembers the words it has seen.  The new words of a batch are concatenated
 indexed by a suffix array.  A binary search finds all places of every piece.  The
 places, sorted by position, are the edges that can join neighbouring tokens.
 Starting from single characters, each word takes its best edge again and again until none is
-left, which gives the same pieces as the model's own encoder.
+left, which gives the same pieces as the model's own encoder.  Short words do so together,
+one edge each at a time.  A long word keeps its edges in a heap.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -28,10 +30,12 @@ from tidemark.sources.tables import read_table
 
 #: SentencePiece writes a blank as this character.
 BLANK = "▁"
-#: Words that a task remembers; with more, it forgets them all before the next texts.
-REMEMBERED = 200_000
-#: Words indexed by one suffix array, and texts encoded at a time.
-INDEXED, AT_ONCE = 20_000, 500
+#: Words that a task remembers, and their letters; with more, it forgets them all before the next texts.
+REMEMBERED, REMEMBERED_LETTERS = 200_000, 4_000_000
+#: Letters indexed by one suffix array (a longer word has its own), and texts encoded at a time.
+INDEXED, AT_ONCE = 200_000, 500
+#: Words with more letters are joined by a heap.
+LONG = 100
 _WORD = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
 
@@ -63,6 +67,7 @@ class PieceEncoder:
             row[:len(names[i])] = last[:len(names[i])] = [self.letters[c] for c in names[i]]
         self.first, self.last = (x.view(f"S{2 * self.longest}").ravel() for x in (codes, after))
         self.known: dict[str, bytes] = {}
+        self.known_letters = 0
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
         """The piece of each length at each position of the text, or -1."""
@@ -79,6 +84,36 @@ class PieceEncoder:
         table[at, self.sizes[piece]] = self.ids[piece]
         return table
 
+    def join_long(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and sizes of a word's tokens from its rows of the edge table.
+
+        An edge in the heap is void once its token has another size or right neighbour.
+        """
+        size = [1] * len(table)
+        before = list(range(-1, len(table) - 1))
+        at = np.flatnonzero(table[:-1, 2] >= 0)
+        edges = list(zip(self.rank[table[at, 2]].tolist(), at.tolist(), [2] * len(at), strict=True))
+        heapify(edges)
+
+        def offer(left: int, right: int) -> None:
+            joined = size[left] + size[right]
+            if joined <= self.longest and (piece := table[left, joined]) >= 0:
+                heappush(edges, (int(self.rank[piece]), left, joined))
+
+        while edges:
+            _, left, joined = heappop(edges)
+            right = left + size[left]
+            if not size[left] or right == len(size) or size[left] + size[right] != joined:
+                continue
+            size[left], size[right] = joined, 0
+            if before[left] >= 0:
+                offer(before[left], left)
+            if left + joined < len(size):
+                before[left + joined] = left
+                offer(left, left + joined)
+        sizes = np.array(size)
+        return np.flatnonzero(sizes), sizes[sizes > 0]
+
     def learn(self, words: list[str]) -> None:
         """Encode new words and remember them."""
         text = "\0".join(words)
@@ -90,6 +125,11 @@ class PieceEncoder:
         start = np.arange(len(word)) + word
         size = np.ones(len(word), np.int64)
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for i in np.flatnonzero(lengths > LONG):
+            at, sizes = self.join_long(table[starts[i]:starts[i] + lengths[i]])
+            done.append((np.full(len(at), i), starts[i] + at, sizes))
+        short = lengths[word] <= LONG
+        word, start, size = word[short], start[short], size[short]
         while len(word):
             joined = np.minimum(size[:-1] + size[1:], self.longest + 1)
             able = (word[1:] == word[:-1]) & (joined <= self.longest)
@@ -131,11 +171,15 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Piece ids of each text as 32-bit integers."""
         words = [None if t is None else _WORD.findall((BLANK + t if t else "").replace(" ", BLANK)) for t in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.known_letters > REMEMBERED_LETTERS:
             self.known.clear()
+            self.known_letters = 0
         new = list(dict.fromkeys(w for own in words if own for w in own if w not in self.known))
-        for at in range(0, len(new), INDEXED):
-            self.learn(new[at:at + INDEXED])
+        ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        self.known_letters += int(ends[-1]) if new else 0
+        for part in np.split(np.arange(len(new)), np.flatnonzero(np.diff(ends // INDEXED)) + 1):
+            if len(part):
+                self.learn(new[part[0]:part[-1] + 1])
         return [None if own is None else b"".join(map(self.known.__getitem__, own)) for own in words]
 
     def decode(self, ids: np.ndarray) -> str:
