@@ -50,9 +50,10 @@ def test_sets_at_the_threshold_share_a_part(percent):
         assert np.intersect1d(jaccard_join.part_keys(a, percent), jaccard_join.part_keys(b, percent)).size
 
 
-@pytest.mark.parametrize("width,percent,tile", [(3, 90, 1024), (5, 80, 8)])
-def test_similar_documents_equal_comparing_every_pair(spark, monkeypatch, width, percent, tile):
+@pytest.mark.parametrize("width,percent,tile,room", [(3, 90, 1024, 4096), (5, 80, 8, 4096), (5, 80, 8, 20)])
+def test_similar_documents_equal_comparing_every_pair(spark, monkeypatch, width, percent, tile, room):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
+    monkeypatch.setattr(jaccard_join, "ROOM", room)
     rng, texts = random.Random(1), list(ODD)
     for size in (2, 4, 12, 40, 40, 150, 400):
         base = words(rng, size).split()
@@ -77,6 +78,14 @@ def test_bit_counts_never_hide_an_overlap():
             assert bound >= len(np.intersect1d(a, b))
 
 
+@pytest.mark.parametrize("size", [900, 3_000, 20_000])
+def test_unrelated_sets_of_any_size_are_told_apart_by_bit_counts(monkeypatch, size):
+    rng = np.random.default_rng(size)
+    sets = [np.unique(rng.integers(0, 2**64, size, np.uint64)) for _ in range(20)]
+    monkeypatch.setattr(np, "intersect1d", None)  # an exact comparison would fail
+    assert jaccard_join.tile_links(np.arange(20), sets, np.ones(20, bool), 80) == []
+
+
 def test_passages_are_cut_from_all_but_the_first_document(spark):
     rng = random.Random(3)
     passage = "Start " + words(rng, 55) + "."

@@ -3,9 +3,9 @@
 1. Each document's shingle set is cut by hash range into more parts than a similar
    set can differ in, so two similar sets have an equal part.  The number of parts depends
    on the size band of the larger set.  Documents with an equal part form candidate groups.
-2. A candidate group is compared in tiles of a bounded number of documents from
+2. A candidate group is compared in tiles of a bounded number of documents and shingles from
    neighbouring size bands.  Each set has a bitmap with the parity of the shingles
-   that hash to each bit.  The bits in which two bitmaps differ bound the overlap from
+   that hash to each bit, as wide as the tile's largest set needs.  The bits in which two bitmaps differ bound the overlap from
    above.  Only pairs within the bound are intersected as sorted arrays.
 3. A tile skips pairs that are already connected and returns a spanning set of links, so
    a group of thousands of near copies never turns into all its pairs.
@@ -27,9 +27,11 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.scratch import freed, shipped, stored
 from tidemark.sources.tables import read_table
 
-#: Documents compared by one task with each other.
-TILE = 1024
-BITMAP_BITS = 1024
+#: Documents compared by one task with each other, and the shingles that each has room for.  A larger
+#: set takes the room of several, so a task holds about their product.
+TILE, ROOM = 1024, 4096
+#: Bits of the narrowest bitmap.
+LEAST_BITS = 1024
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -124,11 +126,17 @@ def _part_rows(width: int, percent: int):
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the parity of the number of shingles that hash to each bit."""
-    bits = np.zeros((len(sets), BITMAP_BITS), np.uint8)
-    for row, s in zip(bits, sets, strict=True):
-        row[:] = np.bincount((s & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+    """For each set, the parity of the number of shingles that hash to each bit.
+
+    There are at least as many bits as shingles in the largest set.  With far fewer, about half of the
+    bits differ whatever the sets are, and that would no longer tell unrelated sets apart.
+    """
+    bits = max(LEAST_BITS, 1 << (max(map(len, sets), default=1) - 1).bit_length())
+    maps = np.zeros((len(sets), bits // 64), np.uint64)
+    for row, s in zip(maps, sets, strict=True):
+        odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        row[:] = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    return maps
 
 
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -173,8 +181,9 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
     """
     band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent) + 1e-9)
     banded = members.select("*", F.explode(F.array(band, band + 1)).alias("band"))
-    sizes = (members.select("group", F.explode(F.array(band, band + 1)).alias("band")).groupBy("group", "band")
-             .agg(F.ceil(F.count(F.lit(1)) / TILE).cast("long").alias("tiles")))
+    room = F.greatest("n", F.lit(ROOM))
+    sizes = (members.select("group", "n", F.explode(F.array(band, band + 1)).alias("band")).groupBy("group", "band")
+             .agg(F.ceil(F.sum(room) / (TILE * ROOM)).cast("long").alias("tiles")))
     dealt = stored(banded.join(sizes, ["group", "band"])
                    .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))), "jaccard-members")
     row = ["group", "band", "tile", "asked", "doc_id", "hashes"]
@@ -188,10 +197,10 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
     found = connected_components(links)
     placed = (large.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    most = (placed.groupBy("group", "band", "component").count().groupBy("group", "band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.sum("count").alias("all"),
-                 F.max("count").alias("in_most"))
-            .withColumn("asked_tiles", F.ceil((F.col("all") - F.col("in_most")) / TILE).cast("long"))
+    most = (placed.groupBy("group", "band", "component").agg(F.sum(room).alias("room")).groupBy("group", "band")
+            .agg(F.max_by("component", F.struct("room", "component")).alias("most"), F.sum("room").alias("all"),
+                 F.max("room").alias("in_most"))
+            .withColumn("asked_tiles", F.ceil((F.col("all") - F.col("in_most")) / (TILE * ROOM)).cast("long"))
             .where("asked_tiles > 0").select("group", "band", "most", "asked_tiles"))
     rest = placed.join(most, ["group", "band"])
     asked = (rest.where("component <> most").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "asked_tiles"))
