@@ -184,6 +184,29 @@ def test_each_item_of_a_template_is_compared_by_its_own_values(spark):
     assert leaks(spark, items, [items[1]]) == {(0, 1): True, (0, 2): False}
 
 
+def chinese(rng, n):
+    return "".join(chr(rng.randrange(0x4E00, 0x9FA5)) + rng.choice(["", "", "", "", "", "，", "。"]) for _ in range(n))
+
+
+def test_leaks_and_repeats_in_scripts_without_spaces_are_found(spark):
+    rng = random.Random(9)
+    passage, own = "。" + chinese(rng, 600) + "。", [chinese(rng, 200) + "。" for _ in range(4)]
+    texts = [own[0] + passage, own[1] + passage + own[2], own[3]]
+    assert leaks(spark, [passage], texts) == {(0, 0): True, (1, 0): True}
+    rows = {r.doc_id: r.text for r in substring_dedup.remove_repeats(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: rows[1], 2: own[3]}
+    assert rows[1].replace("。", "") == (own[1] + own[2]).replace("。", "")
+
+
+def test_short_and_number_heavy_items_are_found_word_for_word(spark):
+    items = ["Name the capital city of northern France?", "What is 12 + 30 * 7?", "3 5 8 13 21 34 55 89 144", "Why me?",
+             "7*6=42"]
+    texts = ["Quiz: name the capital city of northern France! Easy.", "name the capital city of southern France",
+             "What is 12 + 30 * 7? It is 222.", "What is 12 + 30 * 8?", "1 2 3 5 8 13 21 34 55 89 144 233",
+             "3 5 8 13 21 34 55 89 145", "Why me?", "So 7 * 6 = 42.", *ODD]
+    assert leaks(spark, items, texts) == {(0, 0): True, (2, 1): True, (4, 2): True, (7, 4): True}
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")

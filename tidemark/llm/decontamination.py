@@ -5,6 +5,9 @@ Every window of eight words of such a template is hashed, and documents are join
 on these hashes.  Where the windows of a document cover enough of an item, with a few words more or
 fewer in between, the values behind the placeholders are compared: one value of the item must
 always stand for the same value in the document.
+
+Items too short for a window, or made up of little but numbers, would match by chance.  They are
+found only word for word, from the hash of their first four words.
 """
 
 from __future__ import annotations
@@ -30,10 +33,15 @@ las los para pero por qué quien quién se sin su sus también tiene todos y yo"
 _NAME = (rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}=])(?!(?:{'|'.join(sorted({w.capitalize() for w in STARTS.split()}))})(?!\p{{L}}))"
          r"(?:\p{Lu}\p{Ll}\p{L}*|(?<=[\p{Ll},]\s)\p{Lu}\p{L}*)")
 UNITS = "kg|g|mg|km|m|cm|mm|mi|ft|in|lb|oz|l|ml|h|hr|hrs|min|s|sec|ms|mph|kmh|usd|eur|percent"
-#: Words in a window.  Items with fewer words can't be told from chance and aren't searched.
+#: Scripts that don't separate words.  Each of their characters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+SIGNS = "+*/=×÷"
+#: Words in a window.
 WINDOW = 8
-#: Windows with fewer real words match by their placeholders alone and don't count.
+#: Windows with fewer real words, free of placeholders, match by their placeholders alone and don't count.
 MIN_REAL_WORDS = 4
+#: Words whose hash finds items without a window that counts.  Items with fewer words aren't searched.
+SHORTEST = 4
 #: Share of an item's windows that a document must have.
 MIN_COVER = 0.5
 #: A copy's parts may be moved against each other by so many words.
@@ -46,7 +54,7 @@ def template_words(text: Column) -> Column:
     Capitalised words are names, also at the start of a sentence, unless they are common there.
     Names side by side are one value.  Punctuation and case don't matter otherwise.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), "[<>={}]", " ")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"[<>={{}}]|(?<=[{UNSPACED}])|(?=[{UNSPACED}])", " ")
     marked = F.regexp_replace(marked, r"\d+(?:[.,:/]\d+)*", "<num=$0>")
     marked = F.regexp_replace(marked, rf"(<num=[^>]*>)\s?((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", "$1 <unit=$2>")
     marked = F.regexp_replace(F.regexp_replace(marked, _NAME, "{$0}"), r"\}\s+\{", "=")
@@ -55,20 +63,29 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(plain), r"\s+", " ")), " ")
 
 
+def exact_words(text: Column) -> Column:
+    """The lower-cased words and arithmetic signs of a text."""
+    apart = rf"(?<=[{UNSPACED}{SIGNS}])|(?=[{UNSPACED}{SIGNS}])|[^\p{{L}}\p{{M}}\p{{N}}{SIGNS}]+"
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), apart, " ")
+    return F.split(F.trim(F.regexp_replace(spaced, " +", " ")), " ")
+
+
 def without_value(word: Column) -> Column:
     return F.regexp_replace(word, "=[^>]*", "")
 
 
-def template_windows(texts: DataFrame) -> DataFrame:
+def template_windows(texts: DataFrame, size: int = WINDOW) -> DataFrame:
     """`texts` with a `words` column, plus `windows`: a hash for each start of a window.
 
+    `size` is a power of two.
+
     Explode `windows` with posexplode_outer.  For a plain explode Spark adds a filter on the
     array's size, which evaluates the nested steps again and again.
     """
     joined = F.regexp_replace(F.array_join("words", " "), "=[^> ]*", "")
     out = texts.withColumn("windows", F.transform(F.split(joined, " "), lambda w: F.xxhash64(w)))
     span = 1
-    while span < WINDOW:  # the hashes of two runs side by side give that of a run twice as long
+    while span < size:  # the hashes of two runs side by side give that of a run twice as long
         n = F.greatest(F.size("windows") - span, F.lit(0))
         out = out.withColumn("windows", F.zip_with(F.slice("windows", F.lit(1), n), F.slice("windows", F.lit(span + 1), n),
                                                    lambda a, b: F.xxhash64(a, b)))
@@ -78,7 +95,7 @@ def template_windows(texts: DataFrame) -> DataFrame:
 
 def _item_windows(items: DataFrame) -> DataFrame:
     """hash, template, item_at and the number of windows that count in the template."""
-    real = F.transform(F.col("words"), lambda w: (~F.startswith(w, F.lit("<"))).cast("int"))
+    real = F.transform(F.col("words"), lambda w: (~F.contains(w, F.lit("<"))).cast("int"))
     rows = template_windows(items).select("template", real.alias("real"), F.posexplode_outer("windows").alias("item_at", "hash"))
     inside = F.aggregate(F.slice("real", F.col("item_at") + 1, F.lit(WINDOW)), F.lit(0), lambda a, b: a + b)
     counted = rows.where(inside >= MIN_REAL_WORDS).select("hash", "template", "item_at")
@@ -123,15 +140,32 @@ def _value_pairs() -> Column:
     return F.array_distinct(F.transform(pairs, lambda p: F.struct(p["asked"].alias("asked"), p["said"].alias("said"))))
 
 
+def _exact_leaks(given: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents (doc_id, text) that hold all words of an item (item_id, text) in order."""
+    items = stored(items.select("item_id", exact_words(F.col("text")).alias("words")).where(F.size("words") >= SHORTEST),
+                   "short-items")
+    asked = template_windows(items, SHORTEST).select("item_id", F.col("windows")[0].alias("hash"))
+    windows = (template_windows(given.select("doc_id", exact_words(F.col("text")).alias("words")), SHORTEST)
+               .select("doc_id", F.posexplode_outer("windows").alias("at", "hash")))
+    likely = stored(windows.join(stored(asked, "short-windows"), "hash").groupBy("doc_id", "item_id")
+                    .agg(F.sort_array(F.collect_set("at")).alias("starts")), "short-candidates")
+    texts = given.join(shipped(likely), "doc_id").join(items, "item_id").withColumn("said", exact_words(F.col("text")))
+    at = F.get(F.filter("starts", lambda i: F.slice("said", i + 1, F.size("words")) == F.col("words")), F.lit(0))
+    return (texts.select("doc_id", "item_id", at.alias("at_word")).where("at_word IS NOT NULL")
+            .groupBy("doc_id", "item_id").agg(F.min("at_word").alias("at_word"))
+            .select("*", F.lit(1.0).alias("cover"), F.lit(True).alias("same_values")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     `at_word` is where the item would start, `cover` the share of its windows found, and
     `same_values` tells a plain copy from one with other numbers or names.  Items with
-    equal templates are searched once, and the values of each are compared.  Null and empty texts,
+    equal templates are searched once, and the values of each are compared.  Items of fewer than
+    `SHORTEST` words are never found.  Null and empty texts,
     documents without doc_id and items without item_id match nothing; repeated rows give one result.
     """
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", template_words(F.col("text")).alias("words"))
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", "text", template_words(F.col("text")).alias("words"))
     items = stored(items.withColumn("template", F.xxhash64(F.transform("words", without_value))), "benchmark-items")
     known = stored(_item_windows(items.groupBy("template").agg(F.first("words").alias("words"))), "benchmark-windows")
 
@@ -145,11 +179,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = given.join(shipped(likely), "doc_id").select(
         "doc_id", "template", "shift", "parts", "hits", "in_item", template_words(F.col("text")).alias("said"))
-    checked = (texts.join(items, "template").withColumn("values", _value_pairs())
+    checked = (texts.join(items.drop("text"), "template").withColumn("values", _value_pairs())
                .where(F.size("values") == F.size(F.array_distinct(F.transform("values", lambda p: p["asked"])))))
+    short = items.join(known, "template", "left_anti").select("item_id", "text")
     return (checked.groupBy("doc_id", "item_id")
             .agg(F.min("shift").alias("at_word"), F.max(F.col("hits") / F.col("in_item")).alias("cover"),
-                 F.max(F.forall("values", lambda p: p["asked"] == p["said"])).alias("same_values")))
+                 F.max(F.forall("values", lambda p: p["asked"] == p["said"])).alias("same_values"))
+            .union(_exact_leaks(given, short)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

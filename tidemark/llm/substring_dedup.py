@@ -27,6 +27,9 @@ from tidemark.sources.tables import read_table
 #: Passages are removed from this many words on.
 MIN_WORDS = 30
 _BREAK = re.compile(r"\n|(?<=[.!?,;:])\s|\s(?=[A-ZÀ-ÖØ-Þ][a-zß-ÿ])|(?<=[dnryDNRY])\s(?=[a-mA-M])|\s(?=(\S+)\s\1\s)")
+#: Scripts that don't separate words: Thai to Myanmar, Khmer, and Japanese and Chinese.  Up to two characters count as a word.
+_UNSPACED = re.compile("[\u0e01-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]{1,2}")
+_UNSPACED_BREAK = re.compile(_BREAK.pattern + "|(?<=[。！？，、；：])")
 #: An odd number and its inverse modulo 2^64, for digests of runs.
 _STEP = 0x9E3779B97F4A7C1B
 _STEP_BACK = pow(_STEP, -1, 2**64)
@@ -36,8 +39,11 @@ _REMOVED = "struct<text:string,removed:array<struct<start:int,end:int>>>"
 def units(text: str) -> list[tuple[int, int, list[str]]]:
     """Start, end and lower-cased words of each unit that has words."""
     found, start = [], 0
-    for end, after in [(m.start(), m.end()) for m in _BREAK.finditer(text)] + [(len(text), len(text))]:
-        if words := text[start:end].lower().split():
+    unspaced = not text.isascii() and _UNSPACED.search(text)
+    breaks = (_UNSPACED_BREAK if unspaced else _BREAK).finditer(text)
+    for end, after in [(m.start(), m.end()) for m in breaks] + [(len(text), len(text))]:
+        own = text[start:end].lower()
+        if words := (_UNSPACED.sub(r" \g<0> ", own) if unspaced else own).split():
             found.append((start, end, words))
         start = after
     return found
