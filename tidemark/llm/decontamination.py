@@ -33,8 +33,9 @@ las los para pero por qué quien quién se sin su sus también tiene todos y yo"
 _NAME = (rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}=])(?!(?:{'|'.join(sorted({w.capitalize() for w in STARTS.split()}))})(?!\p{{L}}))"
          r"(?:\p{Lu}\p{Ll}\p{L}*|(?<=[\p{Ll},]\s)\p{Lu}\p{L}*)")
 UNITS = "kg|g|mg|km|m|cm|mm|mi|ft|in|lb|oz|l|ml|h|hr|hrs|min|s|sec|ms|mph|kmh|usd|eur|percent"
-#: Scripts that don't separate words.  Each of their characters counts as a word.
-UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+#: Scripts that don't separate words: Thai to Myanmar, Khmer, and Japanese and Chinese.  Each of their characters
+#: counts as a word.  Ranges are tested many times faster than names of scripts.
+UNSPACED = r"\u0e01-\u109f\u1780-\u17ff\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\x{20000}-\x{3ffff}"
 SIGNS = "+*/=×÷"
 #: Words in a window.
 WINDOW = 8
@@ -54,7 +55,8 @@ def template_words(text: Column) -> Column:
     Capitalised words are names, also at the start of a sentence, unless they are common there.
     Names side by side are one value.  Punctuation and case don't matter otherwise.
     """
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"[<>={{}}]|(?<=[{UNSPACED}])|(?=[{UNSPACED}])", " ")
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), "[<>={}]", " ")
+    marked = F.regexp_replace(marked, f"[{UNSPACED}]", " $0 ")
     marked = F.regexp_replace(marked, r"\d+(?:[.,:/]\d+)*", "<num=$0>")
     marked = F.regexp_replace(marked, rf"(<num=[^>]*>)\s?((?i:{UNITS}))(?![\p{{L}}\p{{N}}])", "$1 <unit=$2>")
     marked = F.regexp_replace(F.regexp_replace(marked, _NAME, "{$0}"), r"\}\s+\{", "=")
@@ -65,8 +67,8 @@ def template_words(text: Column) -> Column:
 
 def exact_words(text: Column) -> Column:
     """The lower-cased words and arithmetic signs of a text."""
-    apart = rf"(?<=[{UNSPACED}{SIGNS}])|(?=[{UNSPACED}{SIGNS}])|[^\p{{L}}\p{{M}}\p{{N}}{SIGNS}]+"
-    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), apart, " ")
+    apart = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), f"[{UNSPACED}{SIGNS}]", " $0 ")
+    spaced = F.regexp_replace(apart, rf"[^\p{{L}}\p{{M}}\p{{N}}{SIGNS}]+", " ")
     return F.split(F.trim(F.regexp_replace(spaced, " +", " ")), " ")
 
 
