@@ -29,7 +29,7 @@ from tidemark.sources.tables import read_table
 
 #: Documents compared by one task with each other, and the shingles that each has room for.  A larger
 #: set takes the room of several, so a task holds about their product.
-TILE, ROOM = 1024, 4096
+TILE, ROOM = 1024, 1024
 #: Bits of the narrowest bitmap.
 LEAST_BITS = 1024
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
