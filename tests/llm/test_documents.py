@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.llm.frames import documents, words
@@ -68,6 +69,16 @@ def test_similar_documents_equal_comparing_every_pair(spark, monkeypatch, width,
     assert got == similar_groups(enumerate(texts), width, percent)
 
 
+def test_texts_that_share_a_passage_in_turn_are_not_all_compared(spark):
+    rng = random.Random(5)
+    own = [words(rng, 100) for _ in range(61)]
+    docs = documents(spark, [f"{a} {b}" for a, b in zip(own, own[1:])])
+    found = jaccard_join._shared_keys(docs.select("doc_id", "text"), 5, 80)
+    sets = found.where("n IS NOT NULL").select("doc_id", F.col("doc_id").alias("one"), "n")
+    sizes = jaccard_join.candidate_groups(found.where("n IS NULL"), sets).groupBy("group").count()
+    assert 2 <= sizes.agg(F.max("count")).first()[0] <= 3
+
+
 def test_bit_counts_never_hide_an_overlap():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 300, n).astype(np.uint64) * np.uint64(7919)) for n in (5, 50, 200, 220)]

@@ -1,10 +1,12 @@
 """Groups of documents whose sets of word n-grams have a high Jaccard similarity.
 
 1. Each document's shingle set is cut by hash range into more parts than a similar
-   set can differ in, so two similar sets have an equal part.  The number of parts depends
-   on the size band of the larger set.  Documents with an equal part form candidate groups.
-2. A candidate group is compared in tiles of a bounded number of documents and shingles from
-   neighbouring size bands.  Each set has a bitmap with the parity of the shingles
+   set can differ in, so two similar sets have equal parts.  The number of parts depends
+   on the size band of the larger set.  All documents that share a part with the same smallest
+   document form a candidate group.  Groups aren't merged through common members: with enough documents,
+   chance matches would tie most of them together.
+2. A candidate group is compared in tiles of a bounded number of documents and shingles.
+   Each set has a bitmap with the parity of the shingles
    that hash to each bit, as wide as the tile's largest set needs.  The bits in which two bitmaps differ bound the overlap from
    above.  Only pairs within the bound are intersected as sorted arrays.
 3. A tile skips pairs that are already connected and returns a spanning set of links, so
@@ -61,44 +63,48 @@ def size_band(size: int, percent: int) -> int:
     return int(np.floor(np.log(size) / np.log(100 / percent) + 1e-9))
 
 
-def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of parts of the set, at least one of which every similar set shares.
+def band_keys(hashes: np.ndarray, percent: int, band: int) -> tuple[np.ndarray, int]:
+    """Keys of parts of the set, and how many of them it shares at least with every similar set.
 
-    Two similar sets have `alike` equal parts or more.  The largest of those has `alike` - 1
-    smaller ones next to it in either set, so each set leaves out its `alike` - 1 smallest
-    parts.  These hold few shingles and are often equal in unrelated texts.
+    That holds for pairs whose larger set is in size band `band`.  Two similar sets have `alike` equal
+    parts or more.  Each of the `shared` largest of those has `alike` - `shared` smaller ones next to it in
+    either set, so each set leaves out so many of its smallest parts.  These hold few shingles and are often
+    equal in unrelated texts.
     """
-    keys = []
-    own = size_band(len(hashes), percent)
+    size = len(hashes)
+    largest = int(np.ceil((100 / percent) ** (band + 1))) + 1
+    most = (100 - percent) * 2 * largest // (100 + percent)
+    parts = most + 1 + most // 2
+    alike = parts - min(most, (100 - percent) * (size + min(largest, size * 100 // percent)) // (100 + percent))
+    shared = 1 + min(2, most // 8)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(hashes * _MIX), dtype=np.uint64)])
-    for band in (own, own + 1):
-        largest = int(np.ceil((100 / percent) ** (band + 1))) + 1
-        differ = (100 - percent) * 2 * largest // (100 + percent)
-        alike = 1 + differ // 2
-        parts = differ + alike
-        edges = np.searchsorted(hashes >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64)
-                                * np.uint64(2**32) // np.uint64(parts))
-        edges[-1] = len(hashes)
-        place = np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(band)
-        key = _mixed((total[edges[1:]] - total[edges[:-1]]) ^ _mixed(place))
-        keys.append(key[np.argsort(np.diff(edges), kind="stable")[alike - 1:]])
-    return np.concatenate(keys)
+    edges = np.searchsorted(hashes >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64)
+                            * np.uint64(2**32) // np.uint64(parts))
+    edges[-1] = size
+    place = np.arange(parts, dtype=np.uint64) * _MIX + np.uint64(band)
+    keys = _mixed((total[edges[1:]] - total[edges[:-1]]) ^ _mixed(place))
+    return keys[np.argsort(np.diff(edges), kind="stable")[alike - shared:]], shared
+
+
+def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of the set, at least one of which every similar set shares."""
+    own = size_band(len(hashes), percent)
+    return np.concatenate([band_keys(hashes, percent, band)[0] for band in (own, own + 1)])
 
 
 def _part_rows(width: int, percent: int):
-    """Rows (doc_id, key, hub, n, digest): one with n for each document, and the candidates.
+    """Rows (doc_id, key, own, shared, n, digest): one with n and digest for each document, and its part keys.
 
-    Equal keys within a batch become a row that names the first document as `hub`, and only that
-    one goes on under the key, so a key that very many documents share stays small.
+    `own` marks keys of the set's own size band, `shared` is how many of them similar sets share.  Of equal
+    sets within a batch only one has keys.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("hub", pa.int64()),
-                        ("n", pa.int64()), ("digest", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("own", pa.bool_()),
+                        ("shared", pa.int32()), ("n", pa.int64()), ("digest", pa.int64())])
 
-    def rows(ids, keys, hub=None, n=None, digest=None) -> pa.RecordBatch:
-        none = pa.nulls(len(ids), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(keys.view(np.int64)),
-             *(none if x is None else pa.array(x.view(np.int64)) for x in (hub, n, digest))], schema=schema)
+    def rows(ids, keys, own=None, shared=None, n=None, digest=None) -> pa.RecordBatch:
+        given = (ids, keys.view(np.int64), own, shared, n, None if digest is None else digest.view(np.int64))
+        return pa.RecordBatch.from_arrays([pa.nulls(len(ids), f.type) if x is None else pa.array(x, f.type)
+                                           for x, f in zip(given, schema, strict=True)], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -109,20 +115,17 @@ def _part_rows(width: int, percent: int):
                 sizes = np.array([len(s) for s in sets], np.int64)
                 digest = np.array([np.bitwise_xor.reduce(_mixed(s + _MIX)) if len(s) else 0 for s in sets], np.uint64)
                 yield rows(ids, _mixed(ids.view(np.uint64) * _MIX), n=sizes, digest=digest)
-                found = [part_keys(s, percent) if len(s) else s for s in sets]
-                keys, owner = np.concatenate(found), np.repeat(ids, [len(k) for k in found])
-                if not len(keys):
-                    continue
-                order = np.lexsort((owner, keys))
-                keys, owner = keys[order], owner[order]
-                first = np.concatenate([[True], keys[1:] != keys[:-1]])
-                yield rows(owner[first], keys[first])
-                hub = owner[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
-                ties = np.unique(np.stack([owner, hub])[:, owner != hub], axis=1)
-                if ties.shape[1]:
-                    yield rows(ties[0], _mixed(ties[0].view(np.uint64) * _MIX), hub=np.ascontiguousarray(ties[1]))
-
-    return run, "doc_id long, key long, hub long, n long, digest long"
+                one = np.unique(np.stack([digest, sizes.view(np.uint64)]), axis=1, return_index=True)[1]
+                one = one[sizes[one] > 0]
+                for above in (0, 1):
+                    found = [band_keys(sets[i], percent, size_band(sizes[i], percent) + above) for i in one]
+                    if found:
+                        lengths = [len(keys) for keys, _ in found]
+                        keys = np.concatenate([keys for keys, _ in found])
+                        yield rows(np.repeat(ids[one], lengths), keys, np.full(len(keys), above == 0),
+                                   np.repeat([shared for _, shared in found], lengths))
+
+    return run, "doc_id long, key long, own boolean, shared int, n long, digest long"
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -158,58 +161,99 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, perce
 
 
 def _links(tiles: DataFrame, percent: int) -> DataFrame:
-    """Links of each tile from rows (group, band, tile, asked, doc_id, hashes)."""
+    """Links of each tile from rows (group, tile, asked, doc_id, hashes)."""
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("doc_id")
         sets = [np.frombuffer(h, np.uint64) for h in tile["hashes"]]
         found = tile_links(tile["doc_id"].to_numpy(), sets, tile["asked"].to_numpy(), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return tiles.groupBy("group", "band", "tile").applyInPandas(run, "a long, b long")
+    return tiles.groupBy("group", "tile").applyInPandas(run, "a long, b long")
 
 
 def _spread(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
 
 
-def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Links within candidate groups from rows (group, doc_id, n, hashes).
+def _with_hashes(given: DataFrame, tiles: DataFrame, width: int) -> DataFrame:
+    """The rows (group, tile, asked, doc_id) with each document's shingles, which are made once for all its tiles."""
+    @F.pandas_udf("binary")
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([shingles(text, width).tobytes() for text in texts], dtype=object)
+
+    places = stored(tiles.groupBy("doc_id").agg(F.collect_list(F.struct("group", "tile", "asked")).alias("places")),
+                    "jaccard-places")
+    made = given.join(shipped(places), "doc_id").select("doc_id", "places", hashes("text").alias("hashes"))
+    return made.select("doc_id", "hashes", F.explode("places").alias("place")).select("place.*", "doc_id", "hashes")
+
+
+def _compare(given: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within candidate groups from rows (group, doc_id, n).
 
     Large groups are dealt into tiles.  Every document is first compared with those of
     the group's tile 0 and its own tile.  Then the documents outside the largest component
     found so far are compared with all others.  All pairs that this leaves out are connected.
     """
-    band = F.floor(F.log(F.col("n").cast("double")) / np.log(100 / percent) + 1e-9)
-    banded = members.select("*", F.explode(F.array(band, band + 1)).alias("band"))
     room = F.greatest("n", F.lit(ROOM))
-    sizes = (members.select("group", "n", F.explode(F.array(band, band + 1)).alias("band")).groupBy("group", "band")
-             .agg(F.ceil(F.sum(room) / (TILE * ROOM)).cast("long").alias("tiles")))
-    dealt = stored(banded.join(sizes, ["group", "band"])
-                   .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))), "jaccard-members")
-    row = ["group", "band", "tile", "asked", "doc_id", "hashes"]
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(room) / (TILE * ROOM)).cast("long").alias("tiles"))
+    dealt = stored(members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("tiles"))),
+                   "jaccard-members")
+    row = ["group", "tile", "asked", "doc_id"]
     first = dealt.where("own > 0").select("*", F.col("own").alias("tile"), F.lit(True).alias("asked")).select(row).union(
         dealt.where("own = 0").select("*", _spread(F.col("tiles")).alias("tile"))
         .withColumn("asked", F.col("tile") == 0).select(row))
-    links = stored(_links(first, percent), "jaccard-links")
+    links = stored(_links(_with_hashes(given, first, width), percent), "jaccard-links")
     large = dealt.where("tiles > 1")
     if large.isEmpty():
         return links
     found = connected_components(links)
     placed = (large.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    most = (placed.groupBy("group", "band", "component").agg(F.sum(room).alias("room")).groupBy("group", "band")
+    most = (placed.groupBy("group", "component").agg(F.sum(room).alias("room")).groupBy("group")
             .agg(F.max_by("component", F.struct("room", "component")).alias("most"), F.sum("room").alias("all"),
                  F.max("room").alias("in_most"))
             .withColumn("asked_tiles", F.ceil((F.col("all") - F.col("in_most")) / (TILE * ROOM)).cast("long"))
-            .where("asked_tiles > 0").select("group", "band", "most", "asked_tiles"))
-    rest = placed.join(most, ["group", "band"])
+            .where("asked_tiles > 0").select("group", "most", "asked_tiles"))
+    rest = placed.join(most, "group")
     asked = (rest.where("component <> most").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "asked_tiles"))
              .select("*", _spread(F.col("tiles")).alias("against")).withColumn("asked", F.lit(True)))
     others = (rest.select("*", _spread(F.col("asked_tiles")).alias("part"))
               .withColumn("against", F.col("own")).withColumn("asked", F.lit(False)))
     tile = F.col("part") * F.col("tiles") + F.col("against")
     second = asked.withColumn("tile", tile).select(row).union(others.withColumn("tile", tile).select(row))
-    return links.union(_links(second, percent))
+    return links.union(_links(_with_hashes(given, second, width), percent))
+
+
+def candidate_groups(found: DataFrame, ones: DataFrame) -> DataFrame:
+    """Groups (group, doc_id, n) that hold every similar pair of different sets.
+
+    `found` has rows (doc_id, hub, several, shared) for each key that `several` documents have, with the smallest
+    of them as `hub`; `ones` has for each doc_id the document `one` that stands for its set, and its size n.
+    """
+    pairs = (found.groupBy("hub", "doc_id")
+             .agg(F.count(F.lit(1)).alias("keys"), F.max("several").alias("several"), F.min("shared").alias("shared"))
+             # a key of two documents ties only them, and similar ones share more
+             .where("several > 2 OR keys >= shared OR hub = doc_id"))
+    members = stored(pairs.join(ones, "doc_id").groupBy(F.col("hub").alias("group"), F.col("one").alias("doc_id"))
+                     .agg(F.max("n").alias("n")), "jaccard-groups")
+    # near copies meet again under other keys: a group within another one has nothing to add
+    least = members.groupBy("doc_id").agg(F.min("group").alias("least"))
+    kept = (members.join(least, "doc_id").groupBy("group")
+            .agg(F.count(F.lit(1)).alias("size"), F.min("least").alias("low"), F.max("least").alias("high"))
+            .where("size > 1 AND (low <> high OR low = group)").select("group"))
+    return members.join(kept, "group")
+
+
+def _shared_keys(given: DataFrame, width: int, percent: int) -> DataFrame:
+    """The documents' sizes and digests, and the keys that several of them have, see `_part_rows`."""
+    run, schema = _part_rows(width, percent)
+    key = Window.partitionBy("key", F.col("n").isNull())
+    return stored(given.mapInArrow(lambda batches: freed(run(batches)), schema)
+                  .select("doc_id", "shared", "n", "digest", F.min("doc_id").over(key).alias("hub"),
+                          F.count(F.lit(1)).over(key).alias("several"), F.max("own").over(key).alias("own"))
+                  # without a set of the key's own band, the smaller sets meet in theirs
+                  .where("n IS NOT NULL OR several > 1 AND own").drop("own"), "jaccard-candidates")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -222,31 +266,12 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     given = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    run, schema = _part_rows(width, percent)
-    rows = given.mapInArrow(lambda batches: freed(run(batches)), schema)
-    first = F.min("doc_id").over(Window.partitionBy("key", F.col("hub").isNull() & F.col("n").isNull())
-                                 .orderBy("doc_id"))
-    found = stored(rows.withColumn("first", first)
-                   .withColumn("hub", F.when(F.col("n").isNull(), F.coalesce("hub", "first")))
-                   .where("n IS NOT NULL OR hub <> doc_id").drop("key", "first"), "jaccard-candidates")
-
+    found = _shared_keys(given, width, percent)
     sets = found.where("n IS NOT NULL").select("doc_id", "n", "digest")
-    groups = connected_components(found.where("n IS NULL").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     same = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc_id").alias("one"))
-    copies = sets.where("n > 0").join(same, ["digest", "n"]).where("doc_id <> one").select(
-        F.col("doc_id").alias("a"), F.col("one").alias("b"))
-    likely = same.join(groups, same["one"] == groups["node"]).select(
-        F.col("one").alias("doc_id"), "n", F.col("component").alias("group"))
-    several = likely.groupBy("group").count().where("count > 1").select("group")
-    likely = stored(likely.join(several, "group"), "jaccard-groups")
-
-    @F.pandas_udf("binary")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shingles(text, width).tobytes() for text in texts], dtype=object)
-
-    members = given.join(shipped(likely), "doc_id").select("group", "doc_id", "n", hashes("text").alias("hashes"))
-    links = _compare(members, percent)
+    ones = sets.join(same, ["digest", "n"]).select("doc_id", "one", "n")
+    copies = ones.where("doc_id <> one").select(F.col("doc_id").alias("a"), F.col("one").alias("b"))
+    links = _compare(given, candidate_groups(found.where("n IS NULL"), ones), width, percent)
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     return (sets.join(components, "doc_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
