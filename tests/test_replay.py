@@ -52,3 +52,21 @@ def test_replay_equals_run_by_run(spark, tmp_path):
     full = spec.metrics(spec.stage(raw))
     assert full.count() > table.read().count()
     assert deltas.groupBy("symbol", "trade_date").count().where(F.col("count") > 1).count() == 0
+
+
+def test_tasks_of_a_replay_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(inc_ops, "TASK_ROWS", 50)
+    raw, _ = raw_prices(spark)
+    spec, staged = I.PRICES, []
+
+    def stage(df):
+        staged.append(df)
+        return spec.stage(df, group=["run"])
+
+    def replay(entity):
+        return inc_ops.replay_scheduled(raw, inc_ops.run_marks(raw, "date"), "date", spec.lookback_days, stage,
+                                        spec.date_col, lambda df: spec.metrics(df, group=["run"]), entity)
+
+    assert rows_of(replay("symbol")) == rows_of(replay(None))
+    tasks = staged[0].groupBy(F.spark_partition_id()).agg(F.count_distinct("symbol", "date", "extract_date").alias("n"))
+    assert tasks.count() > raw.count() / 100 and tasks.agg(F.max("n")).first()[0] < raw.count() / 2

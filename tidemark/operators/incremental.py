@@ -119,9 +119,13 @@ def run_marks(raw: DataFrame, date_col: str = "date") -> DataFrame:
             .withColumn("run", (F.coalesce(before, F.lit(0)) + 1).cast("int")))
 
 
+#: Raw rows that one task of a replay stages.
+TASK_ROWS = 250_000
+
+
 def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
                      stage: Callable[[DataFrame], DataFrame], staged_date_col: str,
-                     metrics_by_run: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                     metrics_by_run: Callable[[DataFrame], DataFrame], entity: str | None = None) -> DataFrame:
     """Every scheduled run's delta, computed in one job.
 
     A raw row (date t, extract e) belongs to run k when e <= d_k (or e is NULL)
@@ -130,6 +134,9 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
     row is exploded only over the runs whose lookback window it falls in.  Each
     run then stages and computes metrics over its own rows (windows partitioned
     by run and entity) and keeps the rows dated after its starting mark.
+
+    Staging sorts the rows of all runs.  With `entity`, raw rows are first dealt out by entity and date, into
+    more tasks the more rows there are, so what a task sorts doesn't grow with the table.
     """
     r = runs.where("adds").select("run", "prev_mark")
     first_of_extract = runs.select(F.col("run_extract").alias("extract_date"), F.col("run").alias("_k_lo"))
@@ -146,10 +153,11 @@ def replay_scheduled(raw: DataFrame, runs: DataFrame, date_col: str, days: int,
              .withColumn("_k_hi", 1 + F.sum(1 - F.col("_is_date")).over(upto))
              .where(F.col("_is_date") == 1).select(date_col, F.col("_k_hi").cast("int")))
     # Both lookups hold one row per run or per distinct date (bounded by the calendar),
-    # so adaptive execution broadcasts them and the raw rows aren't shuffled by date.
-    tagged = (raw.join(first_of_extract, "extract_date", "left")
+    # so they are broadcast and the raw rows aren't shuffled by date.
+    dealt = raw.repartition(1 + raw.count() // TASK_ROWS, entity, date_col) if entity else raw
+    tagged = (dealt.join(F.broadcast(first_of_extract), "extract_date", "left")
               .withColumn("_k_lo", F.coalesce("_k_lo", F.lit(1)))
-              .join(reach, date_col, "left"))
+              .join(F.broadcast(reach), date_col, "left"))
     later = F.sequence(F.greatest(F.col("_k_lo"), F.lit(2)), F.col("_k_hi"))
     runs_of_row = F.when(
         F.col("_k_hi").isNotNull() & (F.col("_k_hi") >= F.greatest(F.col("_k_lo"), F.lit(2))),

@@ -240,7 +240,7 @@ def _replay(spark: SparkSession, root: str, spec: FactSpec, folder: str | None)
     deltas = inc.replay_scheduled(
         raw, inc.run_marks(raw, spec.raw_date).checkpoint(eager=True), spec.raw_date, spec.lookback_days,
         lambda df: spec.stage(df, group=["run"]), spec.date_col,
-        lambda df: spec.metrics(df, group=["run"]))
+        lambda df: spec.metrics(df, group=["run"]), spec.entity)
     path = f"{folder or new_run_dir(spark, spec.name + '_replay')}/{spec.name}"
     (deltas.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("run").parquet(path))
