@@ -116,6 +116,19 @@ def test_landed_folder_rewrites_only_its_slice(spark, tmp_path):
     assert len(after) == len(before)
 
 
+def test_landed_payloads_are_shared_out_and_keep_their_names(spark, tmp_path):
+    folder = tmp_path / "landed"
+    # File names made up for the test: what folders and URLs have to escape.
+    names = ["A B", "A%20B", "A+B", "A:B", "A=B", "#x", "a?b", "x%", "[q]", "\u00e9", "007", "null", *map(str, range(20))]
+    objects = landing(spark, [(f"raw/econ/2026-05-01/{name}.json", f"body of {name}") for name in names])
+    ingest.write_landed(L.scan_landing(landing(spark, []), objects).coalesce(1), str(folder))
+    tasks = {file.name.split("-")[1] for file in folder.rglob("part-*.parquet")}
+    assert len(tasks) > 1 or spark.sparkContext.defaultParallelism == 1
+    stored = ingest.read_landed(spark, str(folder))
+    assert rows_of(stored) == sorted(("econ", "2026-05-01", name, f"body of {name}") for name in names)
+    assert stored.where("entity = 'A+B'").count() == 1
+
+
 def test_stream_ingest_survives_restart(spark, tmp_path):
     run = str(tmp_path / "run")
     objs = list(PRICE_OBJECTS)
